@@ -1,0 +1,22 @@
+"""Recognising repeated records in a stream, however many there are and however far apart."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a batch, with its ``arrivals`` so far and whether it ``is_new``.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to one task. As an aggregation, this
+    merges copies where they are read. A row is new while all its arrivals share one batch time,
+    which Spark stores in the checkpoint and repeats when it redoes a batch.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(
+        F.count("*").alias("arrivals"), (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    )
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return count_arrivals(stream).where("is_new").select(*stream.columns)
