@@ -98,14 +98,9 @@ class KeyOrder:
         self._keys, self._by = list(keys), list(by)
         self._slice = "_".join(["_slice", *keys, "by", *by])
         key_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(key_hash.alias("key_hash"), *by)
-        positions = rows.select(position.alias("position"))
-        cuts = _busy_key_cuts(positions)
-        self._has_busy_keys = bool(cuts)
-        self._is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in cuts}))
-        # One JSON literal, which Catalyst folds to an array, keeps the plan small with many cuts.
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema[0].dataType))
-        self._slice_number = F.when(self._is_busy, _bisect(cut_array, len(cuts), position)).otherwise(-1)
+        self._position = F.struct(key_hash.alias("key_hash"), *by)
+        self._cuts = _busy_key_cuts(rows.select(self._position.alias("position")))
+        self._is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates. Rows that tie in the order come in any order.
@@ -113,13 +108,13 @@ class KeyOrder:
         The result also has a slice column, with which a second scan needs no second shuffle.
         """
         if self._slice not in rows.columns:
-            rows = rows.withColumn(self._slice, self._slice_number)
+            rows = self._with_slices(rows)
         group = [*self._keys, self._slice]
         scanned = rows.withColumns({
             name: spec.in_order(spec.value).over(_frame(group, self._by, spec.reverse, spec.exclusive))
             for name, spec in columns.items()
         })
-        if not self._has_busy_keys:
+        if not self._cuts:
             return scanned.withColumns(
                 {name: spec.combine(F.lit(None), F.col(name)) for name, spec in columns.items()}
             )
@@ -129,12 +124,29 @@ class KeyOrder:
             {name: spec.combine(F.col("_carried")[name], F.col(name)) for name, spec in columns.items()}
         ).drop("_carried")
 
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number a busy key's rows by the cuts at or before them; other keys get a negative number.
+
+        This is a binary search with one projection per step, which compiles where a lambda would not.
+        """
+        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
+        start = F.when(self._is_busy, 0).otherwise(-1 - sum(steps))
+        rows = rows.withColumns({"_position": self._position, self._slice: start})
+        # One JSON literal, which Catalyst folds to an array, keeps the plan small with many cuts.
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(rows.schema["_position"].dataType))
+        passed, position = F.col(self._slice), F.col("_position")
+        for step in steps:
+            is_beyond = F.get(cuts, passed + (step - 1)) <= position
+            rows = rows.withColumn(self._slice, F.when(is_beyond, passed + step).otherwise(passed))
+        return rows.drop("_position")
+
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What each slice of a busy key takes over: at most one row per cut plus one per busy key."""
+        position = F.col(self._by[0]) if len(self._by) == 1 else F.struct(*self._by)
         totals = (
             rows.where(self._is_busy)
             .groupBy(*self._keys, self._slice)
-            .agg(*(spec.in_any_order(spec.value, self._position()).alias(name) for name, spec in columns.items()))
+            .agg(*(spec.in_any_order(spec.value, position).alias(name) for name, spec in columns.items()))
         )
         carried = (
             spec.in_order(F.col(name)).over(_frame(self._keys, [self._slice], spec.reverse, True)).alias(name)
@@ -142,9 +154,6 @@ class KeyOrder:
         )
         return totals.select(F.struct(*self._keys, self._slice, *carried).alias("_carried"))
 
-    def _position(self) -> Column:
-        return F.col(self._by[0]) if len(self._by) == 1 else F.struct(*self._by)
-
 
 def scan(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **columns: Running) -> DataFrame:
     """Plan and run one scan over rows that are cheap to read several times."""
@@ -161,13 +170,3 @@ def _busy_key_cuts(positions: DataFrame) -> list[dict]:
     cuts = json.loads(sample.select(F.to_json(spaced)).first()[0])
     cuts_per_key = Counter(cut["key_hash"] for cut in cuts)
     return [cut for cut in cuts if cuts_per_key[cut["key_hash"]] > 1]
-
-
-def _bisect(cuts: Column, length: int, position: Column) -> Column:
-    """How many of the sorted cuts lie at or before the position, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(length.bit_length(), 1)))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)

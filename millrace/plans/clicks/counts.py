@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.operators import clicks
 from millrace.operators.clicks import TOTAL_KEY, TOTAL_SCOPE, USER_SCOPE
 from millrace.operators.ordered import KeyOrder, Sum, scan
-from millrace.operators.records import union
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
@@ -21,28 +20,34 @@ def counts_after_each(records: DataFrame) -> DataFrame:
 
 
 def questions(lookups: DataFrame) -> DataFrame:
-    """Each distinct lookup with the counter that it asks for, as ``scope`` and ``record_key``."""
+    """Each lookup with the counter that it asks for, as ``scope`` and ``record_key``."""
     by_user = F.col("by_user")
     return lookups.select(
         "lookup_id",
         "ts",
         F.when(by_user, USER_SCOPE).otherwise(TOTAL_SCOPE).alias("scope"),
         F.when(by_user, F.col("user_id")).otherwise(TOTAL_KEY).alias("record_key"),
-    ).distinct()
+    )
 
 
 def answer_as_of(lookups: DataFrame, records: DataFrame) -> DataFrame:
-    """Each lookup's count over the clicks made up to its time, however late they arrived.
+    """Each distinct lookup's count over the clicks made up to its time, however late they arrived.
 
     Questions are sorted in among the clicks of their counter and read off a running count, so no
     question is ever paired with a click.
     """
-    increments = clicks.by_counter(records).withColumns({"is_question": F.lit(False), "id": F.col("seq")})
-    asked = questions(lookups).withColumns({"is_question": F.lit(True), "id": F.col("lookup_id")})
-    timeline = union([increments.drop("seq"), asked.drop("lookup_id")])
     is_question = F.col("is_question")
-    counted = scan(timeline, ["record_key", "scope"], ["ts", "is_question", "id"], clicks=Sum(F.when(~is_question, 1)))
-    return counted.where(is_question).select(F.col("id").alias("lookup_id"), "ts", "scope", "clicks")
+
+    def answer(scope: str, keys: list[str]) -> DataFrame:
+        counted = clicks.all_clicks(records).dropna(subset=keys)
+        increments = counted.select(*keys, "ts", F.lit(False).alias("is_question"), F.col("seq").alias("id"))
+        in_scope = questions(lookups).where(F.col("scope") == scope)
+        asked = in_scope.select(*keys, "ts", F.lit(True).alias("is_question"), F.col("lookup_id").alias("id"))
+        order = KeyOrder(increments.union(asked), keys, ["ts", "is_question", "id"])
+        timeline = order.scan(increments.union(asked.distinct()), clicks=Sum(F.when(~is_question, 1)))
+        return timeline.where(is_question).select(F.col("id").alias("lookup_id"), "ts", F.lit(scope).alias("scope"), "clicks")
+
+    return answer(USER_SCOPE, ["record_key"]).union(answer(TOTAL_SCOPE, []))
 
 
 def list_users(counts: DataFrame) -> DataFrame:

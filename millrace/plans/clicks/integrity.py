@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import utc_date
+from millrace.functions.times import period_number, utc_date
 from millrace.operators import clicks
 from millrace.operators.records import union
 from millrace.operators.trailing import trailing_sums
+from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
 
@@ -29,8 +30,15 @@ def reconcile(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def find_bursts(records: DataFrame, span: timedelta = timedelta(seconds=60), min_pace: int = 20) -> DataFrame:
-    """Users who made at least ``min_pace`` clicks within one span. Clicks at one instant count once."""
-    paces = trailing_sums(clicks.user_clicks(records), ["user_name"], span, pace=F.lit(1))
+    """Users who made at least ``min_pace`` clicks within one span. Clicks at one instant count once.
+
+    A burst lies across two fixed periods at most, so one of them holds half of it. A cheap count per
+    period thus rules out most users before any click is put in order.
+    """
+    times = clicks.user_clicks(records).select("user_name", "ts")
+    crowded = times.groupBy("user_name", period_number("ts", span)).count().where(2 * F.col("count") >= min_pace)
+    suspects = materialize(crowded.select("user_name").distinct())
+    paces = trailing_sums(times.join(suspects, "user_name", "left_semi"), ["user_name"], span, pace=F.lit(1))
     per_pace = paces.groupBy("user_name", "pace").agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"))
     users = per_pace.groupBy("user_name").agg(
         F.max("pace").alias("peak_clicks"),

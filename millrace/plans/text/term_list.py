@@ -1,64 +1,59 @@
 """Validation against a maintained table of forbidden terms in place of the built-in words."""
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.strings import clean, longer_than
 from millrace.operators import messages
 from millrace.operators.messages import DEFAULT_RULES, Rules
-from millrace.operators.records import evaluate_once
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
-MAX_INLINE_TERMS = 2_000
+# No usable term is longer than a message, so this bounds the size of the broadcast.
+MAX_BROADCAST_TERMS = 50_000
 
 
 def validate_against(
     records: DataFrame,
     blocked_terms: DataFrame,
     max_length: int = DEFAULT_RULES.max_length,
-    max_inline_terms: int = MAX_INLINE_TERMS,
+    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
     """Each message's ``reason``, with the lowest-ranked term that a forbidden one contains.
 
-    Terms are cleaned like messages and match as literal substrings. A short list is compiled into
-    the plan, so nothing is shuffled; a longer one is joined. Both ways give the same rows.
+    Terms are cleaned like messages and match as literal substrings. A list of bounded length is
+    broadcast, so nothing is shuffled; a longer one is joined. Both ways give the same rows.
     """
     verdicts = messages.validate(records, Rules(max_length, forbidden_words=()))
-    terms = (
-        blocked_terms.select(clean(F.col("term")).alias("matched_term"), "term_rank")
-        .where((F.col("matched_term") != "") & ~longer_than(F.col("matched_term"), max_length))
-    )
-    first_terms = terms.take(max_inline_terms + 1)
-    if len(first_terms) <= max_inline_terms:
-        by_falling_rank = sorted(first_terms, key=lambda term: -term.term_rank)
-        best = _best_listed_term(F.col("clean_text"), dict(by_falling_rank))
-        matched = evaluate_once(verdicts, match=F.when(F.col("reason").isNull(), best))
+    term = F.col("matched_term")
+    cleaned = blocked_terms.select("term_rank", clean(F.col("term")).alias("matched_term"))
+    terms = cleaned.where((term != "") & ~longer_than(term, max_length))
+    first_terms = terms.take(max_broadcast_terms + 1)
+    if 0 < len(first_terms) <= max_broadcast_terms:
+        matched = _scan_for_best_term(verdicts, first_terms)
     else:
         matched = _join_best_term(verdicts, terms)
     reason = F.coalesce("reason", F.when(F.col("match").isNotNull(), "forbidden"))
     return matched.select("seq", reason.alias("reason"), "match.term_rank", "match.matched_term")
 
 
-def _best_listed_term(text: Column, ranks: dict[str, int]) -> Column:
-    """One pass over the text finds the best term that starts at each position; the best of those wins."""
-    by_first_letter = defaultdict(list)
-    for term in sorted(ranks, key=ranks.get):
-        by_first_letter[term[0]].append(_quote(term[1:]))
-    branches = "|".join(f"{_quote(first)}(?:{'|'.join(rests)})" for first, rests in by_first_letter.items())
-    found = F.regexp_extract_all(text, F.lit(f"(?=({branches or '(?!)'}))"), 1)
-    # Cleaning leaves no tab or line break in a term, so those can separate the entries.
-    entries = F.lit("\n".join(f"{term}\t{rank}" for term, rank in ranks.items()))
-    rank_of = F.str_to_map(entries, F.lit("\n"), F.lit("\t")).cast("map<string,bigint>")
-    return F.array_min(
-        F.transform(found, lambda term: F.struct(rank_of[term].alias("term_rank"), term.alias("matched_term")))
-    )
+def _scan_for_best_term(verdicts: DataFrame, terms: list[Row]) -> DataFrame:
+    """An Aho-Corasick automaton reads each text once, however many terms there are."""
+    automaton = ahocorasick.Automaton()
+    for rank, term in sorted(terms, reverse=True):
+        automaton.add_word(term, (rank, term))
+    shared = verdicts.sparkSession.sparkContext.broadcast(automaton)
 
+    @F.arrow_udf("term_rank bigint, matched_term string")
+    def best_term(texts: pa.Array) -> pa.Array:
+        matcher = shared.value
+        matcher.make_automaton()
+        best = [min((match for _, match in matcher.iter(text)), default=None) for text in texts.to_pylist()]
+        return pa.array(best, pa.struct([("term_rank", pa.int64()), ("matched_term", pa.string())]))
 
-def _quote(literal: str) -> str:
-    return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in literal)
+    return verdicts.withColumn("match", best_term(F.when(F.col("reason").isNull(), F.col("clean_text")).otherwise("")))
 
 
 def _join_best_term(verdicts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -37,13 +37,12 @@ def score_feeds(lines: DataFrame) -> DataFrame:
 
 def find_outages(readings: DataFrame, factor: int = 5) -> DataFrame:
     """Gaps between a station's readings that are more than ``factor`` times its median gap."""
-    times = materialize(readings.select("station", F.col("ts").alias("silent_until")).distinct())
-    paired = scan(times, ["station"], ["silent_until"], silent_from=Last(F.col("silent_until"), exclusive=True))
-    gaps = materialize(
-        paired.where(F.col("silent_from").isNotNull()).select(
-            "station", "silent_from", "silent_until", micros_between("silent_from", "silent_until").alias("gap_us")
-        )
+    times = materialize(readings.select("station", "ts", "seq"))
+    paired = scan(times, ["station"], ["ts", "seq"], silent_from=Last(F.col("ts"), exclusive=True))
+    spans = paired.select(
+        "station", "silent_from", F.col("ts").alias("silent_until"), micros_between("silent_from", "ts").alias("gap_us")
     )
+    gaps = materialize(spans.where(F.col("gap_us") > 0))
     usual = materialize(_median_gaps(gaps))
     return gaps.join(usual, "station").where(F.col("gap_us") > factor * F.col("usual_gap_us"))
 

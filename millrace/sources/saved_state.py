@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from millrace.errors import NotReady, StateUnreadable
 from millrace.sources.storage import Location
@@ -31,4 +32,6 @@ def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str],
     if stored_keys != list(keys) or sorted(functions) != sorted(values.values()):
         raise StateUnreadable(f"{checkpoint} holds the state of another job: {functions} by {stored_keys}")
     names = {function: iter([name for name in values if values[name] == function]) for function in functions}
-    return state.select("key.*", "value.*").toDF(*keys, *(next(names[function]) for function in functions))
+    # Fields of equal name cannot be selected apart, so a cast renames them by position first.
+    renamed = StructType([StructField(next(names[f.name]), f.dataType) for f in state.schema["value"].dataType])
+    return state.select("key", state["value"].cast(renamed)).select("key.*", "value.*")

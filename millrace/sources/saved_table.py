@@ -92,6 +92,12 @@ class SavedTable:
             folders = [folder for folder in folders if dirname(folder) in names]
         return self._rows(StructType.fromJson(version.schema), self.keys, folders, wanted)
 
+    def last_written(self) -> DataFrame:
+        """The rows that the current version added."""
+        version = self.version()
+        folders = [folder for folder in version.folders if _version_of(folder) == version.number]
+        return self._rows(StructType.fromJson(version.schema), version.keys, folders)
+
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
         return sorted({dirname(folder).partition("=")[2] for folder in self.version().folders})
@@ -116,8 +122,7 @@ class SavedTable:
         """Folders of past versions and failed writes, for a retention job to remove."""
         version = self.version()
         written = self._root.glob(f"{_WRITE}=*") + self._root.glob(f"*=*/{_WRITE}=*")
-        in_progress = f"{_WRITE}={version.number + 1:012d}"
-        unused = (folder for folder in set(written) - set(version.folders) if folder.split("/")[-1] < in_progress)
+        unused = (folder for folder in set(written) - set(version.folders) if _version_of(folder) <= version.number)
         return sorted(f"{self._root}/{folder}" for folder in unused)
 
     def _version_file(self, number: int) -> Location:
@@ -224,6 +229,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return SavedTable(spark, path).read()
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])
+
+
 def _is_repeat(base: Version, batch_id: int | None, rows: DataFrame) -> bool:
     if base.has_batch(batch_id):
         drain(rows)

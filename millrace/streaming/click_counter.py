@@ -53,7 +53,7 @@ def answer_lookups(lookups: DataFrame, checkpoint: str) -> DataFrame:
     Most lookups ask for the total. They are answered with a constant and stay out of the join.
     """
     counts = read_counts(lookups.sparkSession, checkpoint)
-    asked = questions(lookups)
+    asked = questions(lookups).drop("ts").distinct()
     for_total = F.col("scope") == TOTAL_SCOPE
     totals = asked.where(for_total).withColumn("clicks", F.lit(clicks.one_count(counts).first().clicks))
     users = asked.where(~for_total).join(counts, COUNTER, "left").fillna({"clicks": 0})

@@ -1,15 +1,27 @@
 """The click producer: click requests become keyed click records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import clicks
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import CLICK_REQUEST, table_path
-from millrace.streaming.arrivals import first_arrivals
 from millrace.streaming.runner import AT_ONCE, CATCH_UP, Job, Pace, start
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to one task. As an aggregation, this
+    merges copies where they are read. A row is new while all its arrivals share one batch time,
+    which Spark stores in the checkpoint and repeats when it redoes a batch.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    arrivals = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns).agg(is_new)
+    return arrivals.where("is_new").drop("is_new")
+
+
 def start_click_ingest(
     spark: SparkSession,
     source: Log | str,

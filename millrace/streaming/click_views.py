@@ -7,10 +7,9 @@ from millrace.functions.times import utc_date, utc_hour_start
 from millrace.operators import clicks
 from millrace.operators.records import union
 from millrace.sources.logs import Log, open_log
-from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
+from millrace.sources.saved_table import KeyedTable, SavedTable, distinct_values, read_table
 from millrace.sources.scratch import cached, scratch_folder
 from millrace.sources.tables import table_path
-from millrace.streaming.arrivals import count_arrivals
 from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
 
 
@@ -19,24 +18,30 @@ def start_distinct_clicks(
 ) -> Job:
     """Publish each user's distinct clicks and resends to a saved table as they change.
 
-    Records equal in time, user and value are one click. The state counts the arrivals of each click,
-    and those of each user under a row without time and value.
+    Records equal in time, user and value are one click. Remembering every click for good would
+    outgrow the executors' state stores, so they are kept in folders by date. A resend has the date of
+    its original, and a batch reads only the dates that it touches.
     """
     table = KeyedTable(spark, output, ["user_name"])
-    click_and_user = F.inline(F.array(F.struct("ts", "record_value"), F.lit(None)))
-    arrivals = count_arrivals(clicks.user_clicks(open_log(spark, source).stream()).select("user_name", click_and_user))
+    seen = SavedTable(spark, f"{checkpoint}/clicks", partition_by="event_date")
+    user_clicks = clicks.user_clicks(open_log(spark, source).stream()).select(
+        "user_name", "ts", "record_value", utc_date("ts").alias("event_date")
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        is_new_click = F.col("is_new") & F.col("ts").isNotNull()
-        changes = batch.select("user_name", is_new_click.cast("int").alias("clicks"), "arrivals")
-        table.merge(changes, [F.sum("clicks").alias("clicks"), F.max("arrivals").alias("arrivals")], batch_id)
+        fresh = batch.distinct()
+        if seen.exists():
+            known = seen.rows_for(fresh, distinct_values(batch, "event_date"))
+            fresh = fresh.join(known, batch.columns, "left_anti")
+        seen.append(fresh.hint("rebalance", "event_date"), batch_id)
+        # Every record counts as a resend, and each click's first arrival takes one of those back.
+        changes = union([
+            batch.select("user_name", F.lit(0).alias("clicks"), F.lit(1).alias("resends")),
+            seen.last_written().select("user_name", F.lit(1).alias("clicks"), F.lit(-1).alias("resends")),
+        ])
+        table.merge(changes, [F.sum(name).alias(name) for name in ("clicks", "resends")], batch_id)
 
-    return start("distinct-clicks", arrivals, write_batch, [table], checkpoint, every)
-
-
-def read_distinct_clicks(spark: SparkSession, output: str) -> DataFrame:
-    """Each user's distinct clicks, and the further records that only repeated one of them."""
-    return read_table(spark, output).select("user_name", "clicks", (F.col("arrivals") - F.col("clicks")).alias("resends"))
+    return start("distinct-clicks", user_clicks, write_batch, [table], checkpoint, every)
 
 
 def start_hourly_clicks(
@@ -85,7 +90,7 @@ def stream_dedup_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User counts that ignore resent clicks, and how far resends inflate the plain counts."""
     home = scratch_folder(spark, "distinct-clicks")
     start_distinct_clicks(spark, table_path(data_dir, "click_log"), f"{home}/users", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_distinct_clicks(spark, f"{home}/users")
+    return read_table(spark, f"{home}/users")
 
 
 def stream_hourly_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ with every click near it. Here both sides are kept in folders by date, and a bat
 the requests that it can affect.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,22 +61,27 @@ def start_request_delivery(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new_clicks = batch.where(F.col("click_seq").isNotNull()).drop("request_id")
-        seen_clicks.append(new_clicks.hint("rebalance", "event_date"), batch_id)
-        affected = [batch.where(F.col("request_id").isNotNull())]
-        if verdicts.exists():
-            affected.append(_near(verdicts, new_clicks, -patience))
+        affected = [batch.where(F.col("request_id").isNotNull()), *_near(verdicts, new_clicks, -patience)]
         with cached(union(affected).select(*_REQUEST).distinct()) as pending:
-            with cached(union([pending, _near(seen_clicks, pending, patience)])) as candidates:
-                verdicts.upsert(judge_requests(candidates, patience), batch_id)
+            on_same_dates = new_clicks.where(F.col("event_date").isin(_dates(pending, patience)))
+            candidates = union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])
+            verdicts.upsert(judge_requests(candidates, patience), batch_id)
+        seen_clicks.append(new_clicks.hint("rebalance", "event_date"), batch_id)
 
     return start("request-delivery", events, write_batch, [verdicts], checkpoint, every)
 
 
-def _near(table: SavedTable, events: DataFrame, reach: timedelta) -> DataFrame:
-    """The saved rows of the same user in an event's own period, or in the one that it reaches into."""
-    ends = events.select("user_name", F.explode(F.array("ts", shifted("ts", reach))).alias("ts"))
-    periods = ends.select("user_name", period_number("ts", abs(reach)).alias("period"))
-    return table.rows_for(periods, distinct_values(ends, utc_date("ts")))
+def _dates(events: DataFrame, reach: timedelta) -> list[date]:
+    return distinct_values(events, F.explode(F.array(utc_date("ts"), utc_date(shifted("ts", reach)))))
+
+
+def _near(table: SavedTable, events: DataFrame, reach: timedelta) -> list[DataFrame]:
+    """Any saved rows of the same user in an event's own period, or in the one that it reaches into."""
+    if not table.exists():
+        return []
+    periods = F.array("period", period_number(shifted("ts", reach), abs(reach)))
+    wanted = events.select("user_name", F.explode(periods).alias("period")).distinct()
+    return [table.rows_for(wanted, _dates(events, reach))]
 
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
