@@ -36,7 +36,7 @@ from millrace.streaming.heat_alerts import start_heat_alerts
 from millrace.streaming.request_delivery import start_request_delivery
 from millrace.streaming.runner import CATCH_UP, Job
 from millrace.streaming.text_cleaner import start_text_cleaner
-from millrace.streaming.weather_analyzer import start_weather_analyzer
+from millrace.streaming.weather_analyzer import start_line_quarantine, start_weather_analyzer
 from millrace.streaming.word_counter import start_word_counter
 
 EXIT_FAILED = 1
@@ -46,6 +46,7 @@ STREAMING_JOBS = [
     start_text_cleaner,
     start_word_counter,
     start_weather_analyzer,
+    start_line_quarantine,
     start_heat_alerts,
     station_views.start_station_windows,
     station_views.start_latest_readings,

@@ -48,8 +48,10 @@ def train(stations: DataFrame, model_path: str, groups: int = 5, max_cells: int
         earlier, (centres, _) = centres, _group_means(stations, _nearest(centres, scales))
         if centres.shape == earlier.shape and np.allclose(centres / scales, earlier / scales, 0, TOLERANCE):
             break
-    rows = [(number, centre, scales.tolist()) for number, centre in enumerate(sorted(centres.tolist()))]
-    model = stations.sparkSession.createDataFrame(rows, "cluster_id int, centre array<double>, scales array<double>")
+    model = stations.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(sorted(centres.tolist())).cast("array<array<double>>")).alias("cluster_id", "centre"),
+        F.lit(scales.tolist()).alias("scales"),
+    )
     SavedTable(stations.sparkSession, model_path).replace(model)
 
 

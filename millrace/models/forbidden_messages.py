@@ -9,11 +9,12 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.strings import words
-from millrace.models.training import DEFAULT_CUTOFF, area_under_roc, positive_probability, with_neutral_examples
+from millrace.models.training import DEFAULT_CUTOFF, area_under_roc, with_neutral_examples
 from millrace.operators.messages import DEFAULT_RULES, FORBIDDEN_PREFIX, Rules
 from millrace.plans.text.validation import load_verdicts
 from millrace.sources.scratch import materialize, scratch_folder
@@ -48,7 +49,7 @@ def score(masked: DataFrame, model_path: str) -> DataFrame:
     """The saved model's suspicion of each message, from 0 to 1."""
     model = NaiveBayesModel.load(model_path)
     scored = model.transform(_hashed(masked, model.numFeatures))
-    return scored.select("seq", "forbidden", positive_probability().alias("score"))
+    return scored.select("seq", "forbidden", vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def report_quality(scores: DataFrame) -> float | None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +29,6 @@ def with_neutral_examples(examples: DataFrame, no_input: Column, labels: Sequenc
     return examples.select("inputs", F.col("label").cast("double")).unionByName(neutral)
 
 
-def positive_probability() -> Column:
-    """A binary classifier's probability of the label 1."""
-    return vector_to_array(F.col("probability"))[1]
-
-
 def area_under_roc(rows: DataFrame, score: Column, outcome: Column) -> float | None:
     """The exact area, with ties counting half, or None unless both outcomes occur."""
     pairs = rows.select(score.cast("double").alias("rawPrediction"), outcome.cast("double").alias("label"))

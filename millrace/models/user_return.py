@@ -6,18 +6,12 @@ The model learns from the same question asked one week earlier, whose answer is
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, micros, micros_between
-from millrace.models.training import (
-    DEFAULT_CUTOFF,
-    area_under_roc,
-    positive_probability,
-    with_features,
-    with_neutral_examples,
-)
+from millrace.models.training import DEFAULT_CUTOFF, area_under_roc, with_features, with_neutral_examples
 from millrace.operators import clicks
 from millrace.sources.scratch import materialize, scratch_folder
 from millrace.sources.tables import load
@@ -64,16 +58,17 @@ def _users_as_of(days: DataFrame, today: int) -> DataFrame:
 
 
 def train(days: DataFrame, model_path: str) -> None:
-    """Fit the model to the days before the cutoff, and save it under a new path."""
+    """Fit a logistic regression to the days before the cutoff, and save it under a new path."""
     examples = _users_as_of(days.where(F.col("day") < 0), -HORIZON_DAYS).withColumnRenamed("returned", "label")
     training = materialize(with_neutral_examples(examples, F.lit([0.0] * _INPUTS), [0.0, 1.0]))
-    LogisticRegression(regParam=0.001).fit(with_features(training)).save(model_path)
+    # With so few inputs, reweighted least squares needs a tenth of the passes of a gradient method.
+    GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(with_features(training)).save(model_path)
 
 
 def predict(days: DataFrame, model_path: str) -> DataFrame:
     """The saved model's probability of a return for each user known at the cutoff, and the outcome."""
-    scored = LogisticRegressionModel.load(model_path).transform(with_features(_users_as_of(days, 0)))
-    return scored.select("user_name", "clicks", "last_ts", "returned", positive_probability().alias("probability"))
+    scored = GeneralizedLinearRegressionModel.load(model_path).transform(with_features(_users_as_of(days, 0)))
+    return scored.select("user_name", "clicks", "last_ts", "returned", F.col("prediction").alias("probability"))
 
 
 def report_quality(predictions: DataFrame) -> dict[str, float | None]:

@@ -64,4 +64,4 @@ def to_outputs(verdicts: DataFrame) -> DataFrame:
     is_valid = F.col("reason").isNull()
     routed = route(verdicts, {CLEAN_TOPIC: is_valid}, default=DEAD_LETTER_TOPIC)
     value = F.when(is_valid, F.col("clean_text")).otherwise(REJECTION_NOTICE)
-    return routed.withColumn("record_value", value).drop("clean_text", "reason")
+    return routed.withColumn("record_value", value).drop("clean_text")

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millrace.operators.records import evaluate_once
+
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 # Bounds the sample, the cuts and the broadcast of slice totals, whatever the size of the data.
-MAX_SLICES = 32_768
+MAX_SLICES = 16_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,7 +101,9 @@ class KeyOrder:
         self._slice = "_".join(["_slice", *keys, "by", *by])
         key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(key_hash.alias("key_hash"), *by)
-        self._cuts = _busy_key_cuts(rows.select(self._position.alias("position")))
+        positions = rows.select(self._position.alias("position"))
+        self._position_type = positions.schema["position"].dataType.toNullable()
+        self._cuts = _busy_key_cuts(positions)
         self._is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -125,19 +129,19 @@ class KeyOrder:
         ).drop("_carried")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number a busy key's rows by the cuts at or before them; other keys get a negative number.
+        """Number a busy key's rows by how many cuts lie at or before them. Other keys get null.
 
         This is a binary search with one projection per step, which compiles where a lambda would not.
+        The cuts that a step compares with are one JSON literal, which Catalyst folds to an array.
         """
-        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        start = F.when(self._is_busy, 0).otherwise(-1 - sum(steps))
-        rows = rows.withColumns({"_position": self._position, self._slice: start})
-        # One JSON literal, which Catalyst folds to an array, keeps the plan small with many cuts.
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(rows.schema["_position"].dataType))
-        passed, position = F.col(self._slice), F.col("_position")
-        for step in steps:
-            is_beyond = F.get(cuts, passed + (step - 1)) <= position
-            rows = rows.withColumn(self._slice, F.when(is_beyond, passed + step).otherwise(passed))
+        start = {"_position": self._position.cast(self._position_type), self._slice: F.lit(0)}
+        rows = evaluate_once(rows, **{name: F.when(self._is_busy, column) for name, column in start.items()})
+        index = F.col(self._slice) * 2
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            stride = 1 << bit
+            cuts = F.from_json(F.lit(json.dumps(self._cuts[stride - 1 :: stride])), ArrayType(self._position_type))
+            is_beyond = F.get(cuts, index) <= F.col("_position")
+            rows = rows.withColumn(self._slice, index + F.when(is_beyond, 1).otherwise(0))
         return rows.drop("_position")
 
     def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:

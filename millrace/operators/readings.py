@@ -54,6 +54,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return accepted(classify_lines(lines))
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, unchanged and each with its ``reason``."""
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
 def is_hot(threshold_c: float = HOT_ABOVE_C) -> Column:
     """Strictly above the threshold, judged before conversion. Infinity is hot and NaN is not."""
     return is_above(F.col("temperature"), threshold_c)

@@ -12,14 +12,10 @@ from millrace.sources.tables import load
 
 # 2^15 registers: at most 32 KB a day, with a standard error of 0.6%.
 SKETCH_BITS = 15
-# Summaries are merged in this many groups first, so that no task has to merge them all.
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.xxhash64("user_name"), F.lit(MERGE_GROUPS))
-
-
 def save_daily_summaries(records: DataFrame, output: str, batch_id: int | None = None) -> None:
     """Add clicks to a table with one row per UTC date: their number and a sketch of their users."""
     # The sketch skips empty strings, but the empty key is a user, so it is given hashes.
@@ -58,8 +54,16 @@ def find_heavy_users(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     One pass fills Spark's frequent-items sketch. Its counts are never too low, and with sixteen
     counters per possible answer they are too high by less than a quarter of the threshold.
     """
-    sketch = F.call_function("approx_top_k", F.col("user_name"), F.lit(2 * one_in), F.lit(16 * one_in))
-    summary = clicks.user_clicks(records).agg(sketch.alias("top"), F.count("*").alias("all_clicks"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("user_name"), F.lit(16 * one_in))
+    groups = (
+        clicks.user_clicks(records)
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("clicks"))
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(16 * one_in))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    summary = groups.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("clicks").alias("all_clicks"))
     candidates = summary.select(F.inline("top").alias("user_name", "clicks"), "all_clicks")
     return candidates.where(F.col("clicks") * one_in >= F.col("all_clicks"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.readings import classify_lines, hot_in_fahrenheit, in_fahrenheit, is_hot, parse_lines
+from millrace.operators.readings import hot_in_fahrenheit, in_fahrenheit, is_hot, parse_lines, rejected_lines
 from millrace.operators.records import rekey
 from millrace.sources.saved_table import SavedTable, read_table
 from millrace.sources.scratch import scratch_folder
@@ -12,8 +12,7 @@ from millrace.sources.tables import load
 
 def quarantine_lines(lines: DataFrame, quarantine: str) -> None:
     """Save the lines that are not readings, unchanged and each with its reason."""
-    rejected = classify_lines(lines).where(F.col("reason").isNotNull())
-    SavedTable(lines.sparkSession, quarantine).replace(rejected.select("seq", "record_key", "record_value", "reason"))
+    SavedTable(lines.sparkSession, quarantine).replace(rejected_lines(lines))
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of sensor lines that are blank, of the wrong width or not numeric."""
     quarantine = scratch_folder(spark, "quarantine")
     quarantine_lines(load(spark, data_dir, "weather_lines"), quarantine)
-    return read_table(spark, quarantine)
+    return read_table(spark, quarantine).drop("ts")
 
 
 def filter_hot(spark: SparkSession, data_dir: str) -> DataFrame:

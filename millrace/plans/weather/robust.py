@@ -16,7 +16,7 @@ SLACK = 1e-6
 MAX_VALUES_IN_ROW = 20_000
 
 
-def temperature_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def temperature_quantiles(readings: DataFrame, accuracy: int = 400) -> DataFrame:
     """Quantiles of each station's finite temperatures in °F, off by at most 1/accuracy in rank.
 
     The summaries are small and merge, so a busy station is reduced before the shuffle.

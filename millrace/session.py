@@ -2,7 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression slows down jobs that plan anew for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(name: str = "millrace") -> SparkSession:
     """Return the active session or start one. Master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()

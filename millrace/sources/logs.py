@@ -41,7 +41,8 @@ class FileLog:
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._root = Location(spark, path)
-        self._options = dict(options or {})
+        # By default Spark ignores a file that arrives with a modification time over a week old.
+        self._options = {"maxFileAge": "36500d", **(options or {})}
 
     def stream(self, schema: str = RECORD) -> DataFrame:
         path = str(self._root)

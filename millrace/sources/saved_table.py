@@ -7,7 +7,7 @@ deleted or overwritten. A table has one writer at a time.
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from posixpath import dirname
@@ -21,6 +21,10 @@ from millrace.operators.records import latest, union
 from millrace.sources.scratch import cached, drain
 from millrace.sources.storage import Location
 
+# How many writes of one generation a partition collects before they are compacted into one of the next.
+# A row is thus rewritten, and a partition split, only logarithmically often in the number of batches.
+WRITES_PER_COMPACTION = 8
+
 _WRITE = "write_id"
 _DELETED = "_deleted"
 
@@ -33,7 +37,8 @@ class Version:
     batch_id: int | None = None
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+    # Each folder in use, with the number of compactions that its rows have been through.
+    folders: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -72,131 +77,126 @@ class SavedTable:
     def has_batch(self, batch_id: int) -> bool:
         return self.version().has_batch(batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays on this version, whatever is written later."""
-        version = self.version()
-        if version.schema is None:
-            raise NotReady(f"Nothing has been saved in {self._root} yet")
-        return self._rows(StructType.fromJson(version.schema), version.keys, version.folders)
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, as text."""
+        return sorted(set(map(_partition_of, self.version().folders)))
 
-    def rows_for(self, wanted: DataFrame, partitions: Collection | None = None) -> DataFrame:
-        """The current rows that match a row of ``wanted``, looking only into the given partitions.
+    def read(self, partitions: Collection | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. The frame stays on this version, whatever is written later.
 
-        In a keyed table the wanted columns must follow from the key. Rows are picked before their
-        versions are compared, so only the matches are shuffled.
+        They can be narrowed to some ``partitions``, and to the rows that agree with one of
+        ``matching``. In a keyed table, the columns of that frame must follow from the key.
         """
         version = self.version()
-        folders = version.folders
-        if partitions is not None:
-            names = {f"{self._partition_by}={value}" for value in partitions}
-            folders = [folder for folder in folders if dirname(folder) in names]
-        return self._rows(StructType.fromJson(version.schema), self.keys, folders, wanted)
+        names = None if partitions is None else set(map(str, partitions))
+        folders = [folder for folder in version.folders if names is None or _partition_of(folder) in names]
+        return _live(self._changes(version, folders, matching))
 
     def last_written(self) -> DataFrame:
-        """The rows that the current version added."""
+        """The rows that the latest write added."""
         version = self.version()
-        folders = [folder for folder in version.folders if _version_of(folder) == version.number]
-        return self._rows(StructType.fromJson(version.schema), version.keys, folders)
+        added = [folder for folder, age in version.folders.items() if (_version_of(folder), age) == (version.number, 0)]
+        return _live(self._changes(version, added))
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text."""
-        return sorted({dirname(folder).partition("=")[2] for folder in self.version().folders})
+    def unused_folders(self) -> list[str]:
+        """Folders of past versions and failed writes, for a retention job to remove."""
+        version = self.version()
+        written = self._root.glob(f"{_WRITE}=*") + self._root.glob(f"*=*/{_WRITE}=*")
+        unused = (folder for folder in written if folder not in version.folders)
+        return [f"{self._root}/{folder}" for folder in unused if _version_of(folder) <= version.number]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
-        base = self.version()
-        if not _is_repeat(base, batch_id, rows):
-            self._commit(base, rows.schema, self._write(base, rows), batch_id)
+        self.append(rows, batch_id, replacing=self.partitions())
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, replacing: Collection = (), notes: dict | None = None
     ) -> None:
         """Add rows and, in the same step, drop the former rows of the partitions in ``replacing``."""
         base = self.version()
-        if not _is_repeat(base, batch_id, rows):
-            dropped = {f"{self._partition_by}={value}" for value in replacing}
-            kept = [folder for folder in base.folders if dirname(folder) not in dropped]
-            self._commit(base, rows.schema, kept + self._write(base, rows), batch_id, notes)
+        if base.has_batch(batch_id):
+            drain(rows)
+            return
+        added = self._write(base, rows, generation=0)
+        dropped = set(map(str, replacing))
+        kept = {folder: age for folder, age in base.folders.items() if _partition_of(folder) not in dropped}
+        version = Version(
+            number=base.number + 1,
+            batch_id=base.batch_id if batch_id is None else batch_id,
+            schema=rows.drop(_DELETED).schema.jsonValue(),
+            keys=list(self.keys),
+            folders=self._compacted(base, kept, set(map(dirname, added))) | added,
+            notes=base.notes | (notes or {}),
+        )
+        if not self._version_file(version.number).publish_text(json.dumps(asdict(version))):
+            raise OutputConflict(f"Another writer changed {self._root} during this write")
 
-    def unused_folders(self) -> list[str]:
-        """Folders of past versions and failed writes, for a retention job to remove."""
-        version = self.version()
-        written = self._root.glob(f"{_WRITE}=*") + self._root.glob(f"*=*/{_WRITE}=*")
-        unused = (folder for folder in set(written) - set(version.folders) if _version_of(folder) <= version.number)
-        return sorted(f"{self._root}/{folder}" for folder in unused)
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows to give few files per partition. A large partition is still split between tasks."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
     def _version_file(self, number: int) -> Location:
         return self._root / f"_versions/{number}.json"
 
-    def _write(self, base: Version, rows: DataFrame, step: int = 0) -> list[str]:
-        """Write rows to new folders, whose names sort after those of all earlier writes."""
-        write_id = f"{base.number + 1:012d}-{step}-{uuid.uuid4().hex[:12]}"
+    def _write(self, base: Version, rows: DataFrame, generation: int) -> dict[str, int]:
+        """Write new folders. Their names sort by version, and compacted rows before fresh ones."""
+        write_id = f"{base.number + 1:012d}-{'compacted' if generation else 'fresh'}-{uuid.uuid4().hex[:12]}"
         if self._partition_by is None:
             rows.write.parquet(f"{self._root}/{_WRITE}={write_id}")
-            return [f"{_WRITE}={write_id}"]
+            return {f"{_WRITE}={write_id}": generation}
         writer = rows.withColumn(_WRITE, F.lit(write_id)).write.partitionBy(self._partition_by, _WRITE)
         writer.parquet(str(self._root), mode="append")
-        return self._root.glob(f"{self._partition_by}=*/{_WRITE}={write_id}")
-
-    def _commit(
-        self, base: Version, schema: StructType, folders: list[str], batch_id: int | None, notes: dict | None = None
-    ) -> None:
-        version = Version(
-            number=base.number + 1,
-            batch_id=base.batch_id if batch_id is None else batch_id,
-            schema=schema.jsonValue(),
-            keys=list(self.keys),
-            folders=folders,
-            notes={**base.notes, **(notes or {})},
-        )
-        if not self._version_file(version.number).publish_text(json.dumps(asdict(version))):
-            raise OutputConflict(f"Another writer changed {self._root} during this write")
-
-    def _rows(
-        self, schema: StructType, keys: Sequence[str], folders: list[str], wanted: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows in these folders. With keys, a later write of a key hides the earlier ones."""
-        stored = StructType(list(schema)).add(_DELETED, "boolean").add(_WRITE, "string")
-        reader = self._spark.read.schema(stored).option("basePath", str(self._root))
+        return dict.fromkeys(self._root.glob(f"{self._partition_by}=*/{_WRITE}={write_id}"), generation)
+
+    def _compacted(self, base: Version, folders: dict[str, int], touched: set[str]) -> dict[str, int]:
+        """Where a touched partition has a full generation, rewrite it and all younger writes as one."""
+        writes = Counter((dirname(folder), age) for folder, age in folders.items() if dirname(folder) in touched)
+        full = dict(sorted(key for key, count in writes.items() if count >= WRITES_PER_COMPACTION))
+        oldest = dict(sorted(writes))
+        result, due = {}, defaultdict(list)
+        for folder, age in folders.items():
+            limit = full.get(dirname(folder), -1)
+            if age <= limit:
+                due[limit, limit == oldest[dirname(folder)]].append(folder)
+            else:
+                result[folder] = age
+        for (generation, is_whole_partition), group in due.items():
+            changes = self._changes(base, group)
+            # A deletion must stay as long as an older write may still hold its key.
+            rows = _live(changes) if is_whole_partition else changes
+            result |= self._write(base, self.clustered(rows), generation + 1)
+        return result
+
+    def _changes(self, version: Version, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """The rows and deletions in these folders. With keys, a later write hides the earlier ones."""
+        if version.schema is None:
+            raise NotReady(f"Nothing has been saved in {self._root} yet")
+        schema = StructType.fromJson(version.schema).add(_DELETED, "boolean").add(_WRITE, "string")
+        reader = self._spark.read.schema(schema).option("basePath", str(self._root))
         rows = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
-        if keys and len(set(map(dirname, folders))) < len(folders):
-            rows = latest(rows, keys, by=_WRITE)
-        return (rows.where(F.col(_DELETED).isNull()) if keys else rows).select(*schema.names)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if version.keys and len(set(map(dirname, folders))) < len(folders):
+            rows = latest(rows, version.keys, by=_WRITE)
+        return rows.select(*schema.names).drop(_WRITE)
 
 
 class KeyedTable(SavedTable):
     """A saved table with one row per non-null key. The partition must follow from the key.
 
-    An upsert writes only the changed rows. Once a partition consists of more than ``max_layers``
-    writes, they are folded into one; partitions that a batch does not touch stay as they are.
+    An upsert writes only the changed rows; partitions that it does not touch stay as they are.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None, max_layers: int = 8
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None):
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
-        self._max_layers = max_layers
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, deletes: DataFrame | None = None, notes: dict | None = None
     ) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deletes``. No key may occur twice."""
-        base = self.version()
-        if _is_repeat(base, batch_id, rows):
-            return
         changes = rows if deletes is None else union([rows, deletes.withColumn(_DELETED, F.lit(True))])
-        folders = base.folders + self._write(base, self._clustered(changes))
-
-        layers = Counter(map(dirname, folders))
-        crowded = [folder for folder in folders if layers[dirname(folder)] > self._max_layers]
-        if crowded:
-            kept = [folder for folder in folders if layers[dirname(folder)] <= self._max_layers]
-            folded = self._rows(rows.schema, self.keys, crowded)
-            folders = kept + self._write(base, self._clustered(folded), step=1)
-        self._commit(base, rows.schema, folders, batch_id, notes)
+        self.append(self.clustered(changes), batch_id, notes=notes)
 
     def merge(
         self, rows: DataFrame, combine: Sequence[Column], batch_id: int | None = None, notes: dict | None = None
@@ -206,18 +206,14 @@ class KeyedTable(SavedTable):
         ``combine`` must also apply to its own output, as a sum of sums or a maximum of maxima does.
         """
         changes = rows.groupBy(*self.keys).agg(*combine)
-        if not self.exists() or self.version().has_batch(batch_id):
+        if not self.exists():
             self.upsert(changes, batch_id, notes=notes)
             return
         with cached(changes):
             partitions = distinct_values(changes, self._partition_by) if self._partition_by else None
-            saved = self.rows_for(changes.select(*self.keys), partitions)
+            saved = self.read(partitions, matching=changes.select(*self.keys))
             self.upsert(saved.unionByName(changes).groupBy(*self.keys).agg(*combine), batch_id, notes=notes)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; a large partition is still split between tasks."""
-        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
-
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     """The partitions that rows fall into. Each is a folder, so there are few."""
@@ -229,12 +225,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return SavedTable(spark, path).read()
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2].partition("-")[0])
+def _live(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col(_DELETED).isNull()).drop(_DELETED)
+
 
+def _partition_of(folder: str) -> str:
+    return dirname(folder).partition("=")[2]
 
-def _is_repeat(base: Version, batch_id: int | None, rows: DataFrame) -> bool:
-    if base.has_batch(batch_id):
-        drain(rows)
-        return True
-    return False
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2].partition("-")[0])

@@ -1,11 +1,11 @@
 """Running the three applications side by side, and watching whether they keep up."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import clicks, messages, readings
@@ -56,17 +56,14 @@ def measure_lag(
     An application is behind, and a warning is logged, if at its speed so far it would need longer
     than the tolerance for the records that are waiting, or if it has not processed any yet.
     """
-    progress = materialize(union(_progress(spark, name, f"{checkpoints}/{name}") for name in APPLICATIONS))
-    reached = dict(progress.select("application", "last_seq").collect())
-    sources = {name: _open(spark, topics, names[0]) for name, (_, names) in APPLICATIONS.items()}
+    progress = union(
+        _progress(spark, name, _open(spark, topics, names[0]), f"{checkpoints}/{name}")
+        for name, (_, names) in APPLICATIONS.items()
+    )
     backlog = F.col("backlog_records")
     seconds = F.when(backlog == 0, 0.0).otherwise(F.try_divide(backlog, "records_per_second"))
-    lag = materialize(
-        progress.drop("backlog_records")
-        .join(_backlogs(progress, sources, reached), "application")
-        .withColumn("catch_up_seconds", seconds)
-        .withColumn("is_behind", F.coalesce(seconds > tolerance.total_seconds(), F.lit(True)))
-    )
+    is_behind = F.coalesce(seconds > tolerance.total_seconds(), F.lit(True))
+    lag = materialize(progress.withColumns({"catch_up_seconds": seconds, "is_behind": is_behind}))
     for row in lag.where("is_behind").collect():
         logger.warning("%s is behind by %d records", row.application, row.backlog_records)
     return lag
@@ -76,30 +73,30 @@ def _open(spark: SparkSession, topics: Topics, name: str) -> Log:
     return open_log(spark, topics(name) if callable(topics) else f"{topics}/{name}")
 
 
-def _progress(spark: SparkSession, name: str, checkpoint: str) -> DataFrame:
+def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> DataFrame:
+    """A broker reports its backlog with each batch; that of a file log lies beyond the last ``seq``."""
+    reports = read_reports(spark, checkpoint)
+
+    def last_reported(figure: str) -> Column:
+        return F.coalesce(F.max_by(figure, "batch_id"), F.lit(0))
+
+    backlog = last_reported("broker_backlog")
+    if isinstance(source, FileLog):
+        reached = reports.agg(F.max("last_seq")).first()[0]
+        waiting = source.read() if reached is None else source.read().where(F.col("seq") > reached)
+        backlog = F.lit(waiting.count()).cast("bigint")
     processed = F.sum(F.col("counts")[RECEIVED])
-    return read_reports(spark, checkpoint).agg(
+    return reports.agg(
         F.lit(name).alias("application"),
         F.count("*").alias("batches"),
         F.coalesce(processed, F.lit(0)).alias("processed_records"),
-        F.max("last_seq").alias("last_seq"),
         F.try_divide(processed * 1000, F.sum("duration_ms")).alias("records_per_second"),
-        F.coalesce(F.max_by("state_rows", "batch_id"), F.lit(0)).alias("state_rows"),
-        F.coalesce(F.max_by("state_bytes", "batch_id"), F.lit(0)).alias("state_bytes"),
-        F.coalesce(F.max_by("broker_backlog", "batch_id"), F.lit(0)).alias("backlog_records"),
+        last_reported("state_rows").alias("state_rows"),
+        last_reported("state_bytes").alias("state_bytes"),
+        backlog.alias("backlog_records"),
     )
 
 
-def _backlogs(progress: DataFrame, sources: Mapping[str, Log], reached: Mapping[str, int | None]) -> DataFrame:
-    """A broker reports its backlog with each batch; that of a file log lies beyond the last ``seq``."""
-    parts = [progress.select("application", "backlog_records")]
-    for name, source in sources.items():
-        if isinstance(source, FileLog):
-            waiting = source.read() if reached[name] is None else source.read().where(F.col("seq") > reached[name])
-            parts.append(waiting.select(F.lit(name).alias("application"), F.lit(1).alias("backlog_records")))
-    return union(parts).groupBy("application").agg(F.sum("backlog_records").alias("backlog_records"))
-
-
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog, throughput and state size of the three applications before and after catching up."""
     home = scratch_folder(spark, "applications")

@@ -74,7 +74,7 @@ def _within_reach(table: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFr
     """The saved sessions of these users, except on dates too early for any of the spans to reach."""
     earliest = spans.agg(utc_date(shifted(F.min("first_ts"), -gap))).first()[0]
     dates = [date for date in table.partitions() if earliest and date >= earliest.isoformat()]
-    return table.rows_for(spans.select("user_name").distinct(), dates)
+    return table.read(dates, matching=spans.select("user_name").distinct())
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,9 @@ def start_distinct_clicks(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if seen.exists():
-            known = seen.rows_for(fresh, distinct_values(batch, "event_date"))
+            known = seen.read(distinct_values(batch, "event_date"), matching=fresh)
             fresh = fresh.join(known, batch.columns, "left_anti")
-        seen.append(fresh.hint("rebalance", "event_date"), batch_id)
+        seen.append(seen.clustered(fresh), batch_id)
         # Every record counts as a resend, and each click's first arrival takes one of those back.
         changes = union([
             batch.select("user_name", F.lit(0).alias("clicks"), F.lit(1).alias("resends")),

@@ -50,7 +50,7 @@ def start_heat_alerts(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         history = batch.withColumn("is_new", F.lit(True))
         if stations.exists():
-            saved = stations.rows_for(batch.select("station").distinct())
+            saved = stations.read(matching=batch.select("station").distinct())
             history = history.unionByName(saved.withColumn("is_new", F.lit(False)))
         # The last fresh reading is the first to have reached the station's greatest time.
         freshest = F.struct("ts", ~F.col("is_new"), F.bitwise_not("seq"))

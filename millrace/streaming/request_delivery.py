@@ -66,7 +66,7 @@ def start_request_delivery(
             on_same_dates = new_clicks.where(F.col("event_date").isin(_dates(pending, patience)))
             candidates = union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])
             verdicts.upsert(judge_requests(candidates, patience), batch_id)
-        seen_clicks.append(new_clicks.hint("rebalance", "event_date"), batch_id)
+        seen_clicks.append(seen_clicks.clustered(new_clicks), batch_id)
 
     return start("request-delivery", events, write_batch, [verdicts], checkpoint, every)
 
@@ -81,7 +81,7 @@ def _near(table: SavedTable, events: DataFrame, reach: timedelta) -> list[DataFr
         return []
     periods = F.array("period", period_number(shifted("ts", reach), abs(reach)))
     wanted = events.select("user_name", F.explode(periods).alias("period")).distinct()
-    return [table.rows_for(wanted, _dates(events, reach))]
+    return [table.read(_dates(events, reach), matching=wanted)]
 
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

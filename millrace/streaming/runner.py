@@ -103,9 +103,13 @@ def start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the caller's session can be left as it was."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every batch commits every state partition, and Spark's default of 200 is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -24,7 +24,8 @@ def start_text_cleaner(
 ) -> Job:
     """Clean and validate messages, and route each to the clean or the dead-letter log.
 
-    Nothing is shuffled. Each batch's report counts its rejections by reason.
+    Nothing is shuffled. Each batch's report counts its rejections by reason, and in a file log every
+    dead letter also keeps its ``reason``.
     """
     outputs = {CLEAN_TOPIC: open_log(spark, clean), DEAD_LETTER_TOPIC: open_log(spark, dead_letters)}
     verdicts = observe_flow(messages.validate(open_log(spark, source).stream(), rules), _flow(rules))

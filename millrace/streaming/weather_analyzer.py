@@ -8,10 +8,13 @@ from millrace.operators.readings import HOT_ABOVE_C, PUBLISH_EVERY
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_state import read_aggregation
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import table_path
+from millrace.sources.tables import RECORD, table_path
 from millrace.streaming.progress import RECEIVED, flow_totals, observe_flow
 from millrace.streaming.runner import CATCH_UP, Job, Pace, start
 
+AVERAGE_UPDATE = "record_key string, record_value string"
+REJECTED_LINE = f"{RECORD}, reason string"
+
 
 def start_weather_analyzer(
     spark: SparkSession,
@@ -24,7 +27,7 @@ def start_weather_analyzer(
     """Keep the sums and counts of each station's hot readings, and publish the means that change.
 
     State never expires, so a late reading counts like any other. Malformed lines are skipped, and
-    counted by reason in each batch's report.
+    counted by reason in each batch's report; ``start_line_quarantine`` keeps the lines themselves.
     """
     log = open_log(spark, output)
     lines = observe_flow(readings.classify_lines(open_log(spark, source).stream()), _flow(threshold_c))
@@ -32,6 +35,15 @@ def start_weather_analyzer(
     return start("weather-analyzer", updates, log.append, [log], checkpoint, every)
 
 
+def start_line_quarantine(
+    spark: SparkSession, source: Log | str, output: Log | str, checkpoint: str, every: Pace = PUBLISH_EVERY
+) -> Job:
+    """Append the lines that the analyser skips to a log, unchanged and each with its reason."""
+    log = open_log(spark, output)
+    lines = readings.rejected_lines(open_log(spark, source).stream())
+    return start("line-quarantine", lines, log.append, [log], checkpoint, every)
+
+
 def read_station_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every station's unrounded sums, counts and means, from an analyser's checkpoint alone."""
     sums = read_aggregation(spark, checkpoint, ["station"], temp_count="count", temp_sum="sum", humidity_sum="sum")
@@ -63,7 +75,7 @@ def _analyze_to_end(spark: SparkSession, data_dir: str) -> str:
 def weather_analyzer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last published means after the analyser has consumed the sensor stream."""
     updates = FileLog(spark, f"{_analyze_to_end(spark, data_dir)}/updates")
-    return updates.last_published(["record_key"], "record_key string, record_value string").toDF("station", "record_value")
+    return updates.last_published(["record_key"], AVERAGE_UPDATE).withColumnRenamed("record_key", "station")
 
 
 def observe_weather_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +86,11 @@ def observe_weather_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's exact sums, counts and means, read from the analyser's saved state."""
     return read_station_state(spark, f"{_analyze_to_end(spark, data_dir)}/checkpoint")
+
+
+def stream_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of malformed sensor lines, kept as they arrive so that a broken station shows at once."""
+    home = scratch_folder(spark, "line-quarantine")
+    log = FileLog(spark, f"{home}/lines")
+    start_line_quarantine(spark, table_path(data_dir, "weather_lines"), log, f"{home}/checkpoint", CATCH_UP).wait()
+    return log.read(REJECTED_LINE).drop("batch_id")

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.catalog import all_queries
+from millrace.operators.ordered import Sum, scan
 from millrace.operators.readings import parse_lines
 from millrace.sources.tables import load
 
@@ -69,3 +71,12 @@ def test_windows_over_records_are_sliced(spark, odd_dir, explain, name):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_slice" in window for window in windows)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+
+
+def test_the_search_for_a_slice_stays_short_with_many_slices(spark, explain):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = large.range(50_000).union(large.range(-50_000, 0))
+    plan = explain(scan(rows, [], ["id"], rank=Sum(F.lit(1))))
+    steps_for_800_slices, readers = 10, 2
+    assert plan.count("<= _position") == steps_for_800_slices * readers

@@ -1,6 +1,7 @@
 """Input tables, file logs, saved tables and the sharded log."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import MillraceError, NotReady, OutputConflict, SourceError
 from millrace.plans.logs.sharding import write_records
+from millrace.sources import saved_table
 from millrace.sources.logs import FileLog
 from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
 from millrace.sources.scratch import scratch_folder
@@ -84,15 +86,31 @@ def test_a_second_writer_is_noticed(spark, tmp_path, rows, monkeypatch):
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
-def test_upserts_deletes_and_merges_survive_folding(spark, tmp_path, rows, partition_by):
-    table = KeyedTable(spark, tmp_path, ["key", "day"], partition_by, max_layers=2)
-    table.upsert(rows(("a", 1, 1), ("b", 1, 1), ("c", 1, 1), ("z", 2, 1)), 0)
-    table.upsert(rows(("a", 1, 5)), 1, deletes=rows(("b", 1, None), ("c", 1, None)))
-    assert_rows(table.read(), [("a", 1, 5), ("z", 2, 1)])
-    for batch_id in (2, 3, 3, 2, 4):
-        table.merge(rows(("a", 1, 10), ("a", 1, 10), ("b", 1, 1)), [F.sum("n").alias("n")], batch_id)
-    assert_rows(read_table(spark, tmp_path), [("a", 1, 65), ("b", 1, 3), ("z", 2, 1)])
-    assert len(table.version().folders) <= 3
+def test_upserts_deletes_and_merges_survive_compaction(spark, tmp_path, rows, monkeypatch, partition_by):
+    monkeypatch.setattr(saved_table, "WRITES_PER_COMPACTION", 2)
+    table, expected = KeyedTable(spark, tmp_path, ["key", "day"], partition_by), Counter()
+    draw = random.Random(0)
+    for batch_id in range(12):
+        first, second, gone = draw.sample([(key, day) for key in "abc" for day in (1, 2)], 3)
+        if batch_id % 4 == 3:
+            for _ in range(2):
+                table.merge(rows((*first, 10), (*first, 10)), [F.sum("n").alias("n")], batch_id)
+            expected[first] += 20
+        else:
+            table.upsert(rows((*first, batch_id), (*second, batch_id)), batch_id, deletes=rows((*gone, None)))
+            expected[first] = expected[second] = batch_id
+            del expected[gone]
+        assert_rows(read_table(spark, tmp_path), [(*key, n) for key, n in expected.items()])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(saved_table, "WRITES_PER_COMPACTION", 2)
+    table = SavedTable(spark, tmp_path, partition_by="day")
+    for n in range(16):
+        table.append(rows(("a", 1, n)))
+        assert_rows(table.last_written(), [("a", 1, n)])
+    assert_rows(table.read(), [("a", 1, n) for n in range(16)])
+    assert len(table.version().folders) <= 5
 
 
 def assert_sharded(result, records):
