@@ -62,7 +62,8 @@ def train(days: DataFrame, model_path: str) -> None:
     examples = _users_as_of(days.where(F.col("day") < 0), -HORIZON_DAYS).withColumnRenamed("returned", "label")
     training = materialize(with_neutral_examples(examples, F.lit([0.0] * _INPUTS), [0.0, 1.0]))
     # With so few inputs, reweighted least squares needs a tenth of the passes of a gradient method.
-    GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(with_features(training)).save(model_path)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
+    regression.fit(with_features(training)).save(model_path)
 
 
 def predict(days: DataFrame, model_path: str) -> DataFrame:

@@ -55,7 +55,8 @@ def track_active_users(records: DataFrame) -> DataFrame:
         F.least(until_next, F.lit(WEEK_DAYS)).alias("days"),
         F.lag("event_date").over(history).isNull().alias("is_new"),
     )
-    covered = covers.groupBy(*covers.columns).count().withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+    tally = covers.groupBy(*covers.columns).count()
+    covered = tally.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
 
     def users_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

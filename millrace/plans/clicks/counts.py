@@ -45,7 +45,8 @@ def answer_as_of(lookups: DataFrame, records: DataFrame) -> DataFrame:
         asked = in_scope.select(*keys, "ts", F.lit(True).alias("is_question"), F.col("lookup_id").alias("id"))
         order = KeyOrder(increments.union(asked), keys, ["ts", "is_question", "id"])
         timeline = order.scan(increments.union(asked.distinct()), clicks=Sum(F.when(~is_question, 1)))
-        return timeline.where(is_question).select(F.col("id").alias("lookup_id"), "ts", F.lit(scope).alias("scope"), "clicks")
+        answers = timeline.where(is_question)
+        return answers.select(F.col("id").alias("lookup_id"), "ts", F.lit(scope).alias("scope"), "clicks")
 
     return answer(USER_SCOPE, ["record_key"]).union(answer(TOTAL_SCOPE, []))
 

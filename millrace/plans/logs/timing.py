@@ -15,6 +15,7 @@ from millrace.sources.tables import load
 
 # The most that a record of each band is late; later ones are in the band "longer".
 LATENESS_BANDS = {"on_time": timedelta(0), "minute": timedelta(minutes=1), "hour": HOUR, "day": DAY}
+_COMMIT_COLUMNS = ["commit_ts", "last_seq", "merged_records"]
 
 
 def with_stream_time(records: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
 def trace_weather_updates(lines: DataFrame, interval: timedelta = readings.PUBLISH_EVERY) -> DataFrame:
     """What the analyser publishes if it commits once per interval of stream time."""
     hot = readings.hot_in_fahrenheit(readings.parse_lines(with_stream_time(lines)))
-    updates = _totals_at_commits(hot, ["station"], interval, temp_sum=F.sum("temperature"), humidity_sum=F.sum("humidity"))
+    sums = {"temp_sum": F.sum("temperature"), "humidity_sum": F.sum("humidity")}
+    updates = _totals_at_commits(hot, ["station"], interval, **sums)
     means = {f"{name}_average": F.col(f"{name}_sum") / F.col("total") for name in ("temp", "humidity")}
     return updates.withColumns(means).select(
         F.lit(readings.OUTPUT_TOPIC).alias("topic"),
@@ -63,9 +65,6 @@ def trace_click_updates(records: DataFrame, interval: timedelta = clicks.PUBLISH
     )
 
 
-_COMMIT_COLUMNS = ["commit_ts", "last_seq", "merged_records"]
-
-
 def _totals_at_commits(rows: DataFrame, keys: list[str], interval: timedelta, **sums: Column) -> DataFrame:
     """One row per key and interval in which it changed, with its ``total`` count and sums so far.
 
@@ -83,7 +82,8 @@ def _totals_at_commits(rows: DataFrame, keys: list[str], interval: timedelta, **
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order records arrive in the input logs, to judge when a period is complete."""
-    return measure_lateness({name: load(spark, data_dir, name) for name in ("text_input", "weather_lines", "click_log")})
+    names = ["text_input", "weather_lines", "click_log"]
+    return measure_lateness({name: load(spark, data_dir, name) for name in names})
 
 
 def published_update_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ WITH parsed AS (
                 json_keys(body))
             AND coalesce(json_type(body, 'station'), '') NOT IN ('OBJECT', 'ARRAY')
             AND NOT regexp_matches(record_value, '": ?-?(NaN|Infinity)|, ?}$')
-            AND list_count([temp_sum, temp_count, temp_average, humidity_sum, humidity_count, humidity_average]) = 6 THEN 'ok'
+            AND list_count([temp_sum, temp_count, temp_average, humidity_sum, humidity_count, humidity_average]) = 6
+            THEN 'ok'
         ELSE 'error'
     END AS status
     FROM typed

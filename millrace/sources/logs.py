@@ -11,7 +11,7 @@ from millrace.operators.records import latest
 from millrace.sources.broker import SCHEME, BrokerTopic
 from millrace.sources.scratch import drain
 from millrace.sources.storage import Location
-from millrace.sources.tables import RECORD, require_source
+from millrace.sources.tables import RECORD, check_source
 
 
 @runtime_checkable
@@ -46,7 +46,8 @@ class FileLog:
 
     def stream(self, schema: str = RECORD) -> DataFrame:
         path = str(self._root)
-        if require_source(self._spark, path).is_file():
+        check_source(self._spark, path, schema)
+        if self._root.is_file():
             # The file source refuses a single file, but takes a pattern that matches only that file.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         reader = self._spark.readStream.schema(schema).options(**self._options)

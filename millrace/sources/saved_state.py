@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQueryManager
 from pyspark.sql.types import StructField, StructType
 
 from millrace.errors import NotReady, StateUnreadable
@@ -24,6 +25,7 @@ def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str],
     batches = [int(name) for name in (Location(spark, checkpoint) / "commits").glob("*") if name.isdigit()]
     if not batches:
         raise NotReady(f"No state has been saved in {checkpoint} yet")
+    _start_state_coordinator(spark)
     try:
         state = spark.read.format("statestore").option("batchId", max(batches)).load(str(checkpoint))
     except (PySparkException, Py4JJavaError) as error:
@@ -35,3 +37,8 @@ def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str],
     # Fields of equal name cannot be selected apart, so a cast renames them by position first.
     renamed = StructType([StructField(next(names[f.name]), f.dataType) for f in state.schema["value"].dataType])
     return state.select("key", state["value"].cast(renamed)).select("key.*", "value.*")
+
+
+def _start_state_coordinator(spark: SparkSession) -> StreamingQueryManager:
+    """Loading state needs a coordinator, which Spark starts only on first use of the stream manager."""
+    return spark.streams

@@ -1,6 +1,8 @@
 """The input tables and their declared schemas."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millrace.errors import SourceError
 from millrace.sources.storage import Location
@@ -37,17 +39,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read with a declared schema, and fail on a missing column, which Spark would fill with nulls."""
-    rows = spark.read.schema(schema).parquet(str(require_source(spark, path)))
-    stored = spark.read.parquet(str(path)).columns
-    missing = [name for name in rows.columns if name not in stored]
-    if missing:
-        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")
-    return rows
+    """Read a file or folder with a declared schema, after checking that it has those columns."""
+    check_source(spark, path, schema)
+    return spark.read.schema(schema).parquet(str(path))
+
 
+def check_source(spark: SparkSession, path: str, schema: str) -> None:
+    """Fail on a missing path, and on a missing column, which Spark would silently fill with nulls.
 
-def require_source(spark: SparkSession, path: str) -> Location:
-    source = Location(spark, path)
-    if not source.exists():
+    A folder that has no files yet is a source without records.
+    """
+    if not Location(spark, path).exists():
         raise SourceError(f"{path} does not exist")
-    return source
+    try:
+        stored = spark.read.parquet(str(path)).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    missing = [name for name in StructType.fromDDL(schema).names if name not in stored]
+    if missing:
+        raise SourceError(f"{path} lacks the columns {', '.join(missing)}")

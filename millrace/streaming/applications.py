@@ -27,7 +27,11 @@ APPLICATIONS = {
     "weather-analyzer": (start_weather_analyzer, [readings.INPUT_TOPIC, readings.OUTPUT_TOPIC]),
     "click-counter": (start_click_counter, [clicks.INPUT_TOPIC, clicks.OUTPUT_TOPIC]),
 }
-INPUT_TABLES = {messages.INPUT_TOPIC: "text_input", readings.INPUT_TOPIC: "weather_lines", clicks.INPUT_TOPIC: "click_log"}
+INPUT_TABLES = {
+    messages.INPUT_TOPIC: "text_input",
+    readings.INPUT_TOPIC: "weather_lines",
+    clicks.INPUT_TOPIC: "click_log",
+}
 
 # Where topics are: under one address, ``kafka://host:port`` or a folder, or wherever a function says.
 Topics = str | Callable[[str], Log | str]
@@ -39,11 +43,11 @@ def start_applications(spark: SparkSession, topics: Topics, checkpoints: str, ca
     If one cannot start, those already started are stopped again.
     """
     pace = {"every": CATCH_UP} if catch_up else {}
+    jobs = []
     with ExitStack() as started:
-        jobs = [
-            started.enter_context(start(spark, *(_open(spark, topics, t) for t in names), f"{checkpoints}/{name}", **pace))
-            for name, (start, names) in APPLICATIONS.items()
-        ]
+        for name, (start, names) in APPLICATIONS.items():
+            logs = [_open(spark, topics, topic) for topic in names]
+            jobs.append(started.enter_context(start(spark, *logs, f"{checkpoints}/{name}", **pace)))
         started.pop_all()
     return jobs
 

@@ -8,10 +8,9 @@ from millrace.operators.clicks import PUBLISH_EVERY, TOTAL_SCOPE
 from millrace.plans.clicks.counts import questions
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_state import read_aggregation
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import load, table_path
+from millrace.sources.tables import load
 from millrace.streaming.progress import observe_flow
-from millrace.streaming.runner import CATCH_UP, Job, Pace, start
+from millrace.streaming.runner import Job, Pace, run_to_end, start
 
 COUNTER = ["scope", "record_key"]
 COUNT_UPDATE = "scope string, record_key string, record_value string"
@@ -60,28 +59,25 @@ def answer_lookups(lookups: DataFrame, checkpoint: str) -> DataFrame:
     return users.unionByName(totals).select("lookup_id", "scope", "clicks")
 
 
-def _count_to_end(spark: SparkSession, data_dir: str) -> str:
-    home = scratch_folder(spark, "click-counter")
-    source = table_path(data_dir, "click_log")
-    start_click_counter(spark, source, f"{home}/updates", f"{home}/checkpoint", CATCH_UP).wait()
-    return home
-
-
 def click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published count of each user and of the total after the click stream is consumed."""
-    return FileLog(spark, f"{_count_to_end(spark, data_dir)}/updates").last_published(COUNTER, COUNT_UPDATE)
+    run = run_to_end(start_click_counter, spark, data_dir, "click_log")
+    return FileLog(spark, run.output).last_published(COUNTER, COUNT_UPDATE)
 
 
 def scan_click_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's current count, read from the click counter's saved state."""
-    return read_user_counts(spark, f"{_count_to_end(spark, data_dir)}/checkpoint")
+    run = run_to_end(start_click_counter, spark, data_dir, "click_log")
+    return read_user_counts(spark, run.checkpoint)
 
 
 def lookup_click_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall click total, read from the click counter's saved state."""
-    return read_count(spark, f"{_count_to_end(spark, data_dir)}/checkpoint")
+    run = run_to_end(start_click_counter, spark, data_dir, "click_log")
+    return read_count(spark, run.checkpoint)
 
 
 def lookup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole table of count questions, answered from the click counter's saved state."""
-    return answer_lookups(load(spark, data_dir, "count_lookups"), f"{_count_to_end(spark, data_dir)}/checkpoint")
+    run = run_to_end(start_click_counter, spark, data_dir, "click_log")
+    return answer_lookups(load(spark, data_dir, "count_lookups"), run.checkpoint)

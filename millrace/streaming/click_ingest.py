@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators import clicks
 from millrace.sources.logs import FileLog, Log, open_log
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import CLICK_REQUEST, table_path
-from millrace.streaming.runner import AT_ONCE, CATCH_UP, Job, Pace, start
+from millrace.sources.tables import CLICK_REQUEST
+from millrace.streaming.runner import AT_ONCE, Job, Pace, run_to_end, start
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -41,7 +40,5 @@ def start_click_ingest(
 
 def click_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log that the producer writes for the stream of click requests."""
-    home = scratch_folder(spark, "click-ingest")
-    log = FileLog(spark, f"{home}/clicks")
-    start_click_ingest(spark, table_path(data_dir, "click_requests"), log, f"{home}/checkpoint", CATCH_UP).wait()
-    return log.read().drop("batch_id").withColumnRenamed("seq", "request_id")
+    run = run_to_end(start_click_ingest, spark, data_dir, "click_requests")
+    return FileLog(spark, run.output).read().drop("batch_id").withColumnRenamed("seq", "request_id")

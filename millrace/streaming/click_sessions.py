@@ -13,9 +13,8 @@ from millrace.functions.times import micros, micros_between, period_number, shif
 from millrace.operators import clicks
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
-from millrace.sources.scratch import cached, scratch_folder
-from millrace.sources.tables import table_path
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.sources.scratch import cached
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 SESSION_GAP = timedelta(minutes=30)
 _KEYS = ["user_name", "last_ts"]
@@ -79,7 +78,5 @@ def _within_reach(table: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFr
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits after the whole click stream; a pause of over 30 minutes ends one."""
-    home = scratch_folder(spark, "click-sessions")
-    source = table_path(data_dir, "click_log")
-    start_click_sessions(spark, source, f"{home}/sessions", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_table(spark, f"{home}/sessions").drop("last_date")
+    run = run_to_end(start_click_sessions, spark, data_dir, "click_log")
+    return read_table(spark, run.output).drop("last_date")

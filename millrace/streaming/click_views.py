@@ -8,9 +8,8 @@ from millrace.operators import clicks
 from millrace.operators.records import union
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, SavedTable, distinct_values, read_table
-from millrace.sources.scratch import cached, scratch_folder
-from millrace.sources.tables import table_path
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.sources.scratch import cached
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 
 def start_distinct_clicks(
@@ -78,7 +77,8 @@ def start_leaderboard(
                 return
             earlier = [board.read()] if board.exists() else []
             contenders = union([clicks.listed(clicks.per_user(changed)), *earlier])
-            leaders = contenders.groupBy("user_name").agg(F.max("clicks").alias("clicks")).orderBy(*ranking).limit(places)
+            counts = contenders.groupBy("user_name").agg(F.max("clicks").alias("clicks"))
+            leaders = counts.orderBy(*ranking).limit(places)
             place = F.row_number().over(Window.orderBy(*ranking)).alias("place")
             share = F.try_divide("clicks", F.lit(total)).alias("total_share")
             board.replace(leaders.select(place, "user_name", "clicks", share), batch_id)
@@ -88,20 +88,17 @@ def start_leaderboard(
 
 def stream_dedup_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """User counts that ignore resent clicks, and how far resends inflate the plain counts."""
-    home = scratch_folder(spark, "distinct-clicks")
-    start_distinct_clicks(spark, table_path(data_dir, "click_log"), f"{home}/users", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_table(spark, f"{home}/users")
+    run = run_to_end(start_distinct_clicks, spark, data_dir, "click_log")
+    return read_table(spark, run.output)
 
 
 def stream_hourly_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicks per hour after the whole click stream, late clicks included."""
-    home = scratch_folder(spark, "hourly-clicks")
-    start_hourly_clicks(spark, table_path(data_dir, "click_log"), f"{home}/hours", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_table(spark, f"{home}/hours").drop("event_date")
+    run = run_to_end(start_hourly_clicks, spark, data_dir, "click_log")
+    return read_table(spark, run.output).drop("event_date")
 
 
 def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard of the hundred users with the most clicks, after the whole click stream."""
-    home = scratch_folder(spark, "leaderboard")
-    start_leaderboard(spark, table_path(data_dir, "click_log"), f"{home}/board", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_table(spark, f"{home}/board")
+    run = run_to_end(start_leaderboard, spark, data_dir, "click_log")
+    return read_table(spark, run.output)

@@ -12,9 +12,8 @@ from millrace.operators.readings import HOT_ABOVE_C, has_finite_temperature, in_
 from millrace.operators.records import latest
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable
-from millrace.sources.scratch import cached, scratch_folder
-from millrace.sources.tables import table_path
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.sources.scratch import cached
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 ALERT = "seq bigint, station string, ts timestamp, temperature double, alert string"
 
@@ -64,7 +63,5 @@ def start_heat_alerts(
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert raised when a station goes above 30 °C, and cleared when it cools again."""
-    home = scratch_folder(spark, "heat-alerts")
-    source = table_path(data_dir, "weather_lines")
-    start_heat_alerts(spark, source, f"{home}/alerts", f"{home}/checkpoint", CATCH_UP).wait()
-    return FileLog(spark, f"{home}/alerts").read(ALERT).drop("batch_id")
+    run = run_to_end(start_heat_alerts, spark, data_dir, "weather_lines")
+    return FileLog(spark, run.output).read(ALERT).drop("batch_id")

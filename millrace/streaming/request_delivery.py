@@ -16,9 +16,9 @@ from millrace.operators.ordered import Last, scan
 from millrace.operators.records import union
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, SavedTable, distinct_values, read_table
-from millrace.sources.scratch import cached, scratch_folder
-from millrace.sources.tables import CLICK_REQUEST, table_path
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.sources.scratch import cached
+from millrace.sources.tables import CLICK_REQUEST
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 PATIENCE = timedelta(seconds=2)
 _REQUEST = ["request_id", "user_name", "ts", "period", "event_date"]
@@ -54,9 +54,11 @@ def start_request_delivery(
     """Keep a saved table with a verdict for each request, corrected when a late click arrives."""
     verdicts = KeyedTable(spark, output, ["request_id"], partition_by="event_date")
     seen_clicks = SavedTable(spark, f"{checkpoint}/clicks", partition_by="event_date")
+    request_stream = open_log(spark, requests).stream(CLICK_REQUEST)
+    click_stream = clicks.user_clicks(open_log(spark, source).stream())
     events = union([
-        open_log(spark, requests).stream(CLICK_REQUEST).select("request_id", clicks.request_user().alias("user_name"), "ts"),
-        clicks.user_clicks(open_log(spark, source).stream()).select(F.col("seq").alias("click_seq"), "user_name", "ts"),
+        request_stream.select("request_id", clicks.request_user().alias("user_name"), "ts"),
+        click_stream.select(F.col("seq").alias("click_seq"), "user_name", "ts"),
     ]).withColumns({"period": period_number("ts", patience), "event_date": utc_date("ts")})
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +88,5 @@ def _near(table: SavedTable, events: DataFrame, reach: timedelta) -> list[DataFr
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click request with the click that followed it within two seconds, if there was one."""
-    home = scratch_folder(spark, "request-delivery")
-    inputs = table_path(data_dir, "click_requests"), table_path(data_dir, "click_log")
-    start_request_delivery(spark, *inputs, f"{home}/verdicts", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_table(spark, f"{home}/verdicts").select("request_id", "user_name", "delivered", "click_seq", "delay_us")
+    run = run_to_end(start_request_delivery, spark, data_dir, "click_requests", "click_log")
+    return read_table(spark, run.output).select("request_id", "user_name", "delivered", "click_seq", "delay_us")

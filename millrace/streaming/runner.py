@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.errors import OutputConflict
 from millrace.sources.logs import Log
 from millrace.sources.saved_table import SavedTable
+from millrace.sources.scratch import scratch_folder
 from millrace.sources.storage import Location
+from millrace.sources.tables import table_path
 from millrace.streaming.progress import Reporter
 
 # How often a job starts a batch. CATCH_UP processes what has arrived and then ends the job.
@@ -100,6 +103,19 @@ def start(
         raise
 
 
+class FinishedRun(NamedTuple):
+    output: str
+    checkpoint: str
+
+
+def run_to_end(start_job: Callable[..., Job], spark: SparkSession, data_dir: str, *tables: str) -> FinishedRun:
+    """Stream a data folder's tables through a job with one output, working in a new scratch folder."""
+    home = scratch_folder(spark, start_job.__name__.removeprefix("start_"))
+    run = FinishedRun(f"{home}/output", f"{home}/checkpoint")
+    start_job(spark, *(table_path(data_dir, table) for table in tables), *run, every=CATCH_UP).wait()
+    return run
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the caller's session can be left as it was."""

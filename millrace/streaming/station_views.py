@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators.readings import has_finite_numbers, hot_in_fahrenheit, in_fahrenheit, is_hot, means, parse_lines
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import table_path
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 STATION_WINDOW = (
     "station string, window_start timestamp, window_end timestamp, "
@@ -61,15 +59,11 @@ def read_latest_readings(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hot-reading means over 24-hour windows that start every six hours."""
-    home = scratch_folder(spark, "station-windows")
-    source = table_path(data_dir, "weather_lines")
-    start_station_windows(spark, source, f"{home}/windows", f"{home}/checkpoint", CATCH_UP).wait()
-    return FileLog(spark, f"{home}/windows").last_published(["station", "window_start"], STATION_WINDOW)
+    run = run_to_end(start_station_windows, spark, data_dir, "weather_lines")
+    return FileLog(spark, run.output).last_published(["station", "window_start"], STATION_WINDOW)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's current conditions, which late readings cannot overwrite."""
-    home = scratch_folder(spark, "latest-readings")
-    source = table_path(data_dir, "weather_lines")
-    start_latest_readings(spark, source, f"{home}/stations", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_latest_readings(spark, f"{home}/stations")
+    run = run_to_end(start_latest_readings, spark, data_dir, "weather_lines")
+    return read_latest_readings(spark, run.output)

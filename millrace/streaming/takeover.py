@@ -12,10 +12,9 @@ from millrace.operators.clicks import TOTAL_KEY, TOTAL_SCOPE, USER_SCOPE
 from millrace.plans.weather.state import classify_state_updates, current_state
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import RECORD, read_parquet, table_path
+from millrace.sources.tables import RECORD, read_parquet
 from millrace.streaming.count_table import last_published_counts
-from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
+from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 _SUMS = ["temp_sum", "temp_count", "humidity_sum", "humidity_count"]
 
@@ -77,15 +76,11 @@ def _earlier_counts(updates: DataFrame) -> DataFrame:
 
 def resume_station_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station averages that start from an earlier run's state and go on over the new readings."""
-    home = scratch_folder(spark, "weather-takeover")
-    inputs = table_path(data_dir, "average_updates"), table_path(data_dir, "weather_lines")
-    start_weather_takeover(spark, *inputs, f"{home}/stations", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_resumed_averages(spark, f"{home}/stations")
+    run = run_to_end(start_weather_takeover, spark, data_dir, "average_updates", "weather_lines")
+    return read_resumed_averages(spark, run.output)
 
 
 def resume_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click counts that start from an earlier run's published counts and go on over the new clicks."""
-    home = scratch_folder(spark, "click-takeover")
-    inputs = table_path(data_dir, "count_updates"), table_path(data_dir, "click_log")
-    start_click_takeover(spark, *inputs, f"{home}/counts", f"{home}/checkpoint", CATCH_UP).wait()
-    return read_resumed_counts(spark, f"{home}/counts")
+    run = run_to_end(start_click_takeover, spark, data_dir, "count_updates", "click_log")
+    return read_resumed_counts(spark, run.output)

@@ -63,10 +63,11 @@ def clean_to_end(spark: SparkSession, folder: str) -> str:
 def text_cleaner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both output logs after the text cleaner has consumed the message stream."""
     home = clean_to_end(spark, data_dir)
-    return union(
-        FileLog(spark, f"{home}/{topic}").read().select("seq", F.lit(topic).alias("topic"), "record_key", "record_value")
+    outputs = union(
+        FileLog(spark, f"{home}/{topic}").read().withColumn("topic", F.lit(topic))
         for topic in (CLEAN_TOPIC, DEAD_LETTER_TOPIC)
     )
+    return outputs.select("seq", "topic", "record_key", "record_value")
 
 
 def observe_text_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ from millrace.operators import readings
 from millrace.operators.readings import HOT_ABOVE_C, PUBLISH_EVERY
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_state import read_aggregation
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import RECORD, table_path
+from millrace.sources.tables import RECORD
 from millrace.streaming.progress import RECEIVED, flow_totals, observe_flow
-from millrace.streaming.runner import CATCH_UP, Job, Pace, start
+from millrace.streaming.runner import Job, Pace, run_to_end, start
 
 AVERAGE_UPDATE = "record_key string, record_value string"
 REJECTED_LINE = f"{RECORD}, reason string"
@@ -65,32 +64,26 @@ def _flow(threshold_c: float) -> dict[str, Column]:
     }
 
 
-def _analyze_to_end(spark: SparkSession, data_dir: str) -> str:
-    home = scratch_folder(spark, "weather-analyzer")
-    source = table_path(data_dir, "weather_lines")
-    start_weather_analyzer(spark, source, f"{home}/updates", f"{home}/checkpoint", CATCH_UP).wait()
-    return home
-
-
 def weather_analyzer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's last published means after the analyser has consumed the sensor stream."""
-    updates = FileLog(spark, f"{_analyze_to_end(spark, data_dir)}/updates")
-    return updates.last_published(["record_key"], AVERAGE_UPDATE).withColumnRenamed("record_key", "station")
+    run = run_to_end(start_weather_analyzer, spark, data_dir, "weather_lines")
+    updates = FileLog(spark, run.output).last_published(["record_key"], AVERAGE_UPDATE)
+    return updates.withColumnRenamed("record_key", "station")
 
 
 def observe_weather_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that passed or left each stage of the weather analyser, counted as it ran."""
-    return read_weather_flow(spark, f"{_analyze_to_end(spark, data_dir)}/checkpoint")
+    run = run_to_end(start_weather_analyzer, spark, data_dir, "weather_lines")
+    return read_weather_flow(spark, run.checkpoint)
 
 
 def scan_station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's exact sums, counts and means, read from the analyser's saved state."""
-    return read_station_state(spark, f"{_analyze_to_end(spark, data_dir)}/checkpoint")
+    run = run_to_end(start_weather_analyzer, spark, data_dir, "weather_lines")
+    return read_station_state(spark, run.checkpoint)
 
 
 def stream_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of malformed sensor lines, kept as they arrive so that a broken station shows at once."""
-    home = scratch_folder(spark, "line-quarantine")
-    log = FileLog(spark, f"{home}/lines")
-    start_line_quarantine(spark, table_path(data_dir, "weather_lines"), log, f"{home}/checkpoint", CATCH_UP).wait()
-    return log.read(REJECTED_LINE).drop("batch_id")
+    run = run_to_end(start_line_quarantine, spark, data_dir, "weather_lines")
+    return FileLog(spark, run.output).read(REJECTED_LINE).drop("batch_id")

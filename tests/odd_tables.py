@@ -10,8 +10,8 @@ from datetime import datetime, timedelta, timezone
 from functools import cache
 
 FIRST_DAY = datetime(1969, 12, 27, tzinfo=timezone.utc)
-USERS = [None, "", " ", "totalClicks", "error", "anonymous", "Bob", "bob", "é", "é", "\U0001f600", "￮"]
-STATIONS = ["", "North", "north", " Pad\t", 'Q"uote', "\U0001f600", "￮", *(f"S{n}" for n in range(8))]
+USERS = [None, "", " ", "totalClicks", "error", "anonymous", "Bob", "bob", "é", "e\u0301", "\U0001f600", "\uffee"]
+STATIONS = ["", "North", "north", " Pad\t", 'Q"uote', "\U0001f600", "\uffee", *(f"S{n}" for n in range(8))]
 TEXTS = [
     None, "", " \t\x00", "\xa0", "hello  world", " Hello\r\nWORLD ", "straße ﬁn", "go go go", "a" * 100, "a" * 101,
     "ß" * 51, "\U0001f600" * 50, "\U0001f600" * 51, "b" * 200, "b" * 201, "spam " + "c" * 150, "my shack", "h a c k",
@@ -21,6 +21,9 @@ NUMBERS = [
     "30", "30.0", "30.1", "20", "45", "46.5", "-90", "60", "60.1", "0", "100", "-999", "3.5e1", "32d", "0x1.1p5",
     " +031. ", "NaN", "Infinity", "-Infinity", "inf", "", "1_0", "0x2A",
 ]
+TERMS = [None, " ", "world", " lo\two", "HELLO", "hello", ".*", "%_", "ß", "b" * 150]
+CLICK_VALUES = ["click"] * 6 + [None, "", "other"]
+BY_USER = [True, True, False, None]
 COUNTS = [None, None, "0", "007", "", " 5", "5\n", "+5", "-1", "1.0", "٣", "1" * 18, "1" * 19]
 
 
@@ -97,13 +100,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     chain = [(instant(), f"chain-{(n + 1) // 2}", f"spam {n // 2}") for n in range(40)]
     return {
         "text_input": log(400, lambda: (user(), draw.choice(TEXTS)), (*flood, *chain)),
-        "blocked_terms": list(enumerate([None, " ", "world", " lo\two", "HELLO", "hello", ".*", "%_", "ß", "b" * 150], -3)),
+        "blocked_terms": list(enumerate(TERMS, -3)),
         "weather_lines": log(900, lambda: (draw.choice([None, "gateway"]), line())),
         "reading_json": log(200, reading),
         "average_updates": log(300, state),
-        "click_log": log(900, lambda: (user(), draw.choice(["click"] * 6 + [None, "", "other"])), (*burst, *near_burst)),
+        "click_log": log(900, lambda: (user(), draw.choice(CLICK_VALUES)), (*burst, *near_burst)),
         "count_updates": log(500, lambda: (user(), draw.choice([draw.choice(COUNTS), *map(str, range(8, 12))]))),
         "click_requests": with_copies([(n, instant(), draw.choice([user()] * 5 + [" guest\t"])) for n in range(400)]),
-        "count_lookups": with_copies([(n, instant(), draw.choice([True, True, False, None]), user()) for n in range(200)]),
+        "count_lookups": with_copies([(n, instant(), draw.choice(BY_USER), user()) for n in range(200)]),
         "log_archive": with_copies([archived(offset) for offset in range(-100, 700)]),
     }

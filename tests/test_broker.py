@@ -36,7 +36,8 @@ def published(spark, folder):
 def test_an_address_names_servers_and_topic(spark):
     options = open_log(spark, "kafka://a:1,b:2/clicks", {"maxOffsetsPerTrigger": "5"}).read_options
     assert options["kafka.bootstrap.servers"] == "a:1,b:2"
-    assert (options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("clicks", "earliest", "5")
+    assert (options["subscribe"], options["startingOffsets"]) == ("clicks", "earliest")
+    assert options["maxOffsetsPerTrigger"] == "5"
     with pytest.raises(SourceError):
         open_log(spark, BROKER)
 
@@ -51,13 +52,13 @@ def test_the_applications_exchange_utf8_records_and_resume(spark, tmp_path, deli
             job.wait()
     assert_rows(published(spark, tmp_path / "text-clean"), [(None, "É".encode())])
     assert_rows(published(spark, tmp_path / "text-dead-letter"), [(None, "Message rejeté".encode())])
+    means = b"S : Temperature moyenne = %.1f F , Humidite moyenne = %.1f %%"
     assert_rows(
-        published(spark, tmp_path / "station-averages"),
-        [(b"S", b"S : Temperature moyenne = %.1f F , Humidite moyenne = %.1f %%" % m) for m in ((95, 50), (99.5, 47.5))],
+        published(spark, tmp_path / "station-averages"), [(b"S", means % (95, 50)), (b"S", means % (99.5, 47.5))]
     )
     assert_rows(
         published(spark, tmp_path / "click-counts"),
-        [(key, count) for key in ("a�".encode(), b"totalClicks") for count in (b"1", b"2")],
+        [(key, count) for key in ("a\ufffd".encode(), b"totalClicks") for count in (b"1", b"2")],
     )
 
 

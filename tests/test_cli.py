@@ -1,5 +1,10 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from millrace import cli
@@ -16,6 +21,13 @@ def run(spark, monkeypatch, capsys):
     return run_command
 
 
+def run_in_new_process(line):
+    """State must be readable by an application that has never run a stream itself."""
+    settings = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    command = [sys.executable, "-m", "millrace", *line.split()]
+    return subprocess.check_output(command, cwd=Path(cli.__file__).parents[1], env=settings, text=True, timeout=180)
+
+
 def test_listing_queries(run):
     status, output = run("list")
     assert status == 0 and "heat_waves: Each station's runs" in output
@@ -35,10 +47,12 @@ def test_counting_clicks_and_asking_for_the_count(run, tmp_path):
     assert run(f"stream click-counter {places} --source-option maxFilesPerTrigger=1 --catch-up")[0] == 0
     status, output = run(f"count {checkpoint} --user ann")
     assert status == 0 and "|17" in output
+    assert "|17" in run_in_new_process(f"count {checkpoint}")
 
 
 def test_cleaning_and_redriving(spark, run, odd_dir, tmp_path):
     places = f"--source {odd_dir}/text_input.parquet --output {tmp_path}/text"
-    for line in (f"clean {places}", f"redrive {places} --max-length 200", f"table --path {tmp_path}/text --save {tmp_path}/copy"):
-        assert run(line)[0] == 0
+    assert run(f"clean {places}")[0] == 0
+    assert run(f"redrive {places} --max-length 200")[0] == 0
+    assert run(f"table --path {tmp_path}/text --save {tmp_path}/copy")[0] == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), odd_dir, "redrive_dead_letters")

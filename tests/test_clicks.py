@@ -20,12 +20,13 @@ def counts_for(spark, users):
 def test_null_keys_count_in_the_total_and_null_values_nowhere(spark):
     records = log_rows([("ann", "click"), ("ann", ""), ("ann", None), (None, "click"), ("totalClicks", "click")])
     counts = clicks.count(frame(spark, records))
-    assert_rows(clicks.to_records(counts), [("user", "ann", "2"), ("user", "totalClicks", "1"), ("total", "totalClicks", "4")])
+    published = [("user", "ann", "2"), ("user", "totalClicks", "1"), ("total", "totalClicks", "4")]
+    assert_rows(clicks.to_records(counts), published)
     assert_rows(summarize(counts), [(4, 1)])
 
 
 def test_users_are_listed_by_collation_then_code_point(spark):
-    names = ["", "_x", "10", "9", "alice", "Alice", "álice", "bob", "Bob", "é", "é", "user-10", "user-2", "userA"]
+    names = ["", "_x", "10", "9", "alice", "Alice", "álice", "bob", "Bob", "e\u0301", "é", "user-10", "user-2", "userA"]
     listing = list_users(counts_for(spark, [*reversed(names), "totalClicks"]))
     assert_rows(listing.select("list_position", "user_name"), enumerate(names, 1))
 
@@ -39,7 +40,8 @@ def test_active_users_are_estimated_from_summaries_that_grow_by_increments(spark
     draw = random.Random(0)
     rows = [(n, at(days=draw.randrange(10)), f"user-{draw.randrange(40_000)}", "click") for n in range(80_000)]
     rows.append((-1, at(days=20), "", "click"))
-    for batch_id, increment in [(0, rows[::2]), (1, rows[1::2]), (1, rows[1::2]), (2, [(0, at(0), "totalClicks", "x")])]:
+    hidden = [(0, at(0), "totalClicks", "click")]
+    for batch_id, increment in [(0, rows[::2]), (1, rows[1::2]), (1, rows[1::2]), (2, hidden)]:
         save_daily_summaries(frame(spark, increment), tmp_path, batch_id)
 
     periods = defaultdict(list)

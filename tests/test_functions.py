@@ -11,11 +11,12 @@ from millrace.functions import numbers, strings, times
 from tests import brute_force
 from tests.support import assert_rows, frame
 
-TEXTS = st.none() | st.text(" \t\n\x0b\x0c\r\x00\x1f\x85\xa0 ​aZßŉﬁıİéσςя\U0001f600\U00010428", max_size=12)
+TEXTS = st.none() | st.text(" \t\n\x0b\x0c\r\x00\x1f\x85\xa0\u2003\u200baZßŉﬁıİéσςя\U0001f600\U00010428", max_size=12)
 
 
 def spellings(pieces, longest):
-    return [pieces[0][:0].join(parts) for size in range(longest + 1) for parts in itertools.product(pieces, repeat=size)]
+    empty = pieces[0][:0]
+    return [empty.join(parts) for size in range(longest + 1) for parts in itertools.product(pieces, repeat=size)]
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -32,8 +33,10 @@ def test_cleaning_and_length(spark, values):
 
 def test_every_short_spelling_of_a_number(spark):
     texts = spellings(["1", "0x", ".", "e", "p", "-", "f", " ", "A"], 5)
-    texts += ["NaN", "-NaN", "+Infinity", "Infinityd", "nan", "inf", "1_0", "４２", "1e999", "0x1p9999", "0.1f", "\t5\x00"]
-    result = frame(spark, [(text,) for text in texts], "text string").select("text", numbers.parse_number(F.col("text")))
+    texts += ["NaN", "-NaN", "+Infinity", "Infinityd", "nan", "inf"]
+    texts += ["1_0", "４２", "1e999", "0x1p9999", "0.1f", "\t5\x00"]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    result = rows.select("text", numbers.parse_number(F.col("text")))
     assert_rows(result, [(text, brute_force.number(text)) for text in texts])
 
 

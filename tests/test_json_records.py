@@ -64,7 +64,8 @@ def test_strict_decoding_fails_on_an_error_record_only(spark, layout):
 
 
 def test_encoding_keeps_null_rows_and_null_members(spark):
-    rows = frame(spark, [(None, 70.0, math.inf), ("gone", 1.0, 1.0)], "station string, temperature double, humidity double")
+    schema = "station string, temperature double, humidity double"
+    rows = frame(spark, [(None, 70.0, math.inf), ("gone", 1.0, 1.0)], schema)
     encoded = rows.select(encode(READING, F.when(F.col("station").isNull(), F.struct("*"))))
     assert_rows(encoded, [('{"station":null,"temperature":70.0,"humidity":"Infinity"}',), (None,)])
 

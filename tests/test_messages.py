@@ -52,7 +52,8 @@ def test_dead_letters_keep_the_key_and_lose_the_text(spark):
 
 def test_a_record_takes_the_first_branch_that_holds(spark):
     value = F.col("record_value")
-    routed = route(values_log(spark, ["ab", "b", "c", None]), {"a": value.contains("a"), "b": value.contains("b")}, "rest")
+    branches = {"a": value.contains("a"), "b": value.contains("b")}
+    routed = route(values_log(spark, ["ab", "b", "c", None]), branches, default="rest")
     assert_rows(routed.select(value, "topic"), [("ab", "a"), ("b", "b"), ("c", "rest"), (None, "rest")])
 
 
@@ -78,7 +79,7 @@ def test_redrive_can_be_repeated_and_keeps_dead_letters_without_an_original(spar
         redrive(records.where("seq < 3"), tmp_path, Rules(max_length=20))
     assert_rows(
         read_table(spark, tmp_path).select("seq", "topic", "redriven"),
-        [(0, "text-clean", False), (1, "text-clean", True), (2, "text-dead-letter", False), (3, "text-dead-letter", False)],
+        [(0, "text-clean", False), (1, "text-clean", True), *((seq, "text-dead-letter", False) for seq in (2, 3))],
     )
 
 

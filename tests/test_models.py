@@ -136,7 +136,8 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
 def test_fast_and_even_clickers_score_above_people(spark, tmp_path):
     draw = random.Random(0)
     pauses = {f"person-{n}": [draw.lognormvariate(3 + n / 100, 1.2) for _ in range(30)] for n in range(100)}
-    pauses |= {"fast": [draw.uniform(0.05, 0.5) for _ in range(30)], "metronome": [30] * 30, "once": [], "resent": [0] * 30}
+    pauses |= {"fast": [draw.uniform(0.05, 0.5) for _ in range(30)], "metronome": [30] * 30}
+    pauses |= {"once": [], "resent": [0] * 30}
     clicks = [(at(second), user) for user, own in pauses.items() for second in itertools.accumulate([0, *own])]
     add_file(tmp_path / "click_log.parquet", [(seq, ts, user, "click") for seq, (ts, user) in enumerate(clicks)])
     scores = dict(rows_of(automation.score_automated_users(spark, tmp_path).select("user_name", "score")))

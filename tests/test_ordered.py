@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,11 +22,9 @@ def test_scans_match_brute_force(spark, keys, size):
     draw = random.Random(size)
     positions = sorted(draw.randrange(-(2**63), 2**63) for _ in range(size))
     # Values are sparse, so that whole slices have none.
-    rows = [
-        (draw.choice(["busy", None, f"k{draw.randrange(40)}"]), position, draw.choice([None] * 20 + [draw.randint(-9, 9)]))
-        for position in positions
-    ]
-    variants = [(kind, exclusive, reverse) for kind in FOLDS for exclusive in (False, True) for reverse in (False, True)]
+    values = [draw.choice([None] * 20 + [draw.randint(-9, 9)]) for _ in positions]
+    rows = [(draw.choice(["busy", None, f"k{draw.randrange(40)}"]), *pair) for pair in zip(positions, values)]
+    variants = list(product(FOLDS, (False, True), (False, True)))
 
     def brute_force(row, kind, exclusive, reverse):
         history = [other for other in rows if not keys or other[0] == row[0]][:: -1 if reverse else 1]
@@ -52,8 +51,8 @@ def test_trailing_sums_match_brute_force(spark):
     events = [(draw.choice("aaab"), at(draw.randrange(-150, 150)), draw.randint(1, 9)) for _ in range(900)]
     span = timedelta(seconds=100)
     result = trailing_sums(frame(spark, events, "key string, ts timestamp, n bigint"), ["key"], span, total=F.sum("n"))
-    instants = {(key, ts) for key, ts, _ in events}
-    assert_rows(result, [(key, ts, sum(n for k, t, n in events if k == key and ts - span < t <= ts)) for key, ts in instants])
+    expected = {(key, ts, sum(n for k, t, n in events if k == key and ts - span < t <= ts)) for key, ts, _ in events}
+    assert_rows(result, expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -60,7 +60,8 @@ def test_a_huge_value_leaves_no_trace_once_it_has_left_the_moving_window(spark):
 @pytest.mark.parametrize("max_values_in_row", [20, 10_000], ids=["in passes", "in rows"])
 def test_clipped_means_match_brute_force(spark, max_values_in_row):
     draw = random.Random(0)
-    values = [("cascade", round(draw.gauss(20, 1), 1)) for _ in range(200)] + [("cascade", 30.0**n) for n in range(2, 6)]
+    values = [("cascade", round(draw.gauss(20, 1), 1)) for _ in range(200)]
+    values += [("cascade", 30.0**n) for n in range(2, 6)]
     values += [("constant", 20.1)] * 40 + [("calm", n) for n in range(30)] + [("single", 5)]
     values += [("ten", 0)] * 9 + [("ten", 999)] + [("eleven", 0)] * 10 + [("eleven", 999)]
 

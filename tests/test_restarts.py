@@ -51,11 +51,9 @@ def start_cleaner_and_counter(spark, source, output, checkpoint, every):
 
 
 def read_both_logs(spark, output):
-    clean, dead = (
-        FileLog(spark, f"{output}/{folder}").read().select("seq", F.lit(topic).alias("topic"), "record_key", "record_value")
-        for folder, topic in (("clean", "text-clean"), ("dead", "text-dead-letter"))
-    )
-    return clean.union(dead)
+    clean = FileLog(spark, f"{output}/clean").read().withColumn("topic", F.lit("text-clean"))
+    dead = FileLog(spark, f"{output}/dead").read().withColumn("topic", F.lit("text-dead-letter"))
+    return clean.union(dead).select("seq", "topic", "record_key", "record_value")
 
 
 def last_published(keys, schema, folder=""):
@@ -63,15 +61,16 @@ def last_published(keys, schema, folder=""):
 
 
 def read_averages(spark, output):
-    return last_published(["record_key"], "record_key string, record_value string")(spark, output).toDF("station", "record_value")
+    updates = FileLog(spark, output).last_published(["record_key"], weather_analyzer.AVERAGE_UPDATE)
+    return updates.withColumnRenamed("record_key", "station")
 
 
 def read_ingested(spark, output):
     return FileLog(spark, output).read().drop("batch_id").withColumnRenamed("seq", "request_id")
 
 
-def read_alerts(spark, output):
-    return FileLog(spark, output).read(heat_alerts.ALERT).drop("batch_id")
+def whole_log(schema):
+    return lambda spark, output: FileLog(spark, output).read(schema).drop("batch_id")
 
 
 def table_without(*columns):
@@ -91,7 +90,10 @@ CASES = {
         last_published(["station", "window_start"], station_views.STATION_WINDOW),
     ),
     "stream_latest_readings": Case(station_views.start_latest_readings, WEATHER, station_views.read_latest_readings),
-    "stream_heat_alerts": Case(heat_alerts.start_heat_alerts, WEATHER, read_alerts, needs_order=True),
+    "stream_heat_alerts": Case(heat_alerts.start_heat_alerts, WEATHER, whole_log(heat_alerts.ALERT), needs_order=True),
+    "stream_rejected_lines": Case(
+        weather_analyzer.start_line_quarantine, WEATHER, whole_log(weather_analyzer.REJECTED_LINE)
+    ),
     "resume_station_averages": Case(
         takeover.start_weather_takeover, WEATHER, takeover.read_resumed_averages, ["average_updates"]
     ),
@@ -106,7 +108,9 @@ CASES = {
     "stream_top_users": Case(click_views.start_leaderboard, CLICKS, read_table),
     "stream_click_sessions": Case(click_sessions.start_click_sessions, CLICKS, table_without("last_date")),
     "stream_request_delivery": Case(
-        request_delivery.start_request_delivery, ["click_requests", *CLICKS], table_without("ts", "period", "event_date")
+        request_delivery.start_request_delivery,
+        ["click_requests", *CLICKS],
+        table_without("ts", "period", "event_date"),
     ),
 }
 

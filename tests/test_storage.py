@@ -130,7 +130,8 @@ def test_a_sharded_log_returns_records_unchanged_and_in_key_order(spark, odd_dir
 
 def test_a_sharded_log_continues_offsets_and_skips_retries(spark, tmp_path):
     records = odd_tables()["text_input"]
-    added = [ShardedLog(spark, tmp_path).append(frame(spark, part)) for part in (records[:200], records[:200], records[150:])]
+    parts = records[:200], records[:200], records[150:]
+    added = [ShardedLog(spark, tmp_path).append(frame(spark, part)) for part in parts]
     assert added == [200, 0, len(records) - 200]
     assert_sharded(ShardedLog(spark, tmp_path).read(), records)
     assert len(list(tmp_path.glob("shard=*"))) == 8

@@ -105,6 +105,17 @@ def test_a_missing_source_stops_all_applications_at_start(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_the_wrong_table_is_refused_but_an_empty_folder_is_not(spark, tmp_path):
+    def run():
+        start_click_counter(spark, tmp_path / "source", tmp_path / "updates", tmp_path / "checkpoint", CATCH_UP).wait()
+
+    (tmp_path / "source").mkdir()
+    run()
+    add_file(tmp_path / "source", [(1, at(0), "ann")], CLICK_REQUEST)
+    with pytest.raises(SourceError, match="lacks the columns seq, record_key, record_value"):
+        run()
+
+
 def test_flow_counts_add_up_over_batches(spark, odd_dir, tmp_path):
     def file_by_file(table):
         return FileLog(spark, f"{odd_dir}/{table}.parquet", {"maxFilesPerTrigger": "1"})
@@ -146,7 +157,8 @@ def test_the_dashboard_follows_new_requests(spark, tmp_path):
 
 
 def test_a_late_click_joins_two_sessions_across_midnight(spark, tmp_path):
+    sessions = tmp_path / "sessions"
     for minutes in ([-30, 30], [0]):
         add_file(tmp_path / "clicks", [(minute, at(minutes=minute), "ann", "click") for minute in minutes])
-        start_click_sessions(spark, tmp_path / "clicks", tmp_path / "sessions", tmp_path / "checkpoint", CATCH_UP).wait()
-    assert_rows(read_table(spark, tmp_path / "sessions").drop("last_date"), [("ann", at(minutes=-30), at(minutes=30), 3)])
+        start_click_sessions(spark, tmp_path / "clicks", sessions, tmp_path / "checkpoint", CATCH_UP).wait()
+    assert_rows(read_table(spark, sessions).drop("last_date"), [("ann", at(minutes=-30), at(minutes=30), 3)])
