@@ -8,113 +8,21 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import commands
 from millrace.catalog import all_queries
 from millrace.errors import MillraceError, NotReady
-from millrace.operators.messages import Rules
-from millrace.plans.logs.replay import replay
-from millrace.plans.text.redrive import redrive, route_to_tables
-from millrace.plans.weather.daily_table import load_increment
-from millrace.plans.weather.state import restore
 from millrace.session import get_session
 from millrace.sources.logs import open_log
-from millrace.sources.saved_table import read_table
-from millrace.sources.sharded_log import ShardedLog
-from millrace.sources.tables import RECORD, read_parquet
-from millrace.streaming import click_views, station_views, takeover
-from millrace.streaming.applications import measure_lag, start_applications
-from millrace.streaming.click_counter import read_count, read_user_counts, start_click_counter
-from millrace.streaming.click_dashboard import refresh_dashboard
-from millrace.streaming.click_ingest import start_click_ingest
-from millrace.streaming.click_sessions import start_click_sessions
-from millrace.streaming.count_table import start_count_table
-from millrace.streaming.heat_alerts import start_heat_alerts
-from millrace.streaming.request_delivery import start_request_delivery
 from millrace.streaming.runner import CATCH_UP, Job
-from millrace.streaming.text_cleaner import start_text_cleaner
-from millrace.streaming.weather_analyzer import start_line_quarantine, start_weather_analyzer
-from millrace.streaming.word_counter import start_word_counter
 
 EXIT_FAILED = 1
 EXIT_NOT_READY = 3
-
-STREAMING_JOBS = [
-    start_text_cleaner,
-    start_word_counter,
-    start_weather_analyzer,
-    start_line_quarantine,
-    start_heat_alerts,
-    station_views.start_station_windows,
-    station_views.start_latest_readings,
-    takeover.start_weather_takeover,
-    start_click_ingest,
-    start_click_counter,
-    start_click_sessions,
-    start_request_delivery,
-    start_count_table,
-    click_views.start_distinct_clicks,
-    click_views.start_hourly_clicks,
-    click_views.start_leaderboard,
-    takeover.start_click_takeover,
-]
-
-
-def _query(spark: SparkSession, name: str, data: str) -> DataFrame:
-    """Run a ready-made query over a data folder."""
-    queries = all_queries()
-    if name not in queries:
-        raise MillraceError(f"There is no query named {name}; the command 'list' shows them all")
-    return queries[name](spark, data)
-
-
-def _count(spark: SparkSession, checkpoint: str, user: str | None = None, by_user: bool = False) -> DataFrame:
-    """Read the total, one user's count or all users' counts from a click counter's checkpoint."""
-    return read_user_counts(spark, checkpoint) if by_user else read_count(spark, checkpoint, user)
-
-
-def _clean(spark: SparkSession, source: str, output: str) -> None:
-    """Clean a stored message log into a table of clean messages and dead letters."""
-    route_to_tables(read_parquet(spark, source, RECORD), output)
-
-
-def _redrive(spark: SparkSession, source: str, output: str, max_length: int) -> None:
-    """Move the dead letters that pass under a new length limit to the clean messages."""
-    redrive(read_parquet(spark, source, RECORD), output, Rules(max_length))
-
-
-def _load_days(spark: SparkSession, source: str, output: str) -> None:
-    """Merge the sensor lines that are new since the last run into the daily table per station."""
-    load_increment(read_parquet(spark, source, RECORD), output)
-
-
-def _restore(spark: SparkSession, source: str, output: str, quarantine: str) -> None:
-    """Rebuild the table of station state from its change log."""
-    restore(read_parquet(spark, source, RECORD), output, quarantine)
-
-
-def _shard(spark: SparkSession, source: str, output: str, shards: int = 8) -> None:
-    """Append a stored log's new records to a sharded log that keeps each key's order."""
-    ShardedLog(spark, output, shards).append(read_parquet(spark, source, RECORD))
-
-
-COMMANDS = {
-    "query": _query,
-    "applications": start_applications,
-    "count": _count,
-    "dashboard": refresh_dashboard,
-    "lag": measure_lag,
-    "table": read_table,
-    "replay": replay,
-    "clean": _clean,
-    "redrive": _redrive,
-    "load-days": _load_days,
-    "restore": _restore,
-    "shard": _shard,
-}
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, str | None: str}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -143,18 +51,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the ready-made queries.")
-    for name, function in COMMANDS.items():
-        command = _add_command(commands, name, function, run=function)
-        if inspect.signature(function).return_annotation is DataFrame:
-            command.add_argument("--save", metavar="PATH", help="write all rows as Parquet to this new folder")
-            command.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
-
-    jobs = commands.add_parser("stream", help="Run one streaming job.").add_subparsers(required=True, metavar="JOB")
-    for start in STREAMING_JOBS:
-        name = start.__name__.removeprefix("start_").replace("_", "-")
-        command = _add_command(jobs, name, start, run=partial(_stream, start))
+    top_level = parser.add_subparsers(required=True, metavar="COMMAND")
+    top_level.add_parser("list", help="List the ready-made queries.")
+    for name, function in commands.TOP_LEVEL.items():
+        _add_command(top_level, function, name)
+
+    def add_group(name: str, summary: str, functions: list[Callable]) -> list[argparse.ArgumentParser]:
+        group = top_level.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
+        return [_add_command(group, function) for function in functions]
+
+    add_group("batch", "Run one batch job.", commands.BATCH_JOBS)
+    add_group("model", "Apply a saved model; with --train, learn and save it first.", commands.MODELS)
+    for command in add_group("stream", "Run one streaming job.", commands.STREAMING_JOBS):
+        command.set_defaults(run=partial(_stream, command.get_default("run")))
         command.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--every", type=float, metavar="SECONDS", help="time between the starts of batches")
@@ -162,19 +71,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_command(commands, name: str, function: Callable, run: Callable) -> argparse.ArgumentParser:
+def _add_command(group, function: Callable, name: str | None = None) -> argparse.ArgumentParser:
     """A command whose options are the function's required parameters and its plain optional ones."""
-    command = commands.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
-    command.set_defaults(run=run)
-    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+    name = name or function.__name__.removeprefix("start_").replace("_", "-")
+    command = group.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
+    command.set_defaults(run=function)
+    signature = inspect.signature(function)
+    for parameter in list(signature.parameters.values())[1:]:
         option = f"--{parameter.name.replace('_', '-')}"
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
         if parameter.default is parameter.empty:
-            command.add_argument(option, type=kind, required=True)
+            command.add_argument(option, type=_OPTION_TYPES.get(parameter.annotation, str), required=True)
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")
-        elif parameter.annotation in (int, float, str | None):
-            command.add_argument(option, type=kind, default=parameter.default)
+        elif parameter.annotation in _OPTION_TYPES:
+            command.add_argument(option, type=_OPTION_TYPES[parameter.annotation], default=parameter.default)
+    if signature.return_annotation is DataFrame:
+        command.add_argument("--save", metavar="PATH", help="write all rows as Parquet to this new folder")
+        command.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
     return command
 
 

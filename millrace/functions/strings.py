@@ -15,10 +15,15 @@ def strip_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
+def upper(text: Column) -> Column:
+    """Full upper case, in which ß becomes SS. Without the collation it would follow the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def clean(text: Column) -> Column:
-    """Null becomes empty; then strip padding, collapse white space and upper-case (ß gives SS)."""
+    """Null becomes empty; then strip padding, collapse white space and upper-case."""
     stripped = strip_padding(F.coalesce(text, F.lit("")))
-    return F.upper(F.regexp_replace(stripped, _IRREGULAR_SPACE, " "))
+    return upper(F.regexp_replace(stripped, _IRREGULAR_SPACE, " "))
 
 
 def words(cleaned: Column) -> Column:

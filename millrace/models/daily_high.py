@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import DAY, micros, utc_date
 from millrace.models.training import DEFAULT_CUTOFF, with_features, with_neutral_examples
 from millrace.operators.readings import in_fahrenheit, is_plausible
+from millrace.operators.records import union
 from millrace.plans.weather.parsing import parse_readings
 from millrace.sources.scratch import materialize, scratch_folder
 
@@ -26,12 +27,14 @@ _SIGNALS = ["level", "sine", "cosine"]
 _FIGURES = ["actual", *_SIGNALS, *(f"late_{name}" for name in _SIGNALS)]
 
 
-def station_days(readings: DataFrame) -> DataFrame:
+def station_days(readings: DataFrame, with_next_day: bool = False) -> DataFrame:
     """Each station's high per UTC date in °F, with model ``inputs`` drawn from earlier dates only.
 
     A day is described by its high, its mean, and a mean that favours its last hours, which shows
     where the weather is heading. The mean phase of the clock corrects both for stations whose few
     readings happen to fall in the warm or the cool part of a day.
+
+    ``with_next_day`` adds the day after each station's last one, whose high is not known yet.
     """
     time_of_day = (F.pmod(F.unix_micros("ts"), F.lit(micros(DAY))) + 1) / micros(DAY)
     angle, lateness = 2 * math.pi * time_of_day, time_of_day * time_of_day * time_of_day
@@ -45,6 +48,8 @@ def station_days(readings: DataFrame) -> DataFrame:
             *((F.sum(signal * lateness) / F.sum(lateness)).alias(f"late_{name}") for name, signal in signals.items()),
         )
     )
+    if with_next_day:
+        days = union([days, days.groupBy("station").agg(F.date_add(F.max("event_date"), 1).alias("event_date"))])
     history = Window.partitionBy("station").orderBy("event_date")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     return days.select(
@@ -60,7 +65,7 @@ def station_days(readings: DataFrame) -> DataFrame:
 def train(days: DataFrame, model_path: str, before: date) -> None:
     """Fit the model to the station days before a date, and save it under a new path."""
     examples = days.where((F.col("event_date") < before) & (F.col("earlier_days") >= MIN_DAYS_TO_LEARN))
-    changes = examples.withColumn("label", F.col("actual") - F.col("previous"))
+    changes = examples.withColumn("label", F.col("actual") - F.col("previous")).dropna(subset="label")
     training = with_features(with_neutral_examples(changes, F.lit([0.0] * len(_FIGURES)), [-1.0, 1.0]))
     LinearRegression(fitIntercept=False, regParam=0.01, solver="normal").fit(training).save(model_path)
 

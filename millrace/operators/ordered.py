@@ -8,6 +8,7 @@ once, as for a plain window. The sample only balances the work: any cuts give th
 """
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
@@ -98,7 +99,7 @@ class KeyOrder:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]):
         self._keys, self._by = list(keys), list(by)
-        self._slice = "_".join(["_slice", *keys, "by", *by])
+        self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(key_hash.alias("key_hash"), *by)
         positions = rows.select(self._position.alias("position"))

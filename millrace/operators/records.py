@@ -14,7 +14,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     through a generator, while filters on the other columns still reach the scan.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
 def route(records: DataFrame, branches: Mapping[str, Column], default: str) -> DataFrame:

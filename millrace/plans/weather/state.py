@@ -8,24 +8,32 @@ from millrace.operators.json_records import STATION_STATE, decode, encode
 from millrace.operators.ordered import KeyOrder, Last
 from millrace.operators.records import latest
 from millrace.plans.weather.averages import station_averages
+from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
 from millrace.sources.scratch import cached, scratch_folder
-from millrace.sources.tables import load
+from millrace.sources.tables import RECORD, load
 
 FIGURES = [member.column for member in STATION_STATE if member.column != "station"]
 AVERAGE_TOLERANCE = 1e-6
+SNAPSHOT = f"{RECORD}, temp_count bigint, temp_average double, humidity_average double"
 
 
-def save_snapshot(state: DataFrame, output: str) -> None:
-    """Save each station's state as a JSON record from which another run can restore it."""
+def save_snapshot(state: DataFrame, output: Log | str, number: int) -> None:
+    """Append each station's state to a change log as JSON, from which another run can restore it.
+
+    The snapshot's number is its records' ``seq``, so a later snapshot wins. A file log takes each
+    number once.
+    """
     records = state.select(
+        F.lit(number).cast("bigint").alias("seq"),
+        F.current_timestamp().alias("ts"),
         F.col("station").alias("record_key"),
         encode(STATION_STATE).alias("record_value"),
         "temp_count",
         "temp_average",
         "humidity_average",
     )
-    KeyedTable(state.sparkSession, output, ["record_key"]).replace(records)
+    open_log(state.sparkSession, output).append(records, number)
 
 
 def classify_state_updates(updates: DataFrame) -> DataFrame:
@@ -83,9 +91,9 @@ def audit(updates: DataFrame) -> DataFrame:
 
 def encode_averages_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot of every station's cumulative state as JSON records."""
-    output = scratch_folder(spark, "snapshot")
-    save_snapshot(station_averages(spark, data_dir), output)
-    return read_table(spark, output)
+    log = FileLog(spark, scratch_folder(spark, "snapshot"))
+    save_snapshot(station_averages(spark, data_dir), log, number=0)
+    return log.read(SNAPSHOT).drop("seq", "ts", "batch_id")
 
 
 def decode_averages_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The logs that streaming jobs read and write: folders of Parquet files, or topics of a broker."""
 
 import re
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import Protocol, runtime_checkable
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.records import latest
 from millrace.sources.broker import SCHEME, BrokerTopic
-from millrace.sources.scratch import drain
+from millrace.sources.scratch import cached, drain
 from millrace.sources.storage import Location
 from millrace.sources.tables import RECORD, check_source
 
@@ -40,14 +39,14 @@ class FileLog:
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark
-        self._root = Location(spark, path)
+        self.root = Location(spark, path)
         # By default Spark ignores a file that arrives with a modification time over a week old.
         self._options = {"maxFileAge": "36500d", **(options or {})}
 
     def stream(self, schema: str = RECORD) -> DataFrame:
-        path = str(self._root)
+        path = str(self.root)
         check_source(self._spark, path, schema)
-        if self._root.is_file():
+        if self.root.is_file():
             # The file source refuses a single file, but takes a pattern that matches only that file.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         reader = self._spark.readStream.schema(schema).options(**self._options)
@@ -55,7 +54,7 @@ class FileLog:
 
     def read(self, schema: str = RECORD) -> DataFrame:
         """All records so far. Those appended here also have their ``batch_id``."""
-        return self._spark.read.schema(f"{schema}, batch_id bigint").parquet(str(self._root))
+        return self._spark.read.schema(f"{schema}, batch_id bigint").parquet(str(self.root))
 
     def last_published(self, keys: Sequence[str], schema: str) -> DataFrame:
         """Each key's current row in a log of updates, in which a batch holds a key at most once."""
@@ -65,18 +64,37 @@ class FileLog:
         if self.has_batch(batch_id):
             drain(records)
             return
-        draft = self._root / f"_drafts/{uuid.uuid4().hex}"
-        records.write.parquet(str(draft))
-        draft.rename(self._batch(batch_id))
+        with self.root.draft_folder() as draft:
+            records.write.parquet(f"{draft}/batch")
+            (draft / "batch").rename(self.batch_folder(batch_id))
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._batch(batch_id).exists()
+        return self.batch_folder(batch_id).exists()
 
     def create(self) -> None:
-        self._root.make_folder()
+        self.root.make_folder()
 
-    def _batch(self, batch_id: int) -> Location:
-        return self._root / f"batch_id={batch_id}"
+    def batch_folder(self, batch_id: int) -> Location:
+        return self.root / f"batch_id={batch_id}"
+
+
+def append_by_topic(records: DataFrame, logs: Mapping[str, Log], batch_id: int) -> None:
+    """Append each record to the log of its ``topic``, computing the records only once.
+
+    Logs on one file system are filled by a single write, so that even a huge batch needs no cache.
+    """
+    roots = [log.root for log in logs.values() if isinstance(log, FileLog)]
+    if len(roots) < len(logs) or not all(map(roots[0].shares_file_system, roots)):
+        with cached(records):
+            for topic, log in logs.items():
+                log.append(records.where(records["topic"] == topic).drop("topic"), batch_id)
+        return
+    with roots[0].draft_folder() as draft:
+        records.write.partitionBy("topic").parquet(f"{draft}/batch")
+        for topic, log in logs.items():
+            written = draft / f"batch/topic={topic}"
+            written.make_folder()
+            written.rename(log.batch_folder(batch_id))
 
 
 def open_log(spark: SparkSession, log: Log | str, options: Mapping[str, str] | None = None) -> Log:

@@ -1,7 +1,6 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,9 +12,7 @@ from millrace.sources.storage import Location
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, f"{_shared_root(spark)}/millrace-{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return str(folder)
+    return str(Location(spark, _shared_root(spark)).new_scratch_folder(f"millrace-{label}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

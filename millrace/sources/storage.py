@@ -1,6 +1,8 @@
 """The few file operations that Spark has no API for, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +31,28 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
+    def shares_file_system(self, other: "Location") -> bool:
+        return self._fs.getUri().equals(other._fs.getUri())
+
+    def new_scratch_folder(self, prefix: str) -> "Location":
+        """Create a folder in this one that is removed when the application ends."""
+        folder = self._new_folder(prefix)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def draft_folder(self) -> Iterator["Location"]:
+        """Create a folder in this one that readers ignore, and remove what is left of it afterwards."""
+        folder = self._new_folder("_draft")
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
+    def _new_folder(self, prefix: str) -> "Location":
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        return folder
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and in name order."""

@@ -68,7 +68,7 @@ def start_request_delivery(
             on_same_dates = new_clicks.where(F.col("event_date").isin(_dates(pending, patience)))
             candidates = union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])
             verdicts.upsert(judge_requests(candidates, patience), batch_id)
-        seen_clicks.append(seen_clicks.clustered(new_clicks), batch_id)
+        seen_clicks.append(new_clicks, batch_id)
 
     return start("request-delivery", events, write_batch, [verdicts], checkpoint, every)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from millrace.operators import messages
 from millrace.operators.messages import CLEAN_TOPIC, DEAD_LETTER_TOPIC, DEFAULT_RULES, Rules
 from millrace.operators.records import union
-from millrace.sources.logs import FileLog, Log, open_log
-from millrace.sources.scratch import cached, scratch_folder
+from millrace.sources.logs import FileLog, Log, append_by_topic, open_log
+from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import table_path
 from millrace.streaming.progress import RECEIVED, flow_totals, observe_flow
 from millrace.streaming.runner import AT_ONCE, CATCH_UP, Job, Pace, start
@@ -31,9 +31,7 @@ def start_text_cleaner(
     verdicts = observe_flow(messages.validate(open_log(spark, source).stream(), rules), _flow(rules))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for topic, log in outputs.items():
-                log.append(batch.where(F.col("topic") == topic).drop("topic"), batch_id)
+        append_by_topic(batch, outputs, batch_id)
 
     return start("text-cleaner", messages.to_outputs(verdicts), write_batch, [*outputs.values()], checkpoint, every)
 

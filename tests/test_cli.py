@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from millrace import cli
-from tests.support import add_file, assert_matches_sql, log_rows
+from millrace.sources.saved_table import read_table
+from tests.support import add_file, assert_matches_sql, assert_rows, log_rows, rows_of, sample_data
 
 
 @pytest.fixture
@@ -52,7 +53,49 @@ def test_counting_clicks_and_asking_for_the_count(run, tmp_path):
 
 def test_cleaning_and_redriving(spark, run, odd_dir, tmp_path):
     places = f"--source {odd_dir}/text_input.parquet --output {tmp_path}/text"
-    assert run(f"clean {places}")[0] == 0
-    assert run(f"redrive {places} --max-length 200")[0] == 0
+    assert run(f"batch clean-messages {places}")[0] == 0
+    assert run(f"batch redrive-messages {places} --max-length 200")[0] == 0
     assert run(f"table --path {tmp_path}/text --save {tmp_path}/copy")[0] == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), odd_dir, "redrive_dead_letters")
+
+
+def test_a_snapshot_can_be_restored(spark, run, odd_dir, tmp_path):
+    lines = f"{odd_dir}/weather_lines.parquet"
+    assert run(f"batch snapshot-stations --source {lines} --output {tmp_path}/log --number 1")[0] == 0
+    places = f"--source {tmp_path}/log --output {tmp_path}/state --quarantine {tmp_path}/quarantine"
+    assert run(f"batch restore-stations {places}")[0] == 0
+    assert_matches_sql(read_table(spark, f"{tmp_path}/state").drop("last_seq"), odd_dir, "station_averages")
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("shard-log --output", "text_input"),
+        ("quarantine-lines --output", "weather_lines"),
+        ("load-days --output", "weather_lines"),
+        ("export-readings --batch-id 0 --output", "weather_lines"),
+        ("decode-json --station-state --save", "average_updates"),
+        ("summarize-users --batch-id 0 --output", "click_log"),
+    ],
+)
+def test_batch_jobs_write_their_output(spark, run, odd_dir, tmp_path, job, table):
+    assert run(f"batch {job} {tmp_path}/output --source {odd_dir}/{table}.parquet")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/output").count() > 0
+
+
+@pytest.mark.parametrize(
+    ("model", "table"),
+    [
+        ("climate-groups", "weather_lines"),
+        ("daily-highs --cutoff 2025-06-30", "weather_lines"),
+        ("user-returns --cutoff 2025-06-30", "click_log"),
+        ("suspect-messages --cutoff 2025-06-23", "text_input"),
+        ("automated-users", "click_log"),
+    ],
+)
+def test_a_saved_model_gives_the_same_result_without_training(spark, run, tmp_path, model, table):
+    command = f"model {model} --source {sample_data('sf0.001')}/{table}.parquet --model {tmp_path}/model"
+    assert run(f"{command} --train --save {tmp_path}/first")[0] == run(f"{command} --save {tmp_path}/second")[0] == 0
+    first = rows_of(spark.read.parquet(f"{tmp_path}/first"))
+    assert first
+    assert_rows(spark.read.parquet(f"{tmp_path}/second"), first)

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from millrace.functions import numbers, strings, times
 from tests import brute_force
@@ -31,6 +32,18 @@ def test_cleaning_and_length(spark, values):
     assert_rows(result, zip(values, texts, texts, units, [count > 4 for count in units]))
 
 
+def test_cleaning_ignores_the_locale_and_gives_an_ordinary_string(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr"))
+    try:
+        cleaned = frame(spark, [("idée",)], "value string").select(strings.clean(F.col("value")).alias("text"))
+        assert_rows(cleaned, [("IDÉE",)])
+    finally:
+        locale.setDefault(usual)
+    assert cleaned.schema["text"].dataType == StringType()
+
+
 def test_every_short_spelling_of_a_number(spark):
     texts = spellings(["1", "0x", ".", "e", "p", "-", "f", " ", "A"], 5)
     texts += ["NaN", "-NaN", "+Infinity", "Infinityd", "nan", "inf"]
