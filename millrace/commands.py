@@ -192,6 +192,7 @@ STREAMING_JOBS = [
     weather_analyzer.start_line_quarantine,
     heat_alerts.start_heat_alerts,
     station_views.start_station_windows,
+    station_views.start_station_days,
     station_views.start_latest_readings,
     takeover.start_weather_takeover,
     click_ingest.start_click_ingest,

@@ -9,7 +9,6 @@ from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import load
 
-_KEYS = ["station", "event_date"]
 # Sums are stored instead of means, so the same aggregates merge readings and saved days.
 _COMBINE = {
     "readings": F.sum,
@@ -21,22 +20,12 @@ _COMBINE = {
 }
 
 
-def load_increment(lines: DataFrame, output: str, through_seq: int | None = None) -> None:
-    """Merge the lines that have arrived since the last run, optionally only up to ``through_seq``.
+def open_daily_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, output, ["station", "event_date"], partition_by="event_date")
 
-    The last ``seq`` loaded is committed together with the rows, so a rerun after a stop doubles
-    nothing. Only the folders of dates that have new readings change.
-    """
-    table = KeyedTable(lines.sparkSession, output, _KEYS, partition_by="event_date")
-    loaded = table.version().notes.get("through_seq")
-    if loaded is not None:
-        lines = lines.where(F.col("seq") > loaded)
-    if through_seq is not None:
-        lines = lines.where(F.col("seq") <= through_seq)
-    last = lines.agg(F.max("seq")).first()[0]
-    if last is None and table.exists():
-        return
 
+def merge_lines(table: KeyedTable, lines: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
+    """Add the finite readings among new lines to their own UTC dates. No other date's folder changes."""
     temperature = fahrenheit(F.col("temperature"))
     singles = parse_lines(lines).where(has_finite_numbers()).select(
         "station",
@@ -46,8 +35,25 @@ def load_increment(lines: DataFrame, output: str, through_seq: int | None = None
         *(temperature.alias(name) for name in ("temp_min", "temp_max", "temp_sum")),
         F.col("humidity").alias("humidity_sum"),
     )
-    combine = [aggregate(name).alias(name) for name, aggregate in _COMBINE.items()]
-    table.merge(singles, combine, notes={"through_seq": last})
+    table.merge(singles, [aggregate(name).alias(name) for name, aggregate in _COMBINE.items()], batch_id, notes)
+
+
+def load_increment(lines: DataFrame, output: str, through_seq: int | None = None) -> None:
+    """Merge the lines that a log has gained since the last run, optionally only up to ``through_seq``.
+
+    The last ``seq`` loaded is committed together with the rows, so a rerun after a stop doubles
+    nothing, and file statistics keep it from reading old lines. If files can land out of ``seq``
+    order, use the streaming job ``start_station_days``, which remembers files instead.
+    """
+    table = open_daily_table(lines.sparkSession, output)
+    loaded = table.version().notes.get("through_seq")
+    if loaded is not None:
+        lines = lines.where(F.col("seq") > loaded)
+    if through_seq is not None:
+        lines = lines.where(F.col("seq") <= through_seq)
+    last = lines.agg(F.max("seq")).first()[0]
+    if last is not None or not table.exists():
+        merge_lines(table, lines, notes={"through_seq": last})
 
 
 def read_daily(spark: SparkSession, output: str) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.strings import decode_utf8
 from millrace.operators.records import latest
 from millrace.sources.broker import SCHEME, BrokerTopic
 from millrace.sources.scratch import cached, drain
@@ -34,23 +36,35 @@ class FileLog:
     """A log in Parquet files: one file, any folder of them, or the batches appended here.
 
     A batch is written aside and then renamed to ``batch_id=<n>``. Readers see all of it or nothing,
-    and a retry adds nothing. ``options`` go to the stream reader, such as ``maxBytesPerTrigger``.
+    and a retry adds nothing.
+
+    ``options`` go to the stream reader, such as ``maxBytesPerTrigger``. With ``format`` set to
+    ``json``, a stream reads one record per line; with ``text``, each line is the value of a record
+    that has its file's time and neither key nor ``seq``.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self.root = Location(spark, path)
         # By default Spark ignores a file that arrives with a modification time over a week old.
-        self._options = {"maxFileAge": "36500d", **(options or {})}
+        self._options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", **(options or {})}
+        self._format = self._options.pop("format", "parquet")
 
     def stream(self, schema: str = RECORD) -> DataFrame:
         path = str(self.root)
-        check_source(self._spark, path, schema)
+        check_source(self._spark, path, schema if self._format == "parquet" else None)
         if self.root.is_file():
             # The file source refuses a single file, but takes a pattern that matches only that file.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-        reader = self._spark.readStream.schema(schema).options(**self._options)
-        return reader.parquet(path, recursiveFileLookup=True)
+        reader = self._spark.readStream.format(self._format).options(**self._options)
+        if self._format != "text":
+            return reader.load(path, schema=schema, mode="FAILFAST")
+        return reader.load(path).select(
+            F.lit(None).cast("bigint").alias("seq"),
+            F.col("_metadata.file_modification_time").alias("ts"),
+            F.lit(None).cast("string").alias("record_key"),
+            decode_utf8(F.col("value")).alias("record_value"),
+        )
 
     def read(self, schema: str = RECORD) -> DataFrame:
         """All records so far. Those appended here also have their ``batch_id``."""
@@ -87,7 +101,7 @@ def append_by_topic(records: DataFrame, logs: Mapping[str, Log], batch_id: int)
     if len(roots) < len(logs) or not all(map(roots[0].shares_file_system, roots)):
         with cached(records):
             for topic, log in logs.items():
-                log.append(records.where(records["topic"] == topic).drop("topic"), batch_id)
+                log.append(records.where(F.col("topic") == topic).drop("topic"), batch_id)
         return
     with roots[0].draft_folder() as draft:
         records.write.partitionBy("topic").parquet(f"{draft}/batch")

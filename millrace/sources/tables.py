@@ -44,13 +44,15 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(str(path))
 
 
-def check_source(spark: SparkSession, path: str, schema: str) -> None:
-    """Fail on a missing path, and on a missing column, which Spark would silently fill with nulls.
+def check_source(spark: SparkSession, path: str, schema: str | None) -> None:
+    """Fail on a missing path, and on a missing Parquet column, which Spark would silently fill with nulls.
 
     A folder that has no files yet is a source without records.
     """
     if not Location(spark, path).exists():
         raise SourceError(f"{path} does not exist")
+    if schema is None:
+        return
     try:
         stored = spark.read.parquet(str(path)).columns
     except AnalysisException as error:

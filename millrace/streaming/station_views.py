@@ -1,9 +1,12 @@
-"""Live views of the sensor stream: overlapping daily windows, and current conditions."""
+"""Live views of the sensor stream: overlapping windows, daily figures and current conditions."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.readings import has_finite_numbers, hot_in_fahrenheit, in_fahrenheit, is_hot, means, parse_lines
+from millrace.plans.weather.daily_table import merge_lines, open_daily_table
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
@@ -34,6 +37,15 @@ def start_station_windows(
     return start("station-windows", windows, log.append, [log], checkpoint, every)
 
 
+def start_station_days(
+    spark: SparkSession, source: Log | str, output: str, checkpoint: str, every: Pace = DEFAULT_PACE
+) -> Job:
+    """Keep a daily table per station up to date, in whatever order the lines arrive."""
+    table = open_daily_table(spark, output)
+    lines = open_log(spark, source).stream().select("ts", "record_value")
+    return start("station-days", lines, partial(merge_lines, table), [table], checkpoint, every)
+
+
 def start_latest_readings(
     spark: SparkSession, source: Log | str, output: str, checkpoint: str, every: Pace = DEFAULT_PACE
 ) -> Job:

@@ -1,20 +1,27 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from millrace.session import SETTINGS
 from millrace.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import add_file
 
+# Thousands of tiny jobs spend their time compiling and loading classes, not on rows.
+QUICK_START = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone far from UTC, so that any result that depends on it fails."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS | QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

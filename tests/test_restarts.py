@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.plans.weather.daily_table import read_daily
 from millrace.sources.logs import FileLog
 from millrace.sources.saved_table import read_table
 from millrace.sources.storage import Location
@@ -89,6 +90,7 @@ CASES = {
         WEATHER,
         last_published(["station", "window_start"], station_views.STATION_WINDOW),
     ),
+    "station_daily_merge": Case(station_views.start_station_days, WEATHER, read_daily),
     "stream_latest_readings": Case(station_views.start_latest_readings, WEATHER, station_views.read_latest_readings),
     "stream_heat_alerts": Case(heat_alerts.start_heat_alerts, WEATHER, whole_log(heat_alerts.ALERT), needs_order=True),
     "stream_rejected_lines": Case(

@@ -116,6 +116,16 @@ def test_the_wrong_table_is_refused_but_an_empty_folder_is_not(spark, tmp_path):
         run()
 
 
+@pytest.mark.parametrize(("kind", "template"), [("text", "%s"), ("json", '{"record_value": "%s"}')])
+def test_sensor_lines_can_come_from_plain_files(spark, tmp_path, kind, template):
+    lines = ["North,32.0,70", "South,35.0,50", "", "South,40.0,45", "North,28.0,60"]
+    (tmp_path / "lines").write_text("\n".join(template % line for line in lines))
+    source = FileLog(spark, tmp_path / "lines", {"format": kind})
+    start_weather_analyzer(spark, source, tmp_path / "means", tmp_path / "checkpoint", CATCH_UP).wait()
+    state = read_station_state(spark, tmp_path / "checkpoint").select("station", "temp_average", "humidity_average")
+    assert_rows(state, [("North", 89.6, 70.0), ("South", 99.5, 47.5)])
+
+
 def test_flow_counts_add_up_over_batches(spark, odd_dir, tmp_path):
     def file_by_file(table):
         return FileLog(spark, f"{odd_dir}/{table}.parquet", {"maxFilesPerTrigger": "1"})
