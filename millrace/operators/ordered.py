@@ -20,7 +20,9 @@ from pyspark.sql.types import ArrayType
 
 from millrace.operators.records import evaluate_once
 
+# There are several slices per shuffle partition, and more if that would leave them too large.
 SLICES_PER_PARTITION = 4
+ROWS_PER_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 20
 # Bounds the sample, the cuts and the broadcast of slice totals, whatever the size of the data.
 MAX_SLICES = 16_000
@@ -168,8 +170,9 @@ def scan(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **columns: Run
 def _busy_key_cuts(positions: DataFrame) -> list[dict]:
     """Evenly spaced positions of a sorted sample, for the keys that span more than one of them."""
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = positions.sample(sample_size / max(positions.count(), sample_size), seed=0)
+    rows = positions.count()
+    slices = min(max(partitions * SLICES_PER_PARTITION, rows // ROWS_PER_SLICE), MAX_SLICES)
+    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
     ordered = F.sort_array(F.collect_list("position"))
     spaced = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     cuts = json.loads(sample.select(F.to_json(spaced)).first()[0])

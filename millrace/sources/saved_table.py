@@ -27,6 +27,7 @@ WRITES_PER_COMPACTION = 8
 
 _WRITE = "write_id"
 _DELETED = "_deleted"
+_VERSION_FILES = "_versions/*.json"
 
 
 @dataclass(frozen=True)
@@ -59,17 +60,11 @@ class SavedTable:
         self._partition_by = partition_by
 
     def version(self) -> Version:
-        """The current version, found by bisection because a long-lived table has very many."""
-        found, absent = -1, 0
-        while self._version_file(absent).exists():
-            found, absent = absent, 2 * absent + 1
-        while absent - found > 1:
-            middle = (found + absent) // 2
-            found, absent = (middle, absent) if self._version_file(middle).exists() else (found, middle)
-        return Version() if found < 0 else Version(**json.loads(self._version_file(found).read_text()))
+        newest = self._root.glob(_VERSION_FILES, last=1)
+        return Version(**json.loads((self._root / newest[0]).read_text())) if newest else Version()
 
     def exists(self) -> bool:
-        return self._version_file(0).exists()
+        return bool(self._root.glob(_VERSION_FILES, last=1))
 
     def create(self) -> None:
         self._root.make_folder()
@@ -98,12 +93,13 @@ class SavedTable:
         added = [folder for folder, age in version.folders.items() if (_version_of(folder), age) == (version.number, 0)]
         return _live(self._changes(version, added))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of past versions and failed writes, for a retention job to remove."""
+    def unused_paths(self) -> list[str]:
+        """What is left of past versions and failed writes, for a retention job to remove."""
         version = self.version()
         written = self._root.glob(f"{_WRITE}=*") + self._root.glob(f"*=*/{_WRITE}=*")
-        unused = (folder for folder in written if folder not in version.folders)
-        return [f"{self._root}/{folder}" for folder in unused if _version_of(folder) <= version.number]
+        folders = [name for name in written if name not in version.folders and _version_of(name) <= version.number]
+        files = [name for name in self._root.glob(_VERSION_FILES) if name < _version_file(version.number)]
+        return [f"{self._root}/{name}" for name in folders + files]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table."""
@@ -128,16 +124,13 @@ class SavedTable:
             folders=self._compacted(base, kept, set(map(dirname, added))) | added,
             notes=base.notes | (notes or {}),
         )
-        if not self._version_file(version.number).publish_text(json.dumps(asdict(version))):
+        if not (self._root / _version_file(version.number)).publish_text(json.dumps(asdict(version))):
             raise OutputConflict(f"Another writer changed {self._root} during this write")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows to give few files per partition. A large partition is still split between tasks."""
         return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
-    def _version_file(self, number: int) -> Location:
-        return self._root / f"_versions/{number}.json"
-
     def _write(self, base: Version, rows: DataFrame, generation: int) -> dict[str, int]:
         """Write new folders. Their names sort by version, and compacted rows before fresh ones."""
         write_id = f"{base.number + 1:012d}-{'compacted' if generation else 'fresh'}-{uuid.uuid4().hex[:12]}"
@@ -233,5 +226,9 @@ def _partition_of(folder: str) -> str:
     return dirname(folder).partition("=")[2]
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition("-")[0])

@@ -54,11 +54,12 @@ class Location:
         folder.make_folder()
         return folder
 
-    def glob(self, pattern: str) -> list[str]:
-        """The matching paths, relative to this folder and in name order."""
+    def glob(self, pattern: str, last: int | None = None) -> list[str]:
+        """The matching paths, or the ``last`` few of them, relative to this folder and in name order."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus((self / pattern)._path) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        wanted = range(len(matches))[-last if last else 0 :]
+        return ["/".join(matches[index].getPath().toString().split("/")[-depth:]) for index in wanted]
 
     def rename(self, target: "Location") -> bool:
         """Move to ``target`` in one step. Returns False, and moves nothing, if the target exists."""

@@ -57,7 +57,7 @@ def measure_lag(
 ) -> DataFrame:
     """Each application's throughput, state size and backlog at this moment; works from any process.
 
-    An application is behind, and a warning is logged, if at its speed so far it would need longer
+    An application is behind, and a warning is logged, if at its recent speed it would need longer
     than the tolerance for the records that are waiting, or if it has not processed any yet.
     """
     progress = union(
@@ -89,12 +89,11 @@ def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> D
         reached = reports.agg(F.max("last_seq")).first()[0]
         waiting = source.read() if reached is None else source.read().where(F.col("seq") > reached)
         backlog = F.lit(waiting.count()).cast("bigint")
-    processed = F.sum(F.col("counts")[RECEIVED])
     return reports.agg(
         F.lit(name).alias("application"),
-        F.count("*").alias("batches"),
-        F.coalesce(processed, F.lit(0)).alias("processed_records"),
-        F.try_divide(processed * 1000, F.sum("duration_ms")).alias("records_per_second"),
+        F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("batches"),
+        last_reported(f"totals.{RECEIVED}").alias("processed_records"),
+        F.try_divide(F.sum(f"counts.{RECEIVED}") * 1000, F.sum("duration_ms")).alias("records_per_second"),
         last_reported("state_rows").alias("state_rows"),
         last_reported("state_bytes").alias("state_bytes"),
         backlog.alias("backlog_records"),

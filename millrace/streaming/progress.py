@@ -7,6 +7,7 @@ monitoring: a crash just after a batch loses its report, and a recomputed stage
 import json
 import logging
 import threading
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ logger = logging.getLogger(__name__)
 RECEIVED = "received"
 REPORT = (
     "batch_id bigint, started_at timestamp, duration_ms bigint, last_seq bigint, broker_backlog bigint, "
-    "state_rows bigint, state_bytes bigint, counts map<string,bigint>"
+    "state_rows bigint, state_bytes bigint, counts map<string,bigint>, totals map<string,bigint>"
 )
 _OBSERVATION = "flow"
 
@@ -31,17 +32,21 @@ def observe_flow(records: DataFrame, conditions: Mapping[str, Column]) -> DataFr
     return records.observe(_OBSERVATION, F.max("seq").alias("last_seq"), F.count("*").alias(RECEIVED), *counts)
 
 
-def read_reports(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The report of every batch of a job so far, across restarts. Works while the job runs."""
+def read_reports(spark: SparkSession, checkpoint: str, batches: int = 20) -> DataFrame:
+    """The reports of a job's last batches, also while it runs.
+
+    Each has the ``counts`` of its own batch, and the ``totals`` since the job's first start.
+    """
     folder = _report_folder(spark, checkpoint)
-    return spark.read.schema(REPORT).json([str(folder)] if folder.exists() else [])
+    return spark.read.schema(REPORT).json([f"{folder}/{name}" for name in folder.glob("*.json", last=batches)])
 
 
 def flow_totals(spark: SparkSession, checkpoint: str, metrics: Sequence[str]) -> DataFrame:
-    """``(metric, records)`` summed over all batches, with 0 for a metric that never applied."""
-    totals = (F.coalesce(F.sum(F.col("counts")[metric]), F.lit(0)) for metric in metrics)
+    """``(metric, records)`` over all batches so far, with 0 for a metric that never applied."""
+    totals = (F.coalesce(F.max(F.col("totals")[metric]), F.lit(0)) for metric in metrics)
     by_metric = F.map_from_arrays(F.lit(list(metrics)), F.array(*totals)).alias("totals")
-    return read_reports(spark, checkpoint).agg(by_metric).select(F.explode("totals").alias("metric", "records"))
+    newest = read_reports(spark, checkpoint, batches=1)
+    return newest.agg(by_metric).select(F.explode("totals").alias("metric", "records"))
 
 
 def to_report(progress: dict) -> dict:
@@ -78,6 +83,9 @@ class Reporter(StreamingQueryListener):
         self._query_name = query_name
         self._folder = _report_folder(spark, checkpoint)
         self._run_id = None
+        self._totals = Counter()
+        for name in self._folder.glob("*.json", last=1):
+            self._totals.update(json.loads((self._folder / name).read_text())["totals"])
         self.finished = threading.Event()
 
     def onQueryStarted(self, event) -> None:
@@ -87,9 +95,11 @@ class Reporter(StreamingQueryListener):
     def onQueryProgress(self, event) -> None:
         # An idle query also reports progress, under the number of a batch that has not run yet.
         if event.progress.runId == self._run_id and "addBatch" in event.progress.durationMs:
-            report = json.dumps(to_report(json.loads(event.progress.json)))
-            logger.info("%s: %s", self._query_name, report)
-            (self._folder / f"{event.progress.batchId}.json").publish_text(report)
+            report = to_report(json.loads(event.progress.json))
+            logger.info("%s: %s", self._query_name, json.dumps(report))
+            self._totals.update(report["counts"])
+            saved = json.dumps({**report, "totals": self._totals})
+            (self._folder / f"{report['batch_id']:012d}.json").publish_text(saved)
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:

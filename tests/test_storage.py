@@ -1,7 +1,9 @@
 """Input tables, file logs, saved tables and the sharded log."""
 
 import random
+import shutil
 from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -72,7 +74,19 @@ def test_readers_keep_their_version_and_never_see_a_failed_write(spark, tmp_path
     assert_rows(first, [("a", 1, 1), ("b", 2, 1)])
     assert_rows(table.read(), [("a", 1, 1), ("c", 2, 2), ("d", 1, 2)])
     assert_rows(table.last_written(), [("c", 2, 2), ("d", 1, 2)])
-    assert [folder.split("/")[-2] for folder in table.unused_folders()] == ["day=2"]
+
+
+def test_a_table_works_on_after_its_unused_paths_are_removed(spark, tmp_path, rows):
+    table = SavedTable(spark, tmp_path)
+    for batch_id in range(3):
+        table.replace(rows(("a", 1, batch_id)), batch_id)
+    unused = [Path(path) for path in table.unused_paths()]
+    assert len(unused) == 4
+    for path in unused:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    for batch_id in (2, 3):
+        table.append(rows(("b", 1, batch_id)), batch_id)
+    assert_rows(table.read(), [("a", 1, 2), ("b", 1, 3)])
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path, rows, monkeypatch):

@@ -45,6 +45,12 @@ def test_only_changed_counts_are_published(spark, tmp_path, count_clicks):
     assert_rows(second, [("user", "ann", "3"), ("total", "totalClicks", "4")])
 
 
+def test_reports_carry_their_totals_across_a_restart(spark, count_clicks):
+    count_clicks("ann", "bob")
+    reports = read_reports(spark, count_clicks("ann"))
+    assert_rows(reports.select("batch_id", "counts.received", "totals.received"), [(0, 2, 2), (1, 1, 3)])
+
+
 def test_state_answers_without_the_input_and_stays_fit_to_resume(spark, tmp_path, count_clicks):
     checkpoint = count_clicks("ann", "totalClicks", None)
     earlier = read_user_counts(spark, checkpoint)
@@ -90,9 +96,9 @@ def test_a_job_leaves_the_session_as_it_was(spark, count_clicks):
 def test_a_running_job_follows_its_input_and_stops_cleanly(spark, tmp_path):
     add_file(tmp_path / "clicks", log_rows([("ann", "click")]))
     with start_click_counter(spark, tmp_path / "clicks", tmp_path / "updates", tmp_path / "checkpoint") as job:
-        wait_for(tmp_path / "checkpoint/reports/0.json")
+        wait_for(tmp_path / "checkpoint/reports/000000000000.json")
         add_file(tmp_path / "clicks", log_rows([("ann", "click")]))
-        wait_for(tmp_path / "checkpoint/reports/1.json")
+        wait_for(tmp_path / "checkpoint/reports/000000000001.json")
         assert_rows(read_user_counts(spark, tmp_path / "checkpoint"), [("ann", 2)])
         assert job.query.isActive
     assert not job.query.isActive
