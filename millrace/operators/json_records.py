@@ -109,7 +109,7 @@ def _name_pattern(name: str) -> str:
 def _text(token: Column) -> Column:
     """What a scalar says: a string's content, another token's spelling, or null."""
     return (
-        F.when(token.contains("\\"), F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0])
+        F.when(token.contains("\\"), F.get_json_object(token, "$"))
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
         .when(~token.isin("", "null"), token)
     )

@@ -21,6 +21,7 @@ READINGS = {
     '{"station":null,"temperature":null,"humidity":" \\t"}': (None, 0.0, 0.0),
     '{"station":"","temperature":" 32d ","humidity":"NaN"}': ("", 32.0, math.nan),
     '{"station":"null","temperature":"\\u0033","humidity":1e999}': ("null", 3.0, math.inf),
+    '{"station":"\\u006eull","humidity":"\\t"}': ("null", 0.0, 0.0),
     '{"station":1.50}': ("1.50", 0.0, 0.0),
     '{"station":true}': ("true", 0.0, 0.0),
     '{"station":"a\\"b\\\\$1\\u00e9\\ud83d\\ude00\\u001f"}': ('a"b\\$1é\U0001f600\x1f', 0.0, 0.0),

@@ -1,5 +1,8 @@
 """Every ready-made query against its DuckDB statement, and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from millrace.catalog import all_queries
@@ -28,3 +31,8 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, empty_dir, name)
     else:
         assert len(rows_of(result)) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[(\w+)\]", listing, re.MULTILINE)) == list(QUERIES)
