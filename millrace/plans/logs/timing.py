@@ -25,14 +25,16 @@ def with_stream_time(records: DataFrame) -> DataFrame:
 
 def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Each named log's records by how far they lag behind the latest time that arrived before them."""
-    records = union(log.select(F.lit(name).alias("log_name"), "seq", "ts") for name, log in logs.items())
-    timed = scan(records, ["log_name"], ["seq"], stream_time=Max(F.col("ts")))
+    # A number stands for the name while every record is shuffled.
+    records = union(log.select(F.lit(number).alias("log"), "seq", "ts") for number, log in enumerate(logs.values()))
+    timed = scan(records, ["log"], ["seq"], stream_time=Max(F.col("ts")))
     lateness = F.col("lateness")
     bands = (F.when(lateness <= micros(limit), band) for band, limit in LATENESS_BANDS.items())
     return (
         timed.withColumn("lateness", micros_between("ts", "stream_time"))
-        .groupBy("log_name", F.coalesce(*bands, F.lit("longer")).alias("band"))
+        .groupBy("log", F.coalesce(*bands, F.lit("longer")).alias("band"))
         .agg(F.count("*").alias("records"), F.max(lateness).alias("max_late_us"))
+        .select(F.get(F.lit(list(logs)), F.col("log")).alias("log_name"), "band", "records", "max_late_us")
     )
 
 

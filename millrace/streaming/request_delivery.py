@@ -66,8 +66,8 @@ def start_request_delivery(
         affected = [batch.where(F.col("request_id").isNotNull()), *_near(verdicts, new_clicks, -patience)]
         with cached(union(affected).select(*_REQUEST).distinct()) as pending:
             on_same_dates = new_clicks.where(F.col("event_date").isin(_dates(pending, patience)))
-            candidates = union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])
-            verdicts.upsert(judge_requests(candidates, patience), batch_id)
+            with cached(union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])) as candidates:
+                verdicts.upsert(judge_requests(candidates, patience), batch_id)
         seen_clicks.append(new_clicks, batch_id)
 
     return start("request-delivery", events, write_batch, [verdicts], checkpoint, every)
