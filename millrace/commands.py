@@ -1,12 +1,13 @@
 """What the command line can run. A function's parameters are its command's options."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.catalog import all_queries
 from millrace.errors import MillraceError
+from millrace.functions.times import utc_midnight
 from millrace.models import automation, climate, daily_high, forbidden_messages, user_return
 from millrace.operators import json_records, messages, readings
 from millrace.plans.clicks import estimates
@@ -44,10 +45,6 @@ def _readings(spark: SparkSession, source: str) -> DataFrame:
     return readings.parse_lines(_log(spark, source))
 
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), timezone.utc)
-
-
 def run_query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a ready-made query over a data folder."""
     queries = all_queries()
@@ -138,7 +135,7 @@ def daily_highs(spark: SparkSession, source: str, model: str, cutoff: date, trai
 
 def user_returns(spark: SparkSession, source: str, model: str, cutoff: date, train: bool = False) -> DataFrame:
     """Predict which users will click in the week from the cutoff."""
-    days = materialize(user_return.user_days(_log(spark, source), _midnight(cutoff)))
+    days = materialize(user_return.user_days(_log(spark, source), utc_midnight(cutoff)))
     if train:
         user_return.train(days, model)
     return user_return.predict(days, model)
@@ -148,8 +145,8 @@ def suspect_messages(spark: SparkSession, source: str, model: str, cutoff: date,
     """Score the messages from the cutoff on by how much they resemble forbidden ones."""
     masked = forbidden_messages.masked_messages(messages.validate(_log(spark, source)))
     if train:
-        forbidden_messages.train(masked, model, before=_midnight(cutoff))
-    return forbidden_messages.score(masked.where(F.col("ts") >= _midnight(cutoff)), model)
+        forbidden_messages.train(masked, model, before=utc_midnight(cutoff))
+    return forbidden_messages.score(masked.where(F.col("ts") >= utc_midnight(cutoff)), model)
 
 
 def automated_users(spark: SparkSession, source: str, model: str, train: bool = False) -> DataFrame:

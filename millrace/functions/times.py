@@ -1,6 +1,6 @@
 """UTC calendar arithmetic that gives the same answer in every session time zone."""
 
-from datetime import timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def utc_midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), timezone.utc)
+
+
 def period_number(instant: Column | str, span: timedelta) -> Column:
     """How many whole periods of this length lie between the epoch and the instant."""
     since_epoch = F.unix_micros(instant)

@@ -1,4 +1,4 @@
-"""Operators on key and value records of any kind. All work on tables and on streams."""
+"""Operators on key and value records of any kind."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -38,6 +38,11 @@ def latest(rows: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
     return newest.select(*keys, "_row.*").select(*rows.columns)
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """Collect the values of a column that has few however many rows there are, such as a date."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

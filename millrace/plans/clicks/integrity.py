@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import period_number, utc_date
+from millrace.functions.times import period_number, utc_date, utc_midnight
 from millrace.operators import clicks
-from millrace.operators.records import union
+from millrace.operators.records import distinct_values, union
 from millrace.operators.trailing import trailing_sums
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
@@ -20,9 +20,11 @@ def reconcile(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     day = utc_date("ts").alias("event_date")
     requested = requests.select("request_id", day, clicks.request_user().alias("user_name")).distinct()
-    logged = clicks.user_clicks(records).select(day, "user_name")
-    compared = logged.join(requests.select(day).distinct(), "event_date", "left_semi")
-    totals = union([requested, compared]).groupBy("event_date", "user_name").agg(
+    dates = distinct_values(requests, day)
+    # Unlike the list of dates, a plain bound on the time lets the scan skip the older files.
+    recent = records.where(F.col("ts") >= utc_midnight(min(dates))) if dates else records
+    logged = clicks.user_clicks(recent).select(day, "user_name").where(F.col("event_date").isin(dates))
+    totals = union([requested, logged]).groupBy("event_date", "user_name").agg(
         F.count("request_id").alias("requests"), F.count_if(F.col("request_id").isNull()).alias("clicks")
     )
     finding = F.when(F.col("requests") > F.col("clicks"), "lost").otherwise("surplus")

@@ -1,5 +1,7 @@
 """Station temperatures that spikes and error codes cannot distort: quantiles and clipped means."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SIGMAS = 3.0
 # Keeps rounding noise from removing values that lie exactly on the limit.
 SLACK = 1e-6
+RELATIVE_SLACK = 1e-12
 # A station with at most this many distinct values is clipped within one row.
 MAX_VALUES_IN_ROW = 20_000
 
@@ -35,7 +38,7 @@ def clipped_means(readings: DataFrame, max_values_in_row: int = MAX_VALUES_IN_RO
 
     Readings are reduced to a tally per distinct value, which for real sensors is short however much
     a station sends. Short tallies are clipped to the end in a single stage. Longer ones stay spread
-    over the cluster and take one job per pass.
+    over the cluster and take a few jobs per pass.
     """
     tally = materialize(
         in_fahrenheit(readings.where(has_finite_temperature()))
@@ -49,23 +52,27 @@ def clipped_means(readings: DataFrame, max_values_in_row: int = MAX_VALUES_IN_RO
     return union(parts).select("station", "kept", removed.alias("removed"), "rounds", "temp_mean")
 
 
-def _is_close(value: Column, mean: Column, variance: Column) -> Column:
-    return F.abs(value - mean) <= SIGMAS * F.sqrt(variance) + SLACK
+def _is_close(value: Column, mean: Column, deviation: Column) -> Column:
+    return F.abs(value - mean) <= SIGMAS * (1 + RELATIVE_SLACK) * deviation + SLACK
+
 
+def _with_moments(entries: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The ``count``, ``mean`` and ``spread`` of a tally, by Welford's weighted update.
 
-def _with_moments(entries: Column, finish=None) -> Column:
-    """The count, mean and sum of squared deviations of a tally, by Welford's weighted update."""
+    The spread is the root of the summed squared distances from the mean. Keeping the root instead of
+    the sum lets no spike overflow it.
+    """
 
     def add(moments: Column, entry: Column) -> Column:
         count = moments["count"] + entry["times"]
-        deviation, share = entry["value"] - moments["mean"], entry["times"] / count
+        distance, share = entry["value"] - moments["mean"], entry["times"] / count
         return F.struct(
             count.alias("count"),
-            (moments["mean"] + deviation * share).alias("mean"),
-            (moments["squares"] + moments["count"] * share * deviation * deviation).alias("squares"),
+            (moments["mean"] + distance * share).alias("mean"),
+            F.hypot(moments["spread"], F.sqrt(moments["count"] * share) * distance).alias("spread"),
         )
 
-    start = F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("squares"))
+    start = F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"))
     return F.aggregate(entries, start, add, finish)
 
 
@@ -77,8 +84,8 @@ def _clip_in_rows(tally: DataFrame) -> DataFrame:
         entries = state["entries"]
 
         def survivors(moments: Column) -> Column:
-            variance = moments["squares"] / moments["count"]
-            return F.filter(entries, lambda entry: _is_close(entry["value"], moments["mean"], variance))
+            deviation = moments["spread"] / F.sqrt(moments["count"])
+            return F.filter(entries, lambda entry: _is_close(entry["value"], moments["mean"], deviation))
 
         advanced = progress(_with_moments(entries, survivors), F.size(entries), state["passes"] + 1)
         return F.when(F.size(entries) == state["size_before"], state).otherwise(advanced)
@@ -100,20 +107,22 @@ def _clip_in_rows(tally: DataFrame) -> DataFrame:
 
 def _clip_in_passes(tally: DataFrame, unsettled: DataFrame) -> list[DataFrame]:
     """The results of the stations in ``unsettled``, as one frame per pass in which some settled."""
-    value, times, mean = F.col("value"), F.col("times"), F.col("temp_mean")
+    value, times, mean, scale = F.col("value"), F.col("times"), F.col("temp_mean"), F.col("scale")
 
-    def add_figure(stations: DataFrame, figure: Column) -> DataFrame:
-        return materialize(tally.join(stations, "station").groupBy(*stations.columns).agg(figure))
+    def weighted_mean(column: Column) -> Column:
+        return F.sum(column * times) / F.sum(times)
 
+    def add_figures(stations: DataFrame, **figures: Column) -> DataFrame:
+        named = (figure.alias(name) for name, figure in figures.items())
+        return materialize(tally.join(stations, "station").groupBy(*stations.columns).agg(*named))
+
+    is_close, is_settled = _is_close(value, mean, F.col("deviation")), F.col("kept").isNotNull()
     settled = []
     while not unsettled.isEmpty():
-        stations = add_figure(unsettled, (F.sum(value * times) / F.sum(times)).alias("temp_mean"))
-        stations = add_figure(stations, (F.sum((value - mean) ** 2 * times) / F.sum(times)).alias("variance"))
-        is_close = _is_close(value, mean, F.col("variance"))
-        stations = add_figure(stations, F.when(F.bool_and(is_close), F.sum(times)).alias("kept"))
-
-        is_settled = F.col("kept").isNotNull()
-        settled.append(stations.where(is_settled).withColumn("rounds", F.lit(len(settled))).drop("variance"))
+        stations = add_figures(unsettled, temp_mean=weighted_mean(value), scale=F.max(F.abs(value)) + 1)
+        stations = add_figures(stations, deviation=F.max(scale) * F.sqrt(weighted_mean(((value - mean) / scale) ** 2)))
+        stations = add_figures(stations, kept=F.when(F.bool_and(is_close), F.sum(times)))
+        settled.append(stations.where(is_settled).withColumn("rounds", F.lit(len(settled))))
         tally = materialize(tally.join(stations.where(~is_settled), "station").where(is_close).select(*tally.columns))
         unsettled = stations.where(~is_settled).select(*unsettled.columns)
     return settled

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.errors import NotReady, OutputConflict
-from millrace.operators.records import latest, union
+from millrace.operators.records import distinct_values, latest, union
 from millrace.sources.scratch import cached, drain
 from millrace.sources.storage import Location
 
@@ -208,11 +208,6 @@ class KeyedTable(SavedTable):
             self.upsert(saved.unionByName(changes).groupBy(*self.keys).agg(*combine), batch_id, notes=notes)
 
 
-def distinct_values(rows: DataFrame, partition: Column | str) -> list:
-    """The partitions that rows fall into. Each is a folder, so there are few."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any saved table, keyed or not."""
     return SavedTable(spark, path).read()

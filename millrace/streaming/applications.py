@@ -69,7 +69,7 @@ def measure_lag(
     is_behind = F.coalesce(seconds > tolerance.total_seconds(), F.lit(True))
     lag = materialize(progress.withColumns({"catch_up_seconds": seconds, "is_behind": is_behind}))
     for row in lag.where("is_behind").collect():
-        logger.warning("%s is behind by %d records", row.application, row.backlog_records)
+        logger.warning("%s is behind by %s records", row.application, row.backlog_records)
     return lag
 
 
@@ -84,7 +84,7 @@ def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> D
     def last_reported(figure: str) -> Column:
         return F.coalesce(F.max_by(figure, "batch_id"), F.lit(0))
 
-    backlog = last_reported("broker_backlog")
+    backlog = F.max_by("broker_backlog", "batch_id")
     if isinstance(source, FileLog):
         reached = reports.agg(F.max("last_seq")).first()[0]
         waiting = source.read() if reached is None else source.read().where(F.col("seq") > reached)
@@ -92,6 +92,7 @@ def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> D
     return reports.agg(
         F.lit(name).alias("application"),
         F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("batches"),
+        F.max("started_at").alias("last_batch_at"),
         last_reported(f"totals.{RECEIVED}").alias("processed_records"),
         F.try_divide(F.sum(f"counts.{RECEIVED}") * 1000, F.sum("duration_ms")).alias("records_per_second"),
         last_reported("state_rows").alias("state_rows"),
@@ -101,7 +102,7 @@ def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> D
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backlog, throughput and state size of the three applications before and after catching up."""
+    """Backlog, throughput and state size of the three applications while they run and once they have caught up."""
     home = scratch_folder(spark, "applications")
 
     def topics(name: str) -> str:
@@ -110,7 +111,8 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     def look(moment: str) -> DataFrame:
         return measure_lag(spark, topics, f"{home}/checkpoints").select(F.lit(moment).alias("moment"), "*")
 
-    before = look("before")
-    for job in start_applications(spark, topics, f"{home}/checkpoints", catch_up=True):
+    jobs = start_applications(spark, topics, f"{home}/checkpoints", catch_up=True)
+    while_running = look("running")
+    for job in jobs:
         job.wait()
-    return before.unionByName(look("after"))
+    return while_running.unionByName(look("finished"))

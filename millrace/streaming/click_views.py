@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_date, utc_hour_start
 from millrace.operators import clicks
-from millrace.operators.records import union
+from millrace.operators.records import distinct_values, union
 from millrace.sources.logs import Log, open_log
-from millrace.sources.saved_table import KeyedTable, SavedTable, distinct_values, read_table
+from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
 from millrace.sources.scratch import cached
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 

@@ -80,3 +80,9 @@ def test_the_search_for_a_slice_stays_short_with_many_slices(spark, explain):
     plan = explain(scan(rows, [], ["id"], rank=Sum(F.lit(1))))
     steps_for_800_slices, readers = 10, 2
     assert plan.count("<= _position") == steps_for_800_slices * readers
+
+
+def test_reconciling_skips_old_clicks_and_needs_no_join(spark, odd_dir, explain):
+    plan = explain(QUERIES["reconcile_requests_clicks"](spark, odd_dir))
+    assert "GreaterThanOrEqual(ts," in plan
+    assert not any("Join" in step for step in operators(plan))

@@ -4,6 +4,7 @@ import bisect
 import random
 import statistics
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -64,14 +65,16 @@ def test_clipped_means_match_brute_force(spark, max_values_in_row):
     values += [("cascade", 30.0**n) for n in range(2, 6)]
     values += [("constant", 20.1)] * 40 + [("calm", n) for n in range(30)] + [("single", 5)]
     values += [("ten", 0)] * 9 + [("ten", 999)] + [("eleven", 0)] * 10 + [("eleven", 999)]
+    values += [("huge", n) for n in (*range(30), 1e300)] + [("huge among ten", n) for n in (*range(9), -3e200)]
 
     expected = []
     for station, everything in fahrenheit_by_station(values).items():
-        history = [everything]
+        history = [list(map(Fraction, everything))]
         while len(history) < 2 or history[-1] != history[-2]:
-            mean, deviation = statistics.fmean(history[-1]), statistics.pstdev(history[-1])
-            history.append([value for value in history[-1] if abs(value - mean) <= 3 * deviation + 1e-6])
-        expected.append((station, len(history[-1]), len(everything) - len(history[-1]), len(history) - 2, mean))
+            mean, variance = statistics.mean(history[-1]), statistics.pvariance(history[-1])
+            excess = {value: max(abs(value - mean) - Fraction(1, 10**6), 0) for value in history[-1]}
+            history.append([value for value in history[-1] if excess[value] ** 2 <= 9 * variance])
+        expected.append((station, len(history[-1]), len(everything) - len(history[-1]), len(history) - 2, float(mean)))
     assert max(row[3] for row in expected) >= 4
 
     ignored = [("calm", "nan"), ("none", "inf")]
