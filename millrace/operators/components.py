@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup_join
 from millrace.sources.scratch import materialize
 
 
@@ -13,8 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step every node joins its neighbour of lowest random priority, and the graph shrinks by
     a constant factor. A chain of any length thus takes logarithmically many steps, each cheaper
-    than the last. Every step is written to shared storage, which cuts the lineage and lets Spark
-    choose, from real sizes, between a broadcast and a skew-split join.
+    than the last. Every step is written to shared storage, which cuts the lineage.
     """
     links = _simplified(links)
     steps = []
@@ -46,4 +46,5 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup_join(rows, lookup, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

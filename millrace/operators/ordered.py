@@ -97,6 +97,7 @@ class KeyOrder:
 
     Building it reads the key and order columns of ``rows`` twice, to count and to sample. Any
     cheaper frame with about the same distribution will do, such as the log before decoding.
+    ``is_busy`` is true for the rows of keys that get cut.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]):
@@ -107,7 +108,7 @@ class KeyOrder:
         positions = rows.select(self._position.alias("position"))
         self._position_type = positions.schema["position"].dataType.toNullable()
         self._cuts = _busy_key_cuts(positions)
-        self._is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
+        self.is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates. Rows that tie in the order come in any order.
@@ -138,7 +139,7 @@ class KeyOrder:
         The cuts that a step compares with are one JSON literal, which Catalyst folds to an array.
         """
         start = {"_position": self._position.cast(self._position_type), self._slice: F.lit(0)}
-        rows = evaluate_once(rows, **{name: F.when(self._is_busy, column) for name, column in start.items()})
+        rows = evaluate_once(rows, **{name: F.when(self.is_busy, column) for name, column in start.items()})
         index = F.col(self._slice) * 2
         for bit in reversed(range(len(self._cuts).bit_length())):
             stride = 1 << bit
@@ -151,7 +152,7 @@ class KeyOrder:
         """What each slice of a busy key takes over: at most one row per cut plus one per busy key."""
         position = F.col(self._by[0]) if len(self._by) == 1 else F.struct(*self._by)
         totals = (
-            rows.where(self._is_busy)
+            rows.where(self.is_busy)
             .groupBy(*self._keys, self._slice)
             .agg(*(spec.in_any_order(spec.value, position).alias(name) for name, spec in columns.items()))
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import period_number, utc_date, utc_midnight
 from millrace.operators import clicks
+from millrace.operators.joins import lookup_join
 from millrace.operators.records import distinct_values, union
 from millrace.operators.trailing import trailing_sums
 from millrace.sources.scratch import materialize
@@ -37,10 +38,10 @@ def find_bursts(records: DataFrame, span: timedelta = timedelta(seconds=60), min
     A burst lies across two fixed periods at most, so one of them holds half of it. A cheap count per
     period thus rules out most users before any click is put in order.
     """
-    times = clicks.user_clicks(records).select("user_name", "ts")
+    times = clicks.user_clicks(records).select("user_name", "ts", "seq")
     crowded = times.groupBy("user_name", period_number("ts", span)).count().where(2 * F.col("count") >= min_pace)
     suspects = materialize(crowded.select("user_name").distinct())
-    paces = trailing_sums(times.join(suspects, "user_name", "left_semi"), ["user_name"], span, pace=F.lit(1))
+    paces = trailing_sums(lookup_join(times, suspects, ["user_name"]), ["user_name"], span, pace=F.lit(1))
     per_pace = paces.groupBy("user_name", "pace").agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"))
     users = per_pace.groupBy("user_name").agg(
         F.max("pace").alias("peak_clicks"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import utc_date
 from millrace.operators import messages
 from millrace.operators.components import connected_components
+from millrace.operators.joins import lookup_join
 from millrace.operators.messages import DEFAULT_RULES, Rules
 from millrace.plans.text.validation import load_verdicts
 from millrace.sources.scratch import materialize
@@ -43,7 +44,7 @@ def find_rings(verdicts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"))
     )
     shared_texts = posts.groupBy("clean_text").agg(F.min("sender").alias("b"), F.count("*").alias("senders"))
-    links = posts.join(materialize(shared_texts.where(F.col("senders") > 1)), "clean_text")
+    links = lookup_join(posts, materialize(shared_texts.where(F.col("senders") > 1)), ["clean_text"])
     components = connected_components(links.select(F.col("sender").alias("a"), "b"))
 
     members = components.withColumnRenamed("node", "sender")
@@ -51,7 +52,7 @@ def find_rings(verdicts: DataFrame) -> DataFrame:
     rings = members.join(sent, "sender").groupBy("component").agg(
         F.min("sender").alias("ring"), F.count("*").alias("ring_size"), F.sum("messages").alias("ring_messages")
     )
-    return members.join(materialize(rings), "component").drop("component")
+    return lookup_join(members, materialize(rings), ["component"]).drop("component")
 
 
 def message_floods(spark: SparkSession, data_dir: str) -> DataFrame:

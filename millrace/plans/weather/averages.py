@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY
+from millrace.operators.joins import lookup_join
 from millrace.operators.ordered import Sum, scan
 from millrace.operators.readings import has_finite_numbers, hot_in_fahrenheit, station_state, to_records
 from millrace.operators.trailing import trailing_sums
@@ -33,7 +34,8 @@ def moving_averages(readings: DataFrame, span: timedelta = DAY) -> DataFrame:
     sums = trailing_sums(
         hot, ["station"], span, readings=F.count("*"), temp_sum=F.sum("temperature"), humidity_sum=F.sum("humidity")
     )
-    return hot.join(sums, ["station", "ts"]).select("seq", "station", "ts", "readings", *_means_over("readings"))
+    per_reading = lookup_join(hot, materialize(sums), ["station", "ts"])
+    return per_reading.select("seq", "station", "ts", "readings", *_means_over("readings"))
 
 
 def repair_averages(readings: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def repair_averages(readings: DataFrame) -> DataFrame:
     hot = materialize(hot_in_fahrenheit(readings.withColumn("good", has_finite_numbers())).drop("ts"))
     good = F.col("good")
     spoiled = materialize(hot.where(~good).groupBy("station").agg(F.min("seq").alias("first_bad_seq")))
-    return hot.join(spoiled, "station").groupBy("station", "first_bad_seq").agg(
+    return lookup_join(hot, spoiled, ["station"]).groupBy("station", "first_bad_seq").agg(
         F.count_if(~good).alias("bad_readings"),
         F.count_if(good).alias("good_readings"),
         F.count_if(F.col("seq") >= F.col("first_bad_seq")).alias("spoiled_updates"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, micros_between, period_number, period_start
+from millrace.operators.joins import lookup_join
 from millrace.operators.ordered import KeyOrder, Last, Sum, scan
 from millrace.operators.readings import classify_lines, has_finite_numbers, in_fahrenheit, is_plausible
 from millrace.plans.weather.parsing import parse_readings
@@ -44,7 +45,7 @@ def find_outages(readings: DataFrame, factor: int = 5) -> DataFrame:
     )
     gaps = materialize(spans.where(F.col("gap_us") > 0))
     usual = materialize(_median_gaps(gaps))
-    return gaps.join(usual, "station").where(F.col("gap_us") > factor * F.col("usual_gap_us"))
+    return lookup_join(gaps, usual, ["station"]).where(F.col("gap_us") > factor * F.col("usual_gap_us"))
 
 
 def _median_gaps(gaps: DataFrame) -> DataFrame:

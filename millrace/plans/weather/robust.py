@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup_join
 from millrace.operators.readings import has_finite_temperature, in_fahrenheit
 from millrace.operators.records import evaluate_once, union
 from millrace.plans.weather.parsing import parse_readings
@@ -47,7 +48,7 @@ def clipped_means(readings: DataFrame, max_values_in_row: int = MAX_VALUES_IN_RO
     )
     sizes = tally.groupBy("station").agg(F.count("*").alias("size"), F.sum("times").alias("readings"))
     large = materialize(sizes.where(F.col("size") > max_values_in_row).drop("size"))
-    parts = [_clip_in_rows(tally.join(large, "station", "left_anti")), *_clip_in_passes(tally, large)]
+    parts = [_clip_in_rows(lookup_join(tally, large, ["station"], "left_anti")), *_clip_in_passes(tally, large)]
     removed = F.col("readings") - F.col("kept")
     return union(parts).select("station", "kept", removed.alias("removed"), "rounds", "temp_mean")
 
@@ -114,7 +115,7 @@ def _clip_in_passes(tally: DataFrame, unsettled: DataFrame) -> list[DataFrame]:
 
     def add_figures(stations: DataFrame, **figures: Column) -> DataFrame:
         named = (figure.alias(name) for name, figure in figures.items())
-        return materialize(tally.join(stations, "station").groupBy(*stations.columns).agg(*named))
+        return materialize(lookup_join(tally, stations, ["station"]).groupBy(*stations.columns).agg(*named))
 
     is_close, is_settled = _is_close(value, mean, F.col("deviation")), F.col("kept").isNotNull()
     settled = []
@@ -123,8 +124,9 @@ def _clip_in_passes(tally: DataFrame, unsettled: DataFrame) -> list[DataFrame]:
         stations = add_figures(stations, deviation=F.max(scale) * F.sqrt(weighted_mean(((value - mean) / scale) ** 2)))
         stations = add_figures(stations, kept=F.when(F.bool_and(is_close), F.sum(times)))
         settled.append(stations.where(is_settled).withColumn("rounds", F.lit(len(settled))))
-        tally = materialize(tally.join(stations.where(~is_settled), "station").where(is_close).select(*tally.columns))
-        unsettled = stations.where(~is_settled).select(*unsettled.columns)
+        remaining = stations.where(~is_settled)
+        tally = materialize(lookup_join(tally, remaining, ["station"]).where(is_close).select(*tally.columns))
+        unsettled = remaining.select(*unsettled.columns)
     return settled
 
 

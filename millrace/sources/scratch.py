@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +21,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage and read them back.
 
     Like ``checkpoint()`` this cuts the lineage, and later reads also get column pruning, filter
-    pushdown and a true size, from which Spark decides whether a join may broadcast them.
+    pushdown and a true size, which decides whether a join may broadcast them.
     """
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size on disk of the materialized rows that a frame reads."""
+    folders = set(map(dirname, rows.inputFiles()))
+    if not folders:
+        raise ValueError("Only materialized rows have a known size")
+    return sum(Location(rows.sparkSession, unquote(folder)).size() for folder in folders)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. The lineage stays, so lost blocks are recomputed."""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import clicks
-from millrace.operators.clicks import PUBLISH_EVERY, TOTAL_SCOPE
+from millrace.operators.clicks import PUBLISH_EVERY
+from millrace.operators.joins import lookup_join
 from millrace.plans.clicks.counts import questions
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_state import read_aggregation
+from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 from millrace.streaming.progress import observe_flow
 from millrace.streaming.runner import Job, Pace, run_to_end, start
@@ -47,16 +49,10 @@ def read_count(spark: SparkSession, checkpoint: str, user: str | None = None) ->
 
 
 def answer_lookups(lookups: DataFrame, checkpoint: str) -> DataFrame:
-    """The current count that each distinct lookup asks for, 0 for an unknown user.
-
-    Most lookups ask for the total. They are answered with a constant and stay out of the join.
-    """
-    counts = read_counts(lookups.sparkSession, checkpoint)
-    asked = questions(lookups).drop("ts").distinct()
-    for_total = F.col("scope") == TOTAL_SCOPE
-    totals = asked.where(for_total).withColumn("clicks", F.lit(clicks.one_count(counts).first().clicks))
-    users = asked.where(~for_total).join(counts, COUNTER, "left").fillna({"clicks": 0})
-    return users.unionByName(totals).select("lookup_id", "scope", "clicks")
+    """The current count that each distinct lookup asks for, 0 for an unknown user."""
+    counts = materialize(read_counts(lookups.sparkSession, checkpoint))
+    answers = lookup_join(questions(lookups).drop("ts").distinct(), counts, COUNTER, "left")
+    return answers.select("lookup_id", "scope", F.coalesce("clicks", F.lit(0)).alias("clicks"))
 
 
 def click_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
