@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import Scratch, materialize
+
+# The first steps rank nodes by their own order, which at once contracts a star around its least node.
+STEPS_IN_NODE_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each node of the undirected links ``(a, b)``; returns ``(node, component)``.
+    """Label each node of the undirected links ``(a, b)``; returns a materialized ``(node, component)``.
 
     The label is one of the component's nodes. Links from a node to itself are ignored.
 
@@ -16,26 +19,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     a constant factor. A chain of any length thus takes logarithmically many steps, each cheaper
     than the last. Every step is written to shared storage, which cuts the lineage.
     """
-    links = _simplified(links)
-    steps = []
-    while not steps or not links.isEmpty():
-        steps.append(materialize(_lowest_neighbours(links, seed=len(steps))))
-        links = _simplified(_relabel(_relabel(links, "a", steps[-1]), "b", steps[-1]))
+    with Scratch() as scratch:
+        links = scratch.materialize(_simplified(links))
+        steps = []
+        while not steps or not links.isEmpty():
+            steps.append(scratch.materialize(_lowest_neighbours(links, step=len(steps))))
+            contracted = scratch.materialize(_simplified(_relabel(_relabel(links, "a", steps[-1]), "b", steps[-1])))
+            scratch.release(links)
+            links = contracted
 
-    labels = steps.pop()
-    for step in reversed(steps):
-        labels = _relabel(step, "component", labels)
-    return labels.select("node", "component")
+        labels = steps.pop()
+        for step in reversed(steps):
+            labels = _relabel(step, "component", labels)
+        return materialize(labels.select("node", "component"))
 
 
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+        draw = F.lit(0) if step < STEPS_IN_NODE_ORDER else F.xxhash64(F.lit(step), node)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     ends = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("lowest")

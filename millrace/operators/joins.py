@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import KeyOrder
+from millrace.session import shuffle_partitions
 from millrace.sources.scratch import stored_bytes
 
 MAX_BROADCAST_BYTES = 10 << 20
@@ -20,7 +21,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salts = F.when(KeyOrder(rows, keys, by=[]).is_busy, partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     partners = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

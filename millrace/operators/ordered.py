@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.operators.records import evaluate_once
+from millrace.session import shuffle_partitions
 
 # There are several slices per shuffle partition, and more if that would leave them too large.
 SLICES_PER_PARTITION = 4
@@ -170,7 +171,7 @@ def scan(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **columns: Run
 
 def _busy_key_cuts(positions: DataFrame) -> list[dict]:
     """Evenly spaced positions of a sorted sample, for the keys that span more than one of them."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(positions.sparkSession)
     rows = positions.count()
     slices = min(max(partitions * SLICES_PER_PARTITION, rows // ROWS_PER_SLICE), MAX_SLICES)
     sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows, 1)), seed=0)

@@ -12,3 +12,8 @@ SETTINGS = {
 def get_session(name: str = "millrace") -> SparkSession:
     """Return the active session or start one. Master and sizing come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

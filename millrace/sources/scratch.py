@@ -1,31 +1,60 @@
 """Intermediate results that survive the loss of any executor."""
 
-import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.errors import MillraceError
 from millrace.sources.storage import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return str(Location(spark, _shared_root(spark)).new_scratch_folder(f"millrace-{label}"))
+    """A new folder on shared storage that lasts until the application ends.
+
+    It lies under ``spark.checkpoint.dir``, or in the warehouse if the session names no such folder.
+    """
+    return str(_shared_root(spark).new_scratch_folder(f"millrace-{label}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage and read them back.
+    """Write the rows to shared storage and read them back. They last until the application ends.
 
     Like ``checkpoint()`` this cuts the lineage, and later reads also get column pruning, filter
     pushdown and a true size, which decides whether a join may broadcast them.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """The materialized tables of one ``with`` block, which are removed when it ends.
+
+    A frame that leaves the block must not read them; pass it through ``materialize`` first.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        with ExitStack() as cleanup:
+            folder = cleanup.enter_context(_shared_root(rows.sparkSession).temporary_folder("millrace-rows"))
+            table = _written(rows, str(folder))
+            self._folders[table] = cleanup.pop_all()
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).close()
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -51,12 +80,18 @@ def drain(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise MillraceError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """The table replaces its shuffle files, which Spark would keep until a garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(f"{folder}/data")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
+def _shared_root(spark: SparkSession) -> Location:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return Location(spark, root or spark.conf.get("spark.sql.warehouse.dir"))

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same to programs that do not read Hadoop's settings."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -43,10 +47,14 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def draft_folder(self) -> AbstractContextManager["Location"]:
+        """A temporary folder that readers of this one ignore."""
+        return self.temporary_folder("_draft")
+
     @contextmanager
-    def draft_folder(self) -> Iterator["Location"]:
-        """Create a folder in this one that readers ignore, and remove what is left of it afterwards."""
-        folder = self._new_folder("_draft")
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Create a folder in this one, and remove what is left of it afterwards."""
+        folder = self._new_folder(prefix)
         try:
             yield folder
         finally:
@@ -80,12 +88,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> bool:
+        return self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> bool:
         """Create a small file that readers see whole or not at all. Returns False if it exists."""
         folder, _, _ = self._text.rpartition("/")
         draft = Location(self._spark, f"{folder}/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return draft.rename(self)
