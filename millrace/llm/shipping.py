@@ -1,0 +1,25 @@
+"""Making the library importable inside tasks, also on executors where it is not installed."""
+
+import io
+from pathlib import Path
+from zipfile import ZipFile
+
+from pyspark.sql import SparkSession
+
+from millrace.sources.scratch import scratch_folder
+from millrace.sources.storage import Location
+
+_ARCHIVE = "millrace-code.zip"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Add the library's source files to the application, unless that has been done."""
+    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+        return
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    target = Location(spark, scratch_folder(spark, "code")) / _ARCHIVE
+    target.publish_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.uri())
