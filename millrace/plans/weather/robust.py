@@ -1,23 +1,23 @@
 """Station temperatures that spikes and error codes cannot distort: quantiles and clipped means."""
 
-from collections.abc import Callable
+import math
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
 from millrace.operators.readings import has_finite_temperature, in_fahrenheit
-from millrace.operators.records import evaluate_once, union
+from millrace.operators.records import union
 from millrace.plans.weather.parsing import parse_readings
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import Scratch, materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SIGMAS = 3.0
 # Keeps rounding noise from removing values that lie exactly on the limit.
 SLACK = 1e-6
-RELATIVE_SLACK = 1e-12
-# A station with at most this many distinct values is clipped within one row.
-MAX_VALUES_IN_ROW = 20_000
+# Among so few values, none can lie further than SIGMAS deviations from their mean.
+TOO_FEW_TO_CLIP = int(SIGMAS**2) + 1
 
 
 def temperature_quantiles(readings: DataFrame, accuracy: int = 400) -> DataFrame:
@@ -34,100 +34,48 @@ def temperature_quantiles(readings: DataFrame, accuracy: int = 400) -> DataFrame
     return stations.select("station", "readings", *(F.col("estimates")[at].alias(n) for at, n in enumerate(QUANTILES)))
 
 
-def clipped_means(readings: DataFrame, max_values_in_row: int = MAX_VALUES_IN_ROW) -> DataFrame:
+def clipped_means(readings: DataFrame) -> DataFrame:
     """Each station's mean °F once values beyond three standard deviations have been removed, repeatedly.
 
-    Readings are reduced to a tally per distinct value, which for real sensors is short however much
-    a station sends. Short tallies are clipped to the end in a single stage. Longer ones stay spread
-    over the cluster and take a few jobs per pass.
+    Readings are reduced to a tally per distinct value, which stays spread over the cluster. What is
+    left of a station is always a range of values, so a pass only aggregates the tally and narrows the
+    ranges. Values are divided by the range's greatest magnitude before any sum, so none overflows.
+    A temperature that overflows already in °F counts as the largest finite one.
     """
-    tally = materialize(
-        in_fahrenheit(readings.where(has_finite_temperature()))
-        .groupBy("station", F.col("temperature").alias("value"))
-        .agg(F.count("*").alias("times"))
-    )
-    sizes = tally.groupBy("station").agg(F.count("*").alias("size"), F.sum("times").alias("readings"))
-    large = materialize(sizes.where(F.col("size") > max_values_in_row).drop("size"))
-    parts = [_clip_in_rows(lookup_join(tally, large, ["station"], "left_anti")), *_clip_in_passes(tally, large)]
-    removed = F.col("readings") - F.col("kept")
-    return union(parts).select("station", "kept", removed.alias("removed"), "rounds", "temp_mean")
-
-
-def _is_close(value: Column, mean: Column, deviation: Column) -> Column:
-    return F.abs(value - mean) <= SIGMAS * (1 + RELATIVE_SLACK) * deviation + SLACK
-
-
-def _with_moments(entries: Column, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The ``count``, ``mean`` and ``spread`` of a tally, by Welford's weighted update.
-
-    The spread is the root of the summed squared distances from the mean. Keeping the root instead of
-    the sum lets no spike overflow it.
-    """
-
-    def add(moments: Column, entry: Column) -> Column:
-        count = moments["count"] + entry["times"]
-        distance, share = entry["value"] - moments["mean"], entry["times"] / count
-        return F.struct(
-            count.alias("count"),
-            (moments["mean"] + distance * share).alias("mean"),
-            F.hypot(moments["spread"], F.sqrt(moments["count"] * share) * distance).alias("spread"),
-        )
-
-    start = F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"))
-    return F.aggregate(entries, start, add, finish)
-
-
-def _clip_in_rows(tally: DataFrame) -> DataFrame:
-    def progress(entries: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(entries.alias("entries"), size_before.alias("size_before"), passes.alias("passes"))
-
-    def one_pass(state: Column, _: Column) -> Column:
-        entries = state["entries"]
-
-        def survivors(moments: Column) -> Column:
-            deviation = moments["spread"] / F.sqrt(moments["count"])
-            return F.filter(entries, lambda entry: _is_close(entry["value"], moments["mean"], deviation))
-
-        advanced = progress(_with_moments(entries, survivors), F.size(entries), state["passes"] + 1)
-        return F.when(F.size(entries) == state["size_before"], state).otherwise(advanced)
-
-    stations = tally.groupBy("station").agg(
-        F.sort_array(F.collect_list(F.struct("value", "times"))).alias("entries"), F.sum("times").alias("readings")
-    )
-    # Every pass but the last removes a value, so one pass per value is always enough.
-    entries = F.col("entries")
-    clipped = evaluate_once(stations, end=F.aggregate(entries, progress(entries, F.lit(-1), F.lit(0)), one_pass))
-    return evaluate_once(clipped, moments=_with_moments(F.col("end.entries"))).select(
-        "station",
-        "readings",
-        F.col("moments.count").alias("kept"),
-        (F.col("end.passes") - 1).alias("rounds"),
-        F.col("moments.mean").alias("temp_mean"),
-    )
-
-
-def _clip_in_passes(tally: DataFrame, unsettled: DataFrame) -> list[DataFrame]:
-    """The results of the stations in ``unsettled``, as one frame per pass in which some settled."""
-    value, times, mean, scale = F.col("value"), F.col("times"), F.col("temp_mean"), F.col("scale")
-
-    def weighted_mean(column: Column) -> Column:
-        return F.sum(column * times) / F.sum(times)
-
-    def add_figures(stations: DataFrame, **figures: Column) -> DataFrame:
-        named = (figure.alias(name) for name, figure in figures.items())
-        return materialize(lookup_join(tally, stations, ["station"]).groupBy(*stations.columns).agg(*named))
-
-    is_close, is_settled = _is_close(value, mean, F.col("deviation")), F.col("kept").isNotNull()
-    settled = []
-    while not unsettled.isEmpty():
-        stations = add_figures(unsettled, temp_mean=weighted_mean(value), scale=F.max(F.abs(value)) + 1)
-        stations = add_figures(stations, deviation=F.max(scale) * F.sqrt(weighted_mean(((value - mean) / scale) ** 2)))
-        stations = add_figures(stations, kept=F.when(F.bool_and(is_close), F.sum(times)))
-        settled.append(stations.where(is_settled).withColumn("rounds", F.lit(len(settled))))
-        remaining = stations.where(~is_settled)
-        tally = materialize(lookup_join(tally, remaining, ["station"]).where(is_close).select(*tally.columns))
-        unsettled = remaining.select(*unsettled.columns)
-    return settled
+    value, times, scale = F.col("value"), F.col("times"), F.col("scale")
+    extent = [F.min(value).alias("low"), F.max(value).alias("high"), F.sum(times).alias("kept")]
+    middle = (F.col("low") / scale + F.col("high") / scale) / 2
+    offset = value / scale - middle
+    moments = [(F.sum(offset**power * times) / F.sum(times)).alias(f"moment_{power}") for power in (1, 2)]
+    deviation = F.sqrt(F.greatest(F.col("moment_2") - F.col("moment_1") ** 2, F.lit(0.0)))
+    limit = F.when(deviation < math.inf, SIGMAS * deviation + SLACK / scale)
+
+    def is_close(number: Column) -> Column:
+        checked = limit.otherwise(F.raise_error("A station's deviation is not finite"))
+        return F.abs(number / scale - middle - F.col("moment_1")) <= checked
+
+    is_settled = (F.col("kept") <= TOO_FEW_TO_CLIP) | (is_close(F.col("low")) & is_close(F.col("high")))
+    held = F.greatest(F.least("temperature", F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+    values = in_fahrenheit(readings.where(has_finite_temperature())).withColumn("value", held)
+    with Scratch() as scratch:
+        tally = scratch.materialize(values.groupBy("station", "value").agg(F.count("*").alias("times")))
+        ranges, settled = tally.groupBy("station").agg(*extent, F.sum(times).alias("readings")), []
+        while True:
+            ranges = scratch.materialize(ranges.withColumn("scale", F.greatest(-F.col("low"), "high", F.lit(1.0))))
+            stations = scratch.materialize(_in_range(tally, ranges).groupBy(*ranges.columns).agg(*moments))
+            scratch.release(ranges)
+            settled.append(stations.where(is_settled).withColumn("rounds", F.lit(len(settled))))
+            if stations.where(~is_settled).isEmpty():
+                break
+            survivors = _in_range(tally, stations.where(~is_settled)).where(is_close(value))
+            ranges = survivors.groupBy("station", "readings").agg(*extent)
+        removed, mean = F.col("readings") - F.col("kept"), (middle + F.col("moment_1")) * scale
+        result = union(settled).select("station", "kept", removed.alias("removed"), "rounds", mean.alias("temp_mean"))
+        return materialize(result)
+
+
+def _in_range(tally: DataFrame, stations: DataFrame) -> DataFrame:
+    return lookup_join(tally, stations, ["station"]).where(F.col("value").between(F.col("low"), F.col("high")))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """The weather analyser's rules and its batch jobs. All sensor lines are made up for the tests."""
 
 import bisect
+import itertools
 import random
 import statistics
 from collections import defaultdict
 from fractions import Fraction
 
-import pytest
-
 from millrace.operators import readings
 from millrace.plans.weather.averages import moving_averages
 from millrace.plans.weather.daily_table import load_increment, read_daily
@@ -58,27 +57,32 @@ def test_a_huge_value_leaves_no_trace_once_it_has_left_the_moving_window(spark):
     assert_rows(result, [(0, 1, 1e300), (1, 2, 5e299), (2, 2, 1.5)])
 
 
-@pytest.mark.parametrize("max_values_in_row", [20, 10_000], ids=["in passes", "in rows"])
-def test_clipped_means_match_brute_force(spark, max_values_in_row):
-    draw = random.Random(0)
-    values = [("cascade", round(draw.gauss(20, 1), 1)) for _ in range(200)]
-    values += [("cascade", 30.0**n) for n in range(2, 6)]
-    values += [("constant", 20.1)] * 40 + [("calm", n) for n in range(30)] + [("single", 5)]
-    values += [("ten", 0)] * 9 + [("ten", 999)] + [("eleven", 0)] * 10 + [("eleven", 999)]
-    values += [("huge", n) for n in (*range(30), 1e300)] + [("huge among ten", n) for n in (*range(9), -3e200)]
-
-    expected = []
+def exactly_clipped(values):
     for station, everything in fahrenheit_by_station(values).items():
         history = [list(map(Fraction, everything))]
         while len(history) < 2 or history[-1] != history[-2]:
             mean, variance = statistics.mean(history[-1]), statistics.pvariance(history[-1])
             excess = {value: max(abs(value - mean) - Fraction(1, 10**6), 0) for value in history[-1]}
             history.append([value for value in history[-1] if excess[value] ** 2 <= 9 * variance])
-        expected.append((station, len(history[-1]), len(everything) - len(history[-1]), len(history) - 2, float(mean)))
+        yield station, len(history[-1]), len(everything) - len(history[-1]), len(history) - 2, float(mean)
+
+
+def test_clipped_means_match_brute_force(spark):
+    draw = random.Random(0)
+    values = [("cascade", round(draw.gauss(20, 1), 1)) for _ in range(200)]
+    values += [("cascade", 30.0**n) for n in range(2, 6)]
+    values += [("constant", 20.1)] * 40 + [("calm", n) for n in range(30)] + [("single", 5)]
+    values += [("ten", 0)] * 9 + [("ten", 999)] + [("eleven", 0)] * 10 + [("eleven", 999)]
+    values += [("huge", n) for n in (*range(30), 1e300)] + [("huge among ten", n) for n in (*range(9), -3e200)]
+    for size, spike in itertools.product((19_000, 21_000), (5e306, 9e307)):
+        values += [(f"{size} and {spike}", n) for n in (*(20 + n / size for n in range(size)), *[spike] * 30, -spike)]
+    expected = list(exactly_clipped(values))
     assert max(row[3] for row in expected) >= 4
 
     ignored = [("calm", "nan"), ("none", "inf")]
-    assert_rows(clipped_means(readings_of(spark, values + ignored), max_values_in_row), expected)
+    overflowing = [("overflow", 1e308)] + [("overflow", 10)] * 20
+    result = clipped_means(readings_of(spark, values + ignored + overflowing))
+    assert_rows(result, [*expected, ("overflow", 20, 1, 1, 50.0)])
 
 
 def test_quantiles_are_own_values_near_their_rank(spark):
