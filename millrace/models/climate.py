@@ -1,10 +1,12 @@
 """Grouping stations by climate with k-means.
 
-One run of k-means often ends far from the best grouping, and a hundred runs over the cluster would
-take thousands of jobs. So Spark condenses the stations to a bounded number of weighted grid cells,
-many cheap runs on those pick the starting centres, and Spark refines them on all stations.
+One run of k-means often ends far from the best grouping, so many seeded runs advance side by side:
+each pass over the stations serves them all, and returns only one row per run and group.
 """
 
+import json
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,12 @@ from millrace.sources.saved_table import SavedTable, read_table
 from millrace.sources.scratch import materialize, scratch_folder
 
 FEATURES = ["temp_mean", "humidity_mean", "hot_share"]
-MAX_CELLS = 2_000
 RESTARTS = 40
-MAX_STEPS = 50
-# Refinement ends once no centre moves further than this many standard deviations.
-TOLERANCE = 0.01
-# Candidate grids, in cells per standard deviation, finest first.
-_RESOLUTIONS = [4.0**power for power in (15, 10, 6, 4, 3, 2)] + [2.0**power for power in range(3, -4, -1)]
+# A run ends with the first step that lowers its cost by less than this share.
+TOLERANCE = 0.002
+
+# The centres of each run, in units of the features' scales.
+Runs = dict[int, list[list[float]]]
 
 
 def describe_stations(readings: DataFrame, min_readings: int = 24) -> DataFrame:
@@ -37,20 +38,16 @@ def describe_stations(readings: DataFrame, min_readings: int = 24) -> DataFrame:
     return stations.where(F.col("readings") >= min_readings).drop("readings")
 
 
-def train(stations: DataFrame, model_path: str, groups: int = 5, max_cells: int = MAX_CELLS) -> None:
+def train(stations: DataFrame, model_path: str, groups: int = 5) -> None:
     """Save each group's centre, in the features' own units, with the scales that distances use."""
     deviations = stations.agg(*(F.stddev_pop(name) for name in FEATURES)).first()
     # A constant feature adds nothing to any distance, whatever its scale.
-    scales = np.array([round(deviation or 0.0, 12) or 1.0 for deviation in deviations])
-    cells, weights = _group_means(stations, _grid_cell(stations, scales, max_cells))
-    centres = _best_centres(cells / scales, weights, groups) * scales if len(cells) else cells
-    for _ in range(MAX_STEPS):
-        earlier, (centres, _) = centres, _group_means(stations, _nearest(centres, scales))
-        if centres.shape == earlier.shape and np.allclose(centres / scales, earlier / scales, 0, TOLERANCE):
-            break
+    scales = [round(deviation or 0.0, 12) or 1.0 for deviation in deviations]
+    points = stations.select(_point(scales).alias("point"))
+    centres = sorted(np.multiply(centre, scales).tolist() for centre in _refined(points, _seeds(points, groups)))
     model = stations.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(sorted(centres.tolist())).cast("array<array<double>>")).alias("cluster_id", "centre"),
-        F.lit(scales.tolist()).alias("scales"),
+        F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_id", "centre"),
+        F.lit(scales).alias("scales"),
     )
     SavedTable(stations.sparkSession, model_path).replace(model)
 
@@ -58,62 +55,61 @@ def train(stations: DataFrame, model_path: str, groups: int = 5, max_cells: int
 def assign(stations: DataFrame, model_path: str) -> DataFrame:
     """Add the ``cluster_id`` of the nearest saved centre. Groups are numbered from cool to warm."""
     model = sorted(read_table(stations.sparkSession, model_path).collect())
-    centres = np.array([row.centre for row in model])
-    return stations.withColumn("cluster_id", _nearest(centres, np.array(model[0].scales if model else [])))
-
-
-def _nearest(centres: np.ndarray, scales: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum(((F.col(name) - float(at)) / float(scale)) ** 2 for name, at, scale in zip(FEATURES, centre, scales))
-
-    distances = F.array(*map(distance, centres)).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _grid_cell(stations: DataFrame, scales: np.ndarray, max_cells: int) -> Column:
-    """A station's cell in the finest grid of which at most about ``max_cells`` are occupied."""
-    grids = [
-        F.array(*(F.rint(F.col(name) * float(resolution / scale)) for name, scale in zip(FEATURES, scales)))
-        for resolution in _RESOLUTIONS
-    ]
-    cells = stations.select(F.posexplode(F.array(*grids)).alias("grid", "cell"))
-    occupied = dict(cells.groupBy("grid").agg(F.approx_count_distinct(F.xxhash64("cell"))).collect())
-    return next((grid for at, grid in enumerate(grids) if occupied.get(at, 0) <= max_cells), grids[-1])
-
-
-def _group_means(stations: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean features and the size of each of a bounded number of groups, in their order."""
-    means = (F.round(F.avg(name), 10) for name in FEATURES)
-    rows = sorted(stations.groupBy(group.alias("group")).agg(F.count("*"), *means).collect())
-    table = np.array([row[1:] for row in rows], dtype=float).reshape(-1, 1 + len(FEATURES))
-    return table[:, 1:], table[:, 0]
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """The cheapest result of many seeded runs of weighted k-means++."""
-    if len(points) <= groups:
-        return points
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = np.empty((0, points.shape[1]))
-        while len(centres) < groups:
-            odds = weights * (distances(centres).min(axis=1) if len(centres) else 1.0)
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        for _ in range(MAX_STEPS):
-            members = (distances(centres).argmin(axis=1) == np.arange(groups)[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            if not sizes.all():
-                break
-            earlier, centres = centres, members @ points / sizes
-            if np.array_equal(centres, earlier):
-                break
-        return centres
-
-    return min((run() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    scales = model[0].scales if model else [1.0] * len(FEATURES)
+    centres = F.lit([np.divide(row.centre, scales).tolist() for row in model]).cast("array<array<double>>")
+    return stations.withColumn("cluster_id", _nearest(_point(scales), centres)["group"])
+
+
+def _point(scales: list[float]) -> Column:
+    return F.array(*(F.col(name) / scale for name, scale in zip(FEATURES, scales)))
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The squared distance to the nearest centre as ``cost``, and that centre's number as ``group``."""
+
+    def option(centre: Column, group: Column) -> Column:
+        cost = sum((point[axis] - centre[axis]) ** 2 for axis in range(len(FEATURES)))
+        return F.struct(cost.alias("cost"), group.alias("group"))
+
+    return F.array_min(F.transform(centres, option))
+
+
+def _assigned(points: DataFrame, runs: Runs) -> DataFrame:
+    """Each point once for every run. As one literal, the centres leave the compiled code the same in each pass."""
+    listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
+    each_run = F.inline(F.from_json(F.lit(listed), "array<struct<run: int, centres: array<array<double>>>>"))
+    nearest = points.select("point", each_run).withColumn("nearest", _nearest(F.col("point"), F.col("centres")))
+    return nearest.select("run", "point", "nearest.*")
+
+
+def _seeds(points: DataFrame, groups: int) -> Runs:
+    """k-means++: each pass draws every run's next centre, with odds in proportion to a point's cost."""
+    runs = {run: [] for run in range(RESTARTS)}
+    odds = F.coalesce("cost", F.lit(1.0))
+    for group in range(groups):
+        uniform = (F.shiftrightunsigned(F.xxhash64("run", F.lit(group), "point"), 12) + 0.5) / float(1 << 52)
+        drawn = _assigned(points, runs).where(odds > 0).groupBy("run").agg(F.max_by("point", F.log(uniform) / odds))
+        for run, point in drawn.collect():
+            runs[run].append(point)
+    return {run: centres for run, centres in runs.items() if centres}
+
+
+def _refined(points: DataFrame, runs: Runs) -> list[list[float]]:
+    """The centres of the cheapest run after Lloyd's steps. An emptied group restarts at the costliest point."""
+    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 12) for axis in range(len(FEATURES)))).alias("mean")
+    figures = [mean, F.sum("cost").alias("cost"), F.max(F.struct("cost", "point")).alias("worst")]
+    costs, finished = dict.fromkeys(runs, math.inf), []
+    while runs:
+        summary = sorted(_assigned(points, runs).groupBy("run", "group").agg(*figures).collect())
+        for run, centres in list(runs.items()):
+            groups = [row for row in summary if row.run == run]
+            cost, is_whole = float(f"{sum(group.cost for group in groups):.9g}"), len(groups) == len(centres)
+            if cost == 0 or (is_whole and cost >= (1 - TOLERANCE) * costs[run]):
+                finished.append((cost, run, runs.pop(run)))
+                continue
+            fresh = [max(group.worst for group in groups).point] * (len(centres) - len(groups))
+            costs[run], runs[run] = cost, [group.mean for group in groups] + fresh
+    return min(finished)[2] if finished else []
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

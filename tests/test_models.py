@@ -29,9 +29,9 @@ def grouping_cost(points, groups):
     return sum(((own := scaled[groups == group]).var(axis=0) * len(own)).sum() for group in set(groups))
 
 
-def learned_groups(spark, points, model_path, **options):
+def learned_groups(spark, points, model_path):
     stations = stations_at(spark, points)
-    climate.train(stations, model_path, **options)
+    climate.train(stations, model_path)
     return np.array([row[-1] for row in rows_of(climate.assign(stations, model_path))])
 
 
@@ -43,13 +43,13 @@ def test_few_stations_get_the_best_of_all_groupings(spark, tmp_path):
     assert grouping_cost(points, groups) == pytest.approx(min(grouping_cost(points, other) for other in groupings))
 
 
-def test_many_stations_are_grouped_well_from_a_coarse_summary(spark, tmp_path):
+def test_many_stations_are_grouped_well_and_alike_in_a_rerun(spark, tmp_path):
     draw = np.random.default_rng(2)
     centres, truth = draw.normal(size=(5, 3)) * 4, draw.choice(5, 4000, p=[0.7, 0.2, 0.05, 0.04, 0.01])
     points = centres[truth] + draw.normal(size=(4000, 3))
-    groups = learned_groups(spark, points, tmp_path / "first", max_cells=100)
+    groups = learned_groups(spark, points, tmp_path / "first")
     assert grouping_cost(points, groups) <= 1.01 * grouping_cost(points, truth)
-    assert list(learned_groups(spark, points, tmp_path / "again", max_cells=100)) == list(groups)
+    assert list(learned_groups(spark, points, tmp_path / "again")) == list(groups)
     assert rows_of(climate.assign(stations_at(spark, points[:1] + 1e-6), tmp_path / "first"))[0][-1] == groups[0]
 
 
@@ -59,6 +59,11 @@ def test_equal_stations_share_a_group_and_close_ones_need_not(spark, tmp_path):
     assert list(learned_groups(spark, points, tmp_path / "close")) == [0, 0, 1, 2, 3, 4]
 
 
+def test_an_emptied_group_starts_again(spark):
+    points = spark.createDataFrame([([x, 0.0, 0.0],) for x in (0.0, 1.0, 10.0, 11.0)], "point array<double>")
+    assert sorted(climate._refined(points, {0: [[5.0, 0, 0], [99.0, 0, 0]]})) == [[0.5, 0, 0], [10.5, 0, 0]]
+
+
 def test_the_forecast_beats_repeating_the_last_high(spark):
     forecasts = daily_high.forecast_daily_high(spark, sample_data("sf0.1"))
     rows = rows_of(forecasts)
