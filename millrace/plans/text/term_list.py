@@ -1,77 +1,48 @@
 """Validation against a maintained table of forbidden terms in place of the built-in words."""
 
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.strings import clean, longer_than
 from millrace.operators import messages
+from millrace.operators.joins import lookup_join
 from millrace.operators.messages import DEFAULT_RULES, Rules
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
-# No usable term is longer than a message, so this bounds the size of the broadcast.
-MAX_BROADCAST_TERMS = 50_000
+# A term is looked up by its first bytes, as many as the longest of these that it has.
+FRAGMENT_BYTES = (16, 8, 3, 1)
 
 
 def validate_against(
-    records: DataFrame,
-    blocked_terms: DataFrame,
-    max_length: int = DEFAULT_RULES.max_length,
-    max_broadcast_terms: int = MAX_BROADCAST_TERMS,
+    records: DataFrame, blocked_terms: DataFrame, max_length: int = DEFAULT_RULES.max_length
 ) -> DataFrame:
     """Each message's ``reason``, with the lowest-ranked term that a forbidden one contains.
 
-    Terms are cleaned like messages and match as literal substrings. A list of bounded length is
-    broadcast, so nothing is shuffled; a longer one is joined. Both ways give the same rows.
+    Terms are cleaned like messages and match as literal substrings. The list may have any length:
+    a message's short fragments are joined to the terms that begin with them, and only those terms
+    are tested. The length limit bounds the number of fragments.
     """
-    verdicts = messages.validate(records, Rules(max_length, forbidden_words=()))
-    term = F.col("matched_term")
+    term, text, width = F.col("matched_term"), F.col("bytes"), F.col("width")
     cleaned = blocked_terms.select("term_rank", clean(F.col("term")).alias("matched_term"))
-    terms = cleaned.where((term != "") & ~longer_than(term, max_length))
-    first_terms = terms.take(max_broadcast_terms + 1)
-    if 0 < len(first_terms) <= max_broadcast_terms:
-        matched = _scan_for_best_term(verdicts, first_terms)
-    else:
-        matched = _join_best_term(verdicts, terms)
-    reason = F.coalesce("reason", F.when(F.col("match").isNotNull(), "forbidden"))
-    return matched.select("seq", reason.alias("reason"), "match.term_rank", "match.matched_term")
-
-
-def _scan_for_best_term(verdicts: DataFrame, terms: list[Row]) -> DataFrame:
-    """An Aho-Corasick automaton reads each text once, however many terms there are."""
-    automaton = ahocorasick.Automaton()
-    for rank, term in sorted(terms, reverse=True):
-        automaton.add_word(term, (rank, term))
-    shared = verdicts.sparkSession.sparkContext.broadcast(automaton)
-
-    @F.arrow_udf("term_rank bigint, matched_term string")
-    def best_term(texts: pa.Array) -> pa.Array:
-        matcher = shared.value
-        matcher.make_automaton()
-        best = [min((match for _, match in matcher.iter(text)), default=None) for text in texts.to_pylist()]
-        return pa.array(best, pa.struct([("term_rank", pa.int64()), ("matched_term", pa.string())]))
+    usable = cleaned.where((term != "") & ~longer_than(term, max_length))
+    lead = F.coalesce(*(F.when(F.octet_length(term) >= size, size) for size in FRAGMENT_BYTES))
+    distinct = usable.groupBy(term).agg(F.min("term_rank").alias("term_rank"))
+    terms = materialize(distinct.withColumn("fragment", F.substring(term.cast("binary"), 1, lead)))
+    widths = terms.agg(F.collect_set(F.length("fragment"))).first()[0]
 
-    return verdicts.withColumn("match", best_term(F.when(F.col("reason").isNull(), F.col("clean_text")).otherwise("")))
-
-
-def _join_best_term(verdicts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Look up each substring that is as long as some term. The length limit bounds their number."""
-    terms = materialize(terms.groupBy("matched_term").agg(F.min("term_rank").alias("term_rank")))
-    lengths = terms.agg(F.collect_set(F.length("matched_term"))).first()[0]
-    text, length = F.col("clean_text"), F.col("length")
-    substrings = F.transform(F.sequence(F.lit(1), F.length(text) - length + 1), lambda at: text.substr(at, length))
-    matches = (
-        verdicts.where(F.col("reason").isNull())
-        .select("seq", text, F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
-        .where(length <= F.length(text))
-        .select("seq", F.explode(substrings).alias("matched_term"))
-        .join(terms, "matched_term")
-        .groupBy("seq")
-        .agg(F.min(F.struct("term_rank", "matched_term")).alias("match"))
+    verdicts = messages.validate(records, Rules(max_length, forbidden_words=()))
+    fragments = (
+        verdicts.select("seq", "reason", "clean_text", F.col("clean_text").cast("binary").alias("bytes"))
+        .withColumn("width", F.explode_outer(F.when(F.col("reason").isNull(), F.lit(widths).cast("array<int>"))))
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))))
+        .select("seq", "reason", "clean_text", F.substring(text, F.col("start"), width).alias("fragment"))
     )
-    return verdicts.join(matches, "seq", "left")
+    candidates = lookup_join(fragments, terms, ["fragment"], "left")
+    rank = F.min(F.when(F.col("clean_text").contains(term), F.col("term_rank"))).alias("term_rank")
+    matched = lookup_join(candidates.groupBy("seq", "reason").agg(rank), terms, ["term_rank"], "left")
+    reason = F.coalesce("reason", F.when(term.isNotNull(), "forbidden"))
+    return matched.select("seq", reason.alias("reason"), "term_rank", term)
 
 
 def validate_with_term_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import messages
+from millrace.operators import joins, messages
 from millrace.operators.messages import Rules
 from millrace.operators.records import route
 from millrace.plans.text.outcomes import sample_rejections
@@ -57,17 +57,19 @@ def test_a_record_takes_the_first_branch_that_holds(spark):
     assert_rows(routed.select(value, "topic"), [("ab", "a"), ("b", "b"), ("c", "rest"), (None, "rest")])
 
 
-def test_a_term_list_too_long_to_broadcast_gives_the_same_verdicts(spark, odd_dir):
-    records, terms = load(spark, odd_dir, "text_input"), load(spark, odd_dir, "blocked_terms")
-    assert_matches_sql(validate_against(records, terms, max_broadcast_terms=2), odd_dir, "validate_with_term_list")
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_a_very_long_term_list_gives_the_same_verdicts(spark, odd_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    absent = spark.range(1000, 61_000).select(-F.col("id"), F.concat(F.lit("spam"), "id"))
+    records, terms = load(spark, odd_dir, "text_input"), load(spark, odd_dir, "blocked_terms").union(absent)
+    assert_matches_sql(validate_against(records, terms), odd_dir, "validate_with_term_list")
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_the_lowest_rank_wins_among_overlapping_terms(spark, limit):
+def test_the_lowest_rank_wins_among_overlapping_terms(spark):
     terms = frame(spark, [(9, "ab"), (5, "abc"), (2, "cd"), (7, "AB"), (1, "\U0001f600x")], BLOCKED_TERM)
     records = values_log(spark, ["abcd", "abc", "ab", "spam", "a\U0001f600x"])
     assert_rows(
-        validate_against(records, terms, max_broadcast_terms=limit).drop("reason"),
+        validate_against(records, terms).drop("reason"),
         [(0, 2, "CD"), (1, 5, "ABC"), (2, 7, "AB"), (3, None, None), (4, 1, "\U0001f600X")],
     )
 
