@@ -45,6 +45,8 @@ STATION_STATE: Layout = (
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER_PARTS = r"(-?)(\d++)\.?(\d*+)[eE](.+)"
+_MAX_COUNT_DIGITS = 19
 _SCALAR = f"{_NUMBER}|{_STRING}|true|false|null"
 # No valid token holds a raw control character, so this one can separate them.
 _SEPARATOR = "\x1f"
@@ -132,9 +134,20 @@ def _bigint(token: Column) -> Column:
     return (
         F.when(token.isin("", "null"), 0)
         .when(token.startswith('"'), from_string)
-        .when(token.contains("e") | token.contains("E"), token.try_cast("double").try_cast("bigint"))
+        .when(token.isin("true", "false"), None)
+        .when(token.contains("e") | token.contains("E"), _without_exponent(token).try_cast("bigint"))
         .otherwise(F.substring_index(token, ".", 1).try_cast("bigint"))
     )
 
 
+def _without_exponent(number: Column) -> Column:
+    """The digits of a number's whole part, or null if too many. Moving the point is exact where a double is not."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, part) for part in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    length = F.length(digits) - F.length(fraction) + exponent.try_cast("double")
+    return F.when((digits == "") | (length <= 0), "0").when(
+        length <= _MAX_COUNT_DIGITS, F.concat(sign, F.rpad(digits, length.try_cast("int"), "0"))
+    )
+
+
 _READERS = {"string": _text, "double": _double, "bigint": _bigint}

@@ -52,6 +52,9 @@ def test_decoding_readings(spark):
 def test_decoding_counts(spark):
     counts = {"7": 7, "-7.9": -7, "1.5e1": 15, '"7"': 7, '" +7 "': 7, '""': 0, "null": 0, str(2**63 - 1): 2**63 - 1}
     counts |= dict.fromkeys([str(2**63), f'"{2**63}"', "1e30", '"7.0"', '"1e1"', '"NaN"', "true", "false"])
+    counts |= {"9.223372036854775808e18": None, "-9.223372036854775808e18": -(2**63), "9007199254740993e0": 2**53 + 1}
+    counts |= {"0.0012E+4": 12, "-199e-2": -1, "5e-1": 0}
+    counts |= {f"0e{'9' * 400}": 0, f"7e-{'9' * 30}": 0, "1e99999999999": None}
     cases = [(f'{{"tempCount":{token}}}', "error" if count is None else "ok", count) for token, count in counts.items()]
     decoded = decode(values_log(spark, [text for text, _, _ in cases]), STATION_STATE)
     assert_rows(decoded.select("record_value", "status", "temp_count"), cases)
