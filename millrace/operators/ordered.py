@@ -13,6 +13,8 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from millrace.operators.records import evaluate_once
 from millrace.session import shuffle_partitions
+from millrace.sources.scratch import cached, materialize
 
 # There are several slices per shuffle partition, and more if that would leave them too large.
 SLICES_PER_PARTITION = 4
@@ -27,6 +30,11 @@ ROWS_PER_SLICE = 5_000_000
 SAMPLES_PER_SLICE = 20
 # Bounds the sample, the cuts and the broadcast of slice totals, whatever the size of the data.
 MAX_SLICES = 16_000
+# By default JSON keeps milliseconds, and no cut could then fall among the rows of one millisecond.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,17 +106,18 @@ class KeyOrder:
 
     Building it reads the key and order columns of ``rows`` twice, to count and to sample. Any
     cheaper frame with about the same distribution will do, such as the log before decoding.
-    ``is_busy`` is true for the rows of keys that get cut.
+    Several orders can share one ``sample`` instead. ``is_busy`` is true for the rows of keys that get cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], sample: DataFrame | None = None):
         self._keys, self._by = list(keys), list(by)
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         key_hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(key_hash.alias("key_hash"), *by)
         positions = rows.select(self._position.alias("position"))
         self._position_type = positions.schema["position"].dataType.toNullable()
-        self._cuts = _busy_key_cuts(positions)
+        drawn = _sample(positions) if sample is None else sample.select(self._position.alias("position"))
+        self._cuts = _busy_key_cuts(drawn)
         self.is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -118,6 +127,27 @@ class KeyOrder:
         """
         if self._slice not in rows.columns:
             rows = self._with_slices(rows)
+        return self._scan(rows, rows.where(self.is_busy), columns)
+
+    @classmethod
+    def number(cls, rows: DataFrame, by: Sequence[str], **keys: Sequence[str]) -> DataFrame:
+        """Add a row number from 1 within each of several named groupings, all in the order ``by``.
+
+        However many there are, they share one count, one sample, and one aggregation of the slices' sizes.
+        """
+        with cached(_sample(rows.select(*dict.fromkeys(chain(by, *keys.values()))))) as sample:
+            orders = {name: cls(rows, own, by, sample) for name, own in keys.items()}
+        sliced = reduce(lambda frame, order: order._with_slices(frame), orders.values(), rows)
+        slices = {name: F.when(order.is_busy, F.struct(*order._keys, order._slice)) for name, order in orders.items()}
+        sizes = materialize(sliced.withColumns(slices).groupingSets([[name] for name in keys], *keys).count())
+        numbered = sliced.withColumn("_rows", F.lit(1))
+        for name, order in orders.items():
+            own = sizes.where(F.col(name).isNotNull()).select(f"{name}.*", F.col("count").alias("_rows"))
+            numbered = order._scan(numbered, own, {name: Sum(F.col("_rows"))})
+        return numbered.select(*rows.columns, *keys)
+
+    def _scan(self, rows: DataFrame, busy: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """``busy`` is the rows of busy keys, or any frame that gives the same totals per slice."""
         group = [*self._keys, self._slice]
         scanned = rows.withColumns({
             name: spec.in_order(spec.value).over(_frame(group, self._by, spec.reverse, spec.exclusive))
@@ -128,7 +158,7 @@ class KeyOrder:
                 {name: spec.combine(F.lit(None), F.col(name)) for name, spec in columns.items()}
             )
         same_slice = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group]
-        joined = scanned.join(F.broadcast(self._carried(rows, columns)), same_slice, "left")
+        joined = scanned.join(F.broadcast(self._carried(busy, columns)), same_slice, "left")
         return joined.withColumns(
             {name: spec.combine(F.col("_carried")[name], F.col(name)) for name, spec in columns.items()}
         ).drop("_carried")
@@ -149,13 +179,11 @@ class KeyOrder:
             rows = rows.withColumn(self._slice, index + F.when(is_beyond, 1).otherwise(0))
         return rows.drop("_position")
 
-    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _carried(self, busy: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What each slice of a busy key takes over: at most one row per cut plus one per busy key."""
         position = F.col(self._by[0]) if len(self._by) == 1 else F.struct(*self._by)
-        totals = (
-            rows.where(self.is_busy)
-            .groupBy(*self._keys, self._slice)
-            .agg(*(spec.in_any_order(spec.value, position).alias(name) for name, spec in columns.items()))
+        totals = busy.groupBy(*self._keys, self._slice).agg(
+            *(spec.in_any_order(spec.value, position).alias(name) for name, spec in columns.items())
         )
         carried = (
             spec.in_order(F.col(name)).over(_frame(self._keys, [self._slice], spec.reverse, True)).alias(name)
@@ -169,14 +197,16 @@ def scan(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **columns: Run
     return KeyOrder(rows, keys, by).scan(rows, **columns).select(*rows.columns, *columns)
 
 
-def _busy_key_cuts(positions: DataFrame) -> list[dict]:
+def _sample(rows: DataFrame) -> DataFrame:
+    count = rows.count()
+    slices = min(max(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, count // ROWS_PER_SLICE), MAX_SLICES)
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
+
+
+def _busy_key_cuts(sample: DataFrame) -> list[dict]:
     """Evenly spaced positions of a sorted sample, for the keys that span more than one of them."""
-    partitions = shuffle_partitions(positions.sparkSession)
-    rows = positions.count()
-    slices = min(max(partitions * SLICES_PER_PARTITION, rows // ROWS_PER_SLICE), MAX_SLICES)
-    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(rows, 1)), seed=0)
     ordered = F.sort_array(F.collect_list("position"))
     spaced = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    cuts = json.loads(sample.select(F.to_json(spaced)).first()[0])
+    cuts = json.loads(sample.select(F.to_json(spaced, _EXACT_TIMES)).first()[0])
     cuts_per_key = Counter(cut["key_hash"] for cut in cuts)
     return [cut for cut in cuts if cuts_per_key[cut["key_hash"]] > 1]

@@ -13,8 +13,7 @@ from millrace.sources.tables import load
 def counts_after_each(records: DataFrame) -> DataFrame:
     """The user's count and the overall total after each click, in order of ``seq``."""
     counted = clicks.all_clicks(records).select("seq", "record_key")
-    with_total = scan(counted, [], ["seq"], total_count=Sum(F.lit(1)))
-    with_both = KeyOrder(counted, ["record_key"], ["seq"]).scan(with_total, user_count=Sum(F.lit(1)))
+    with_both = KeyOrder.number(counted, ["seq"], total_count=[], user_count=["record_key"])
     user_count = F.when(F.col("record_key").isNotNull(), F.col("user_count"))
     return with_both.select("seq", "record_key", user_count.alias("user_count"), "total_count")
 
@@ -34,21 +33,14 @@ def answer_as_of(lookups: DataFrame, records: DataFrame) -> DataFrame:
     """Each distinct lookup's count over the clicks made up to its time, however late they arrived.
 
     Questions are sorted in among the clicks of their counter and read off a running count, so no
-    question is ever paired with a click.
+    question is ever paired with a click. The total is one more counter in the same order.
     """
-    is_question = F.col("is_question")
-
-    def answer(scope: str, keys: list[str]) -> DataFrame:
-        counted = clicks.all_clicks(records).dropna(subset=keys)
-        increments = counted.select(*keys, "ts", F.lit(False).alias("is_question"), F.col("seq").alias("id"))
-        in_scope = questions(lookups).where(F.col("scope") == scope)
-        asked = in_scope.select(*keys, "ts", F.lit(True).alias("is_question"), F.col("lookup_id").alias("id"))
-        order = KeyOrder(increments.union(asked), keys, ["ts", "is_question", "id"])
-        timeline = order.scan(increments.union(asked.distinct()), clicks=Sum(F.when(~is_question, 1)))
-        answers = timeline.where(is_question)
-        return answers.select(F.col("id").alias("lookup_id"), "ts", F.lit(scope).alias("scope"), "clicks")
-
-    return answer(USER_SCOPE, ["record_key"]).union(answer(TOTAL_SCOPE, []))
+    counter, is_question = ["scope", "record_key"], F.col("is_question")
+    increments = clicks.by_counter(records).select(*counter, "ts", F.lit(False).alias("is_question"), "seq")
+    asked = questions(lookups).select(*counter, "ts", F.lit(True), "lookup_id")
+    order = KeyOrder(increments.union(asked), counter, ["ts", "is_question", "seq"])
+    timeline = order.scan(increments.union(asked.distinct()), clicks=Sum(F.when(~is_question, 1)))
+    return timeline.where(is_question).select(F.col("seq").alias("lookup_id"), "ts", "scope", "clicks")
 
 
 def list_users(counts: DataFrame) -> DataFrame:

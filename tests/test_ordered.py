@@ -46,6 +46,15 @@ def test_no_window_holds_much_of_a_busy_key(spark, position):
     assert scanned.agg(F.max("rank")).first()[0] == 30_000
 
 
+@pytest.mark.parametrize("micros", [123_000, 123_456])
+def test_a_storm_of_resends_at_one_instant_is_sliced(spark, micros):
+    rows = spark.range(100_000).selectExpr("'guest' AS key", f"timestamp_micros({micros}) AS ts", "id AS seq")
+    scanned = KeyOrder(rows, ["key"], ["ts", "seq"]).scan(rows, rank=Sum(F.lit(1)))
+    windows = scanned.groupBy(*scanned.drop("seq", "rank").columns).count()
+    assert windows.agg(F.max("count")).first()[0] < 100_000 / 10
+    assert scanned.where("rank != seq + 1").isEmpty()
+
+
 def test_trailing_sums_match_brute_force(spark):
     draw = random.Random(0)
     events = [(draw.choice("aaab"), at(draw.randrange(-150, 150)), draw.randint(1, 9)) for _ in range(900)]

@@ -31,7 +31,6 @@ def operators(plan):
     ("name", "shuffles"),
     [
         ("route_records", 0),
-        ("validate_with_term_list", 0),
         ("parse_readings", 0),
         ("decode_averages_json", 0),
         ("station_averages", 1),
@@ -73,6 +72,19 @@ def test_windows_over_records_are_sliced(spark, odd_dir, explain, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("running_counts", "click_log", 1),
+        ("counts_as_of", "click_log", 2),
+        ("validate_with_term_list", "text_input", 1),
+    ],
+)
+def test_large_tables_are_scanned_no_more_than_needed(spark, odd_dir, explain, name, table, scans):
+    plan = explain(QUERIES[name](spark, odd_dir))
+    assert plan.count(f"{table}.parquet") == scans and "Python" not in plan
+
+
 def test_the_search_for_a_slice_stays_short_with_many_slices(spark, explain):
     large = spark.newSession()
     large.conf.set("spark.sql.shuffle.partitions", "200")
