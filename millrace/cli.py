@@ -25,8 +25,9 @@ EXIT_NOT_READY = 3
 _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, str | None: str}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
+    """Run one command, by default one of the library's own. Another parser is built with ``add_command``."""
+    arguments = vars((parser or _parser()).parse_args(argv))
     run, save, rows = (arguments.pop(name, None) for name in ("run", "save", "rows"))
     if run is None:
         for name, query in all_queries().items():
@@ -54,11 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     top_level = parser.add_subparsers(required=True, metavar="COMMAND")
     top_level.add_parser("list", help="List the ready-made queries.")
     for name, function in commands.TOP_LEVEL.items():
-        _add_command(top_level, function, name)
+        add_command(top_level, function, name)
 
     def add_group(name: str, summary: str, functions: list[Callable]) -> list[argparse.ArgumentParser]:
         group = top_level.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
-        return [_add_command(group, function) for function in functions]
+        return [add_command(group, function) for function in functions]
 
     add_group("batch", "Run one batch job.", commands.BATCH_JOBS)
     add_group("model", "Apply a saved model; with --train, learn and save it first.", commands.MODELS)
@@ -71,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_command(group, function: Callable, name: str | None = None) -> argparse.ArgumentParser:
+def add_command(group, function: Callable, name: str | None = None) -> argparse.ArgumentParser:
     """A command whose options are the function's required parameters and its plain optional ones."""
     name = name or function.__name__.removeprefix("start_").replace("_", "-")
     command = group.add_parser(name, help=_summary(function), description=inspect.getdoc(function))
