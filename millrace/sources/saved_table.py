@@ -76,23 +76,19 @@ class SavedTable:
         """The values of the partition column that have rows, as text."""
         return sorted(set(map(_partition_of, self.version().folders)))
 
-    def read(self, partitions: Collection | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. The frame stays on this version, whatever is written later.
+    def read(
+        self, partitions: Collection | None = None, matching: DataFrame | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one. The frame stays on it, whatever is written later.
 
         They can be narrowed to some ``partitions``, and to the rows that agree with one of
         ``matching``. In a keyed table, the columns of that frame must follow from the key.
         """
-        version = self.version()
+        version = version or self.version()
         names = None if partitions is None else set(map(str, partitions))
         folders = [folder for folder in version.folders if names is None or _partition_of(folder) in names]
         return _live(self._changes(version, folders, matching))
 
-    def last_written(self) -> DataFrame:
-        """The rows that the latest write added."""
-        version = self.version()
-        added = [folder for folder, age in version.folders.items() if (_version_of(folder), age) == (version.number, 0)]
-        return _live(self._changes(version, added))
-
     def unused_paths(self) -> list[str]:
         """What is left of past versions and failed writes, for a retention job to remove."""
         version = self.version()

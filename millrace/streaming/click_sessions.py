@@ -1,49 +1,59 @@
 """Each user's visits, kept current even when a late click joins two of them.
 
 Spark's session windows need a watermark, which would drop late clicks, and take all of a user's
-clicks in one task. Here sessions live in a saved table, and a batch reopens those that it may touch.
+clicks in one task. Here clicks are first reduced to spans where they are read, and each user's sessions
+are keyed state. The calendar bounds their number, not the traffic, and a batch reads only the state of
+its own users.
 """
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from millrace.functions.times import micros, micros_between, period_number, shifted, utc_date
+from millrace.functions.times import micros, period_number, utc_date
 from millrace.operators import clicks
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.sources.scratch import cached
+from millrace.sources.shipping import ship_library
+from millrace.streaming.combine import combine_in_tasks
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 SESSION_GAP = timedelta(minutes=30)
-_KEYS = ["user_name", "last_ts"]
-
-
-def to_spans(user_clicks: DataFrame, gap: timedelta) -> DataFrame:
-    """One span per user and period as long as the gap. Clicks that close always share a session."""
-    return (
-        user_clicks.groupBy("user_name", period_number("ts", gap).alias("period"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("clicks"))
-        .drop("period")
-    )
-
-
-def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each user's spans that overlap or are at most the gap apart.
-
-    A user has a few spans per period at most, so the calendar bounds the window, not the traffic.
-    """
-    in_order = Window.partitionBy("user_name").orderBy("first_ts")
-    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(micros_between(reached, "first_ts") > micros(gap), F.lit(True))
-    return (
-        spans.withColumn("opening", F.when(opens, F.col("first_ts")))
-        .withColumn("first_ts", F.max("opening").over(in_order))
-        .groupBy("user_name", "first_ts")
-        .agg(F.max("last_ts").alias("last_ts"), F.sum("clicks").alias("clicks"))
-        .withColumn("last_date", utc_date("last_ts"))
+_SPAN = ["first", "last", "clicks"]
+
+
+def session_changes(user_clicks: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that each batch of a stream creates or changes, and with 0 clicks those that it supersedes."""
+
+    def update(key: tuple[str], spans: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        sessions = before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_SPAN))
+        for part in spans:
+            added = np.column_stack([part[name].to_numpy() for name in _SPAN])
+            sessions = _joined(np.vstack([sessions, added]), micros(gap))
+        state.update((sessions.astype("<i8").tobytes(),))
+        changed = set(map(tuple, sessions.tolist())) - set(map(tuple, before.tolist()))
+        ends = set(sessions[:, 1].tolist())
+        superseded = [(first, last, 0) for first, last, _ in before.tolist() if last not in ends]
+        yield pd.DataFrame([(*key, *session) for session in (*changed, *superseded)], columns=["user_name", *_SPAN])
+
+    # Clicks within one period as long as the gap always share a session.
+    instant = F.unix_micros("ts")
+    singles = {"period": period_number("ts", gap), "first": instant, "last": instant, "clicks": F.lit(1).cast("long")}
+    spans = combine_in_tasks(
+        user_clicks.withColumns(singles), ["user_name", "period"], first="min", last="max", clicks="sum"
+    ).drop("period")
+    ship_library(user_clicks.sparkSession)
+    changes = spans.groupBy("user_name").applyInPandasWithState(
+        update, spans.schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
     )
+    times = (F.timestamp_micros(name).alias(f"{name}_ts") for name in ("first", "last"))
+    return changes.select("user_name", *times, "clicks").withColumn("last_date", utc_date("last_ts"))
 
 
 def start_click_sessions(
@@ -55,25 +65,21 @@ def start_click_sessions(
     gap: timedelta = SESSION_GAP,
 ) -> Job:
     """Keep a saved table of sessions, in folders by the date of their last click."""
-    table = KeyedTable(spark, output, _KEYS, partition_by="last_date")
+    table = KeyedTable(spark, output, ["user_name", "last_ts"], partition_by="last_date")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.upsert(join_spans(to_spans(batch, gap), gap), batch_id)
-            return
-        with cached(to_spans(batch, gap)) as spans, cached(_within_reach(table, spans, gap)) as reopened:
-            sessions = join_spans(spans.unionByName(reopened.drop("last_date")), gap)
-            table.upsert(sessions, batch_id, deletes=reopened.join(sessions, _KEYS, "left_anti"))
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        with cached(changes):
+            table.upsert(changes.where("clicks > 0"), batch_id, deletes=changes.where("clicks = 0"))
 
-    user_clicks = clicks.user_clicks(open_log(spark, source).stream()).select("user_name", "ts")
-    return start("click-sessions", user_clicks, write_batch, [table], checkpoint, every)
+    changes = session_changes(clicks.user_clicks(open_log(spark, source).stream()), gap)
+    return start("click-sessions", changes, write_batch, [table], checkpoint, every)
 
 
-def _within_reach(table: KeyedTable, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The saved sessions of these users, except on dates too early for any of the spans to reach."""
-    earliest = spans.agg(utc_date(shifted(F.min("first_ts"), -gap))).first()[0]
-    dates = [date for date in table.partitions() if earliest and date >= earliest.isoformat()]
-    return table.read(dates, matching=spans.select("user_name").distinct())
+def _joined(spans: np.ndarray, gap: int) -> np.ndarray:
+    """Join the spans that overlap or are at most the gap apart."""
+    first, last, count = spans[np.argsort(spans[:, 0])].T
+    opens = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > gap))
+    return np.column_stack([first[opens], np.maximum.reduceat(last, opens), np.add.reduceat(count, opens)])
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_date, utc_hour_start
 from millrace.operators import clicks
-from millrace.operators.records import distinct_values, union
+from millrace.operators.records import union
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
 from millrace.sources.scratch import cached
+from millrace.streaming.combine import combine_in_tasks
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 
@@ -17,30 +18,19 @@ def start_distinct_clicks(
 ) -> Job:
     """Publish each user's distinct clicks and resends to a saved table as they change.
 
-    Records equal in time, user and value are one click. Remembering every click for good would
-    outgrow the executors' state stores, so they are kept in folders by date. A resend has the date of
-    its original, and a batch reads only the dates that it touches.
+    Records equal in time, user and value are one click. Every click is remembered in keyed state, so a
+    resend is recognised however late it comes, at the cost of one lookup.
     """
     table = KeyedTable(spark, output, ["user_name"])
-    seen = SavedTable(spark, f"{checkpoint}/clicks", partition_by="event_date")
-    user_clicks = clicks.user_clicks(open_log(spark, source).stream()).select(
-        "user_name", "ts", "record_value", utc_date("ts").alias("event_date")
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if seen.exists():
-            known = seen.read(distinct_values(batch, "event_date"), matching=fresh)
-            fresh = fresh.join(known, batch.columns, "left_anti")
-        seen.append(seen.clustered(fresh), batch_id)
-        # Every record counts as a resend, and each click's first arrival takes one of those back.
-        changes = union([
-            batch.select("user_name", F.lit(0).alias("clicks"), F.lit(1).alias("resends")),
-            seen.last_written().select("user_name", F.lit(1).alias("clicks"), F.lit(-1).alias("resends")),
-        ])
-        table.merge(changes, [F.sum(name).alias(name) for name in ("clicks", "resends")], batch_id)
-
-    return start("distinct-clicks", user_clicks, write_batch, [table], checkpoint, every)
+    records = clicks.user_clicks(open_log(spark, source).stream())
+    first_arrivals = combine_in_tasks(records, ["user_name", "ts", "record_value"]).dropDuplicates()
+    # Every record counts as a resend, and each click's first arrival takes one of those back.
+    changes = union([
+        records.select("user_name", F.lit(0).alias("clicks"), F.lit(1).alias("resends")),
+        first_arrivals.select("user_name", F.lit(1).alias("clicks"), F.lit(-1).alias("resends")),
+    ])
+    counts = changes.groupBy("user_name").agg(*(F.sum(name).alias(name) for name in ("clicks", "resends")))
+    return start("distinct-clicks", counts, table.upsert, [table], checkpoint, every)
 
 
 def start_hourly_clicks(
@@ -48,16 +38,16 @@ def start_hourly_clicks(
 ) -> Job:
     """Keep a saved table of clicks per user and UTC hour, correcting past hours for late clicks.
 
-    The table is the only state. A batch reads just the dates that it touches, so history is free.
+    The counts are keyed state, so a batch writes the hours that it changes without reading the table.
     """
     table = KeyedTable(spark, output, ["user_name", "hour_start", "event_date"], partition_by="event_date")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = {"hour_start": utc_hour_start("ts"), "event_date": utc_date("ts"), "clicks": F.lit(1)}
-        table.merge(batch.withColumns(hours), [F.sum("clicks").alias("clicks")], batch_id)
-
-    user_clicks = clicks.user_clicks(open_log(spark, source).stream()).select("user_name", "ts")
-    return start("hourly-clicks", user_clicks, write_batch, [table], checkpoint, every)
+    hours = (
+        clicks.user_clicks(open_log(spark, source).stream())
+        .groupBy("user_name", utc_hour_start("ts").alias("hour_start"))
+        .agg(F.count("*").alias("clicks"))
+        .withColumn("event_date", utc_date("hour_start"))
+    )
+    return start("hourly-clicks", hours, table.upsert, [table], checkpoint, every)
 
 
 def start_leaderboard(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.clicks import classify_updates
+from millrace.operators.records import union
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import cached, scratch_folder
 from millrace.sources.tables import table_path
 from millrace.streaming.runner import CATCH_UP, DEFAULT_PACE, Job, Pace, start
 
@@ -22,16 +23,19 @@ def start_count_table(
     """Apply published counts and deletions to a saved table; the highest ``seq`` of a key decides.
 
     A deleted key is remembered with a null count, so an older update can never revive it. Keyless
-    records and bad values go to the quarantine log.
+    records and bad values go to the quarantine log. Each key's deciding update is keyed state, so a
+    batch never reads the table.
     """
     table, rejects = KeyedTable(spark, output, ["record_key"]), open_log(spark, quarantine)
+    updates, is_faulty = classify_updates(open_log(spark, source).stream()), F.col("fault").isNotNull()
+    current, faulty = _usable(updates).groupBy("record_key").agg(*_newest()), updates.where(is_faulty).drop("clicks")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rejects.append(batch.where(F.col("fault").isNotNull()).drop("clicks"), batch_id)
-        table.merge(_usable(batch), _newest(), batch_id)
+        with cached(batch):
+            rejects.append(batch.where(is_faulty).select(*faulty.columns), batch_id)
+            table.upsert(batch.where(~is_faulty).select(*current.columns), batch_id)
 
-    updates = classify_updates(open_log(spark, source).stream())
-    return start("count-table", updates, write_batch, [table, rejects], checkpoint, every)
+    return start("count-table", union([current, faulty]), write_batch, [table, rejects], checkpoint, every)
 
 
 def read_count_table(spark: SparkSession, output: str) -> DataFrame:

@@ -1,43 +1,59 @@
 """Whether each acknowledged click request shows up in the click log in time.
 
 A stream-to-stream join needs watermarks, which would drop late matches, and pairs every request
-with every click near it. Here both sides are kept in folders by date, and a batch judges again only
-the requests that it can affect.
+with every click near it. Here the state is keyed by user and by a period as long as the patience. Each
+such cell holds its requests and every click that could serve them, so a batch reads and judges only the
+cells that it touches, however late its records are.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import micros, micros_between, period_number, shifted, utc_date
+from millrace.functions.times import micros, micros_between, period_number, utc_date
 from millrace.operators import clicks
-from millrace.operators.ordered import Last, scan
-from millrace.operators.records import distinct_values, union
+from millrace.operators.records import evaluate_once, union
 from millrace.sources.logs import Log, open_log
-from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
-from millrace.sources.scratch import cached
+from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.sources.tables import CLICK_REQUEST
+from millrace.streaming.combine import combine_in_tasks
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 PATIENCE = timedelta(seconds=2)
-_REQUEST = ["request_id", "user_name", "ts", "period", "event_date"]
 
 
-def judge_requests(events: DataFrame, patience: timedelta) -> DataFrame:
-    """Give each request among the events the user's next click, if it comes within the patience.
+def judge_requests(requests: DataFrame, records: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
+    """Give each distinct request the user's next click, if it comes within the patience. Also takes streams.
 
-    Events have a ``request_id`` or a ``click_seq``. Nulls sort first, so a request precedes the clicks
-    of its own instant.
+    Of the clicks at one instant only the first can serve, so a storm of resends is thinned out at once.
     """
-    click = F.when(F.col("click_seq").isNotNull(), F.struct("ts", "click_seq"))
-    paired = scan(events, ["user_name"], ["ts", "click_seq", "request_id"], next=Last(click, reverse=True))
+    period = period_number("ts", patience)
+    user_clicks = combine_in_tasks(clicks.user_clicks(records), ["user_name", "ts"], seq="min")
+    events = union([
+        requests.select("request_id", clicks.request_user().alias("user_name"), "ts", period.alias("period")),
+        user_clicks.withColumn("period", F.explode(F.array(period, period - 1))),
+    ])
+    # Nulls sort first, so a request precedes the clicks of its own instant.
+    in_order = F.sort_array(F.collect_set(F.struct("ts", "seq", "request_id")))
+    cells = events.groupBy("user_name", "period").agg(in_order.alias("events"))
+    cells = evaluate_once(cells, clicks=F.filter("events", lambda event: event["request_id"].isNull()))
+
+    def with_next_click(request: Column, earlier_requests: Column) -> Column:
+        earlier_clicks = request["place"] - earlier_requests
+        return request.withField("next", F.get("clicks", earlier_clicks))
+
+    placed = F.transform("events", lambda event, place: event.withField("place", place))
+    paired = F.transform(F.filter(placed, lambda event: event["request_id"].isNotNull()), with_next_click)
     delay = micros_between("ts", "next.ts")
     delivered = F.coalesce(delay <= micros(patience), F.lit(False))
-    return paired.where(F.col("request_id").isNotNull()).select(
-        *_REQUEST,
+    return cells.select("user_name", F.inline(paired)).select(
+        "request_id",
+        "user_name",
+        "ts",
+        utc_date("ts").alias("event_date"),
         delivered.alias("delivered"),
-        F.when(delivered, F.col("next.click_seq")).alias("click_seq"),
+        F.when(delivered, F.col("next.seq")).alias("click_seq"),
         F.when(delivered, delay).alias("delay_us"),
     )
 
@@ -52,38 +68,10 @@ def start_request_delivery(
     patience: timedelta = PATIENCE,
 ) -> Job:
     """Keep a saved table with a verdict for each request, corrected when a late click arrives."""
-    verdicts = KeyedTable(spark, output, ["request_id"], partition_by="event_date")
-    seen_clicks = SavedTable(spark, f"{checkpoint}/clicks", partition_by="event_date")
+    table = KeyedTable(spark, output, ["request_id"], partition_by="event_date")
     request_stream = open_log(spark, requests).stream(CLICK_REQUEST)
-    click_stream = clicks.user_clicks(open_log(spark, source).stream())
-    events = union([
-        request_stream.select("request_id", clicks.request_user().alias("user_name"), "ts"),
-        click_stream.select(F.col("seq").alias("click_seq"), "user_name", "ts"),
-    ]).withColumns({"period": period_number("ts", patience), "event_date": utc_date("ts")})
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new_clicks = batch.where(F.col("click_seq").isNotNull()).drop("request_id")
-        affected = [batch.where(F.col("request_id").isNotNull()), *_near(verdicts, new_clicks, -patience)]
-        with cached(union(affected).select(*_REQUEST).distinct()) as pending:
-            on_same_dates = new_clicks.where(F.col("event_date").isin(_dates(pending, patience)))
-            with cached(union([pending, on_same_dates, *_near(seen_clicks, pending, patience)])) as candidates:
-                verdicts.upsert(judge_requests(candidates, patience), batch_id)
-        seen_clicks.append(new_clicks, batch_id)
-
-    return start("request-delivery", events, write_batch, [verdicts], checkpoint, every)
-
-
-def _dates(events: DataFrame, reach: timedelta) -> list[date]:
-    return distinct_values(events, F.explode(F.array(utc_date("ts"), utc_date(shifted("ts", reach)))))
-
-
-def _near(table: SavedTable, events: DataFrame, reach: timedelta) -> list[DataFrame]:
-    """Any saved rows of the same user in an event's own period, or in the one that it reaches into."""
-    if not table.exists():
-        return []
-    periods = F.array("period", period_number(shifted("ts", reach), abs(reach)))
-    wanted = events.select("user_name", F.explode(periods).alias("period")).distinct()
-    return [table.read(_dates(events, reach), matching=wanted)]
+    verdicts = judge_requests(request_stream, open_log(spark, source).stream(), patience)
+    return start("request-delivery", verdicts, table.upsert, [table], checkpoint, every)
 
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

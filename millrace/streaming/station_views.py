@@ -51,16 +51,13 @@ def start_latest_readings(
 ) -> Job:
     """Keep a saved table of each station's finite reading with the greatest time, then ``seq``.
 
-    Merging by maximum means that neither late readings nor the order of batches can set it back.
+    The maximum is keyed state, so neither late readings nor the order of batches can set it back, and
+    a batch never reads the table.
     """
     table = KeyedTable(spark, output, ["station"])
     finite = parse_lines(open_log(spark, source).stream()).where(has_finite_numbers())
-    candidates = finite.select("station", F.struct("ts", "seq", "temperature", "humidity").alias("reading"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, [F.max("reading").alias("reading")], batch_id)
-
-    return start("latest-readings", candidates, write_batch, [table], checkpoint, every)
+    newest = finite.groupBy("station").agg(F.max(F.struct("ts", "seq", "temperature", "humidity")).alias("reading"))
+    return start("latest-readings", newest, table.upsert, [table], checkpoint, every)
 
 
 def read_latest_readings(spark: SparkSession, output: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """Taking over from an earlier run of which only the published state is left.
 
-The earlier state is the first version of a saved table, so it is loaded once however often the job
-restarts. Each batch is then added to the rows that it touches.
+The earlier state is copied into the checkpoint once, and enters the aggregation as a second stream. It
+thus counts once however often the job restarts, and a batch writes the rows that it changes without
+reading the table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import clicks, readings
 from millrace.operators.clicks import TOTAL_KEY, TOTAL_SCOPE, USER_SCOPE
 from millrace.plans.weather.state import classify_state_updates, current_state
-from millrace.sources.logs import Log, open_log
+from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.sources.tables import RECORD, read_parquet
 from millrace.streaming.count_table import last_published_counts
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 _SUMS = ["temp_sum", "temp_count", "humidity_sum", "humidity_count"]
+_EARLIER_SUMS = "station string, temp_sum double, temp_count bigint, humidity_sum double, humidity_count bigint"
+_EARLIER_COUNTS = "scope string, record_key string, restored bigint, added bigint"
 
 
 def start_weather_takeover(
@@ -24,17 +29,12 @@ def start_weather_takeover(
 ) -> Job:
     """Carry station averages on from the change log of an earlier run over new sensor lines."""
     table = KeyedTable(spark, output, ["station"])
-    added = readings.hot_in_fahrenheit(readings.parse_lines(open_log(spark, source).stream()))
-    if not table.exists():
-        restored = current_state(classify_state_updates(read_parquet(spark, earlier, RECORD)))
-        table.replace(restored.select("station", *_SUMS).withColumns({"restored": F.lit(True), "added": F.lit(False)}))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = readings.station_sums(batch).withColumns({"restored": F.lit(False), "added": F.lit(True)})
-        flags = [F.bool_or(name).alias(name) for name in ("restored", "added")]
-        table.merge(sums, [*(F.sum(name).alias(name) for name in _SUMS), *flags], batch_id)
-
-    return start("weather-takeover", added, write_batch, [table], checkpoint, every)
+    hot = readings.hot_in_fahrenheit(readings.parse_lines(open_log(spark, source).stream()))
+    added = hot.select("station", "temperature", F.lit(1), "humidity", F.lit(1), F.lit(True))
+    restored = _restored(spark, earlier, checkpoint, _earlier_sums, _EARLIER_SUMS).withColumn("is_new", F.lit(False))
+    flags = [F.bool_or(~F.col("is_new")).alias("restored"), F.bool_or("is_new").alias("added")]
+    sums = restored.union(added).groupBy("station").agg(*(F.sum(name).alias(name) for name in _SUMS), *flags)
+    return start("weather-takeover", sums, table.upsert, [table], checkpoint, every)
 
 
 def read_resumed_averages(spark: SparkSession, output: str) -> DataFrame:
@@ -48,15 +48,10 @@ def start_click_takeover(
 ) -> Job:
     """Carry user counts and the total on from the counts that an earlier run published."""
     table = KeyedTable(spark, output, ["scope", "record_key"])
-    added = clicks.by_counter(open_log(spark, source).stream().select("record_key", "record_value"))
-    if not table.exists():
-        table.replace(_earlier_counts(read_parquet(spark, earlier, RECORD)))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.withColumns({"restored": F.lit(0), "added": F.lit(1)})
-        table.merge(increments, [F.sum(name).alias(name) for name in ("restored", "added")], batch_id)
-
-    return start("click-takeover", added, write_batch, [table], checkpoint, every)
+    added = clicks.by_counter(open_log(spark, source).stream()).select(*table.keys, F.lit(0), F.lit(1))
+    restored = _restored(spark, earlier, checkpoint, _earlier_counts, _EARLIER_COUNTS)
+    counts = restored.union(added).groupBy(*table.keys).agg(*(F.sum(n).alias(n) for n in ("restored", "added")))
+    return start("click-takeover", counts, table.upsert, [table], checkpoint, every)
 
 
 def read_resumed_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -64,6 +59,19 @@ def read_resumed_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output).withColumn("clicks", F.col("restored") + F.col("added"))
 
 
+def _restored(
+    spark: SparkSession, earlier: str, checkpoint: str, restore: Callable[[DataFrame], DataFrame], schema: str
+) -> DataFrame:
+    log = FileLog(spark, f"{checkpoint}/restored")
+    if not log.has_batch(0):
+        log.append(restore(read_parquet(spark, earlier, RECORD)), 0)
+    return log.stream(schema).drop("batch_id")
+
+
+def _earlier_sums(updates: DataFrame) -> DataFrame:
+    return current_state(classify_state_updates(updates)).select("station", *_SUMS)
+
+
 def _earlier_counts(updates: DataFrame) -> DataFrame:
     """Published counts carry no scope, so the total's key is taken as the total. It is 0 if absent."""
     is_total = F.col("record_key") == TOTAL_KEY

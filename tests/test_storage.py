@@ -4,17 +4,17 @@ import random
 import shutil
 from collections import Counter, defaultdict
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from millrace.errors import MillraceError, NotReady, OutputConflict, SourceError
+from millrace.errors import NotReady, OutputConflict, SourceError
 from millrace.plans.logs.sharding import write_records
 from millrace.sources import saved_table
 from millrace.sources.logs import FileLog
 from millrace.sources.saved_table import KeyedTable, SavedTable, read_table
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import Scratch, scratch_folder
 from millrace.sources.sharded_log import ShardedLog
 from millrace.sources.tables import RECORD, read_parquet
 from tests.odd_tables import odd_tables
@@ -38,11 +38,24 @@ def test_a_missing_source_or_column_is_named(spark, tmp_path):
         read_parquet(spark, tmp_path, RECORD)
 
 
-def test_scratch_space_is_shared_and_never_local_on_a_cluster(spark):
+def test_scratch_space_is_the_checkpoint_folder_or_else_the_warehouse(spark, tmp_path, monkeypatch):
     assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(MillraceError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(spark, "test").startswith(str(tmp_path))
+
+
+def test_scratch_tables_go_when_released_or_when_their_block_ends(spark, rows):
+    def folders():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+    before = folders()
+    with pytest.raises(PySparkException, match="made-up failure"), Scratch() as scratch:
+        first, second = (scratch.materialize(rows(("a", 1, n))) for n in (1, 2))
+        scratch.release(first)
+        assert len(folders() - before) == 1 and second.first().n == 2
+        scratch.materialize(failing(second))
+    assert folders() == before
 
 
 def test_a_file_log_takes_each_batch_once_and_whole(spark, tmp_path, rows):
@@ -73,7 +86,6 @@ def test_readers_keep_their_version_and_never_see_a_failed_write(spark, tmp_path
     table.append(rows(("c", 2, 2), ("d", 1, 2)), replacing=[2])
     assert_rows(first, [("a", 1, 1), ("b", 2, 1)])
     assert_rows(table.read(), [("a", 1, 1), ("c", 2, 2), ("d", 1, 2)])
-    assert_rows(table.last_written(), [("c", 2, 2), ("d", 1, 2)])
 
 
 def test_a_table_works_on_after_its_unused_paths_are_removed(spark, tmp_path, rows):
@@ -122,7 +134,6 @@ def test_many_appends_leave_few_folders(spark, tmp_path, rows, monkeypatch):
     table = SavedTable(spark, tmp_path, partition_by="day")
     for n in range(16):
         table.append(rows(("a", 1, n)))
-        assert_rows(table.last_written(), [("a", 1, n)])
     assert_rows(table.read(), [("a", 1, n) for n in range(16)])
     assert len(table.version().folders) <= 5
 
