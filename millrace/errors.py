@@ -13,6 +13,10 @@ class OutputConflict(MillraceError):
     """An output holds another writer's work, so going on would lose or double records."""
 
 
+class OutOfOrder(MillraceError):
+    """Records arrived in an order for which a job cannot give the right answer."""
+
+
 class NotReady(MillraceError):
     """Nothing has been saved yet. This differs from saved state that is empty."""
 

@@ -94,9 +94,9 @@ def means() -> list[Column]:
     return [F.avg("temperature").alias("temp_average"), F.avg("humidity").alias("humidity_average")]
 
 
-def station_sums(readings: DataFrame) -> DataFrame:
+def station_sums(readings: DataFrame, *more_keys: str) -> DataFrame:
     """Sums and counts per station. They merge, so a busy station is reduced before the shuffle."""
-    return readings.groupBy("station").agg(
+    return readings.groupBy("station", *more_keys).agg(
         F.sum("temperature").alias("temp_sum"),
         F.count("*").alias("temp_count"),
         F.sum("humidity").alias("humidity_sum"),

@@ -10,6 +10,7 @@ from millrace.functions.strings import decode_utf8
 from millrace.sources.tables import RECORD
 
 SCHEME = "kafka://"
+OFFSET_BITS = 48
 
 
 class BrokerTopic:
@@ -28,15 +29,17 @@ class BrokerTopic:
         self.write_options = {"topic": topic, "kafka.acks": "all", **shared}
 
     def stream(self, schema: str = RECORD) -> DataFrame:
-        """Records with their offset as ``seq``, which orders them within one partition only.
+        """Records with their ``partition``, and a ``seq`` that is unique across partitions.
 
+        It holds the partition above the offset, so ``(ts, seq)`` orders by time, partition and offset.
         Any other schema, such as that of click requests, is read from JSON values.
         """
         records = self._subscribe().select(
-            F.col("offset").alias("seq"),
+            (F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")).alias("seq"),
             F.col("timestamp").alias("ts"),
             decode_utf8(F.col("key")).alias("record_key"),
             decode_utf8(F.col("value")).alias("record_value"),
+            "partition",
         )
         if schema == RECORD:
             return records

@@ -3,7 +3,9 @@
 import re
 from collections.abc import Mapping, Sequence
 from typing import Protocol, runtime_checkable
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,14 @@ class FileLog:
         """All records so far. Those appended here also have their ``batch_id``."""
         return self._spark.read.schema(f"{schema}, batch_id bigint").parquet(str(self.root))
 
+    def count_besides(self, files: DataFrame) -> int:
+        """How many records lie in files other than those of ``path``. Only these are opened."""
+        reader = self._spark.read.format(self._format).options(**self._options)
+        reader = reader if self._format == "text" else reader.schema(RECORD)
+        present = pa.table({"path": pa.array(reader.load(str(self.root)).inputFiles(), pa.string())})
+        others = [unquote(row.path) for row in self._spark.createDataFrame(present).subtract(files).collect()]
+        return reader.load(others).count() if others else 0
+
     def last_published(self, keys: Sequence[str], schema: str) -> DataFrame:
         """Each key's current row in a log of updates, in which a batch holds a key at most once."""
         return latest(self.read(schema), keys, by="batch_id").drop("batch_id")

@@ -1,6 +1,7 @@
-"""Reading a streaming aggregation's state from its checkpoint, without touching its input."""
+"""Reading what a streaming job has saved in its checkpoint, without touching its input."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +13,54 @@ from millrace.errors import NotReady, StateUnreadable
 from millrace.sources.storage import Location
 
 
+class Ledger:
+    """A few running totals of a job, saved with each batch before Spark commits it.
+
+    They thus agree with the job's outputs after any crash, and reading them takes one small file.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self._spark, self._checkpoint = spark, checkpoint
+
+    def save(self, batch_id: int, totals: Mapping[str, int]) -> None:
+        """Record the totals after a batch, unless an earlier attempt has."""
+        if not self._entry(batch_id).exists():
+            self._entry(batch_id).publish_text(json.dumps(totals))
+
+    def after(self, batch_id: int) -> dict[str, int]:
+        """The totals after a batch; none before the first. A gap raises ``StateUnreadable``."""
+        try:
+            return json.loads(self._entry(batch_id).read_text()) if batch_id >= 0 else {}
+        except (Py4JJavaError, ValueError) as error:
+            raise StateUnreadable(f"Cannot read the totals of batch {batch_id} in {self._checkpoint}") from error
+
+    def committed(self) -> dict[str, int]:
+        """The totals after the last completed batch. Raises ``NotReady`` before the first."""
+        return self.after(_completed_batch(self._spark, self._checkpoint))
+
+    def _entry(self, batch_id: int) -> Location:
+        return Location(self._spark, self._checkpoint) / f"totals/{batch_id:012d}.json"
+
+
+def last_commit(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of a job's last completed batch, if it has one."""
+    names = (Location(spark, checkpoint) / "commits").glob("*")
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The ``path`` of each file that a job with one file source has processed in a completed batch."""
+    root, batch_id, logs = Location(spark, checkpoint), last_commit(spark, checkpoint), []
+    if batch_id is not None:
+        reached = json.loads((root / f"offsets/{batch_id}").read_text().splitlines()[-1])["logOffset"]
+        # Spark lists each batch's files, and now and then compacts the lists into one.
+        while reached >= 0 and not (root / f"sources/0/{reached}.compact").exists():
+            logs.append(f"{root}/sources/0/{reached}")
+            reached -= 1
+        logs += [f"{root}/sources/0/{reached}.compact"] if reached >= 0 else []
+    return spark.read.schema("path string").json(logs).dropna()
+
+
 def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str], **values: str) -> DataFrame:
     """Every key's aggregates after the last completed batch.
 
@@ -22,12 +71,10 @@ def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str],
     runs on. Reading changes nothing. Raises ``NotReady`` before the first batch has completed, and
     ``StateUnreadable`` if the checkpoint is damaged or belongs to another job.
     """
-    batches = [int(name) for name in (Location(spark, checkpoint) / "commits").glob("*") if name.isdigit()]
-    if not batches:
-        raise NotReady(f"No state has been saved in {checkpoint} yet")
+    batch_id = _completed_batch(spark, checkpoint)
     _start_state_coordinator(spark)
     try:
-        state = spark.read.format("statestore").option("batchId", max(batches)).load(str(checkpoint))
+        state = spark.read.format("statestore").option("batchId", batch_id).load(str(checkpoint))
     except (PySparkException, Py4JJavaError) as error:
         raise StateUnreadable(f"Cannot read the state in {checkpoint}") from error
     stored_keys, functions = (state.schema[part].dataType.names for part in ("key", "value"))
@@ -39,6 +86,13 @@ def read_aggregation(spark: SparkSession, checkpoint: str, keys: Sequence[str],
     return state.select("key", state["value"].cast(renamed)).select("key.*", "value.*")
 
 
+def _completed_batch(spark: SparkSession, checkpoint: str) -> int:
+    batch_id = last_commit(spark, checkpoint)
+    if batch_id is None:
+        raise NotReady(f"No state has been saved in {checkpoint} yet")
+    return batch_id
+
+
 def _start_state_coordinator(spark: SparkSession) -> StreamingQueryManager:
     """Loading state needs a coordinator, which Spark starts only on first use of the stream manager."""
     return spark.streams

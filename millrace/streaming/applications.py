@@ -8,9 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import micros, micros_between
 from millrace.operators import clicks, messages, readings
 from millrace.operators.records import union
 from millrace.sources.logs import FileLog, Log, open_log
+from millrace.sources.saved_state import committed_files
 from millrace.sources.scratch import materialize, scratch_folder
 from millrace.sources.tables import table_path
 from millrace.streaming.click_counter import start_click_counter
@@ -58,10 +60,11 @@ def measure_lag(
     """Each application's throughput, state size and backlog at this moment; works from any process.
 
     An application is behind, and a warning is logged, if at its recent speed it would need longer
-    than the tolerance for the records that are waiting, or if it has not processed any yet.
+    than the tolerance for the records that are waiting, if it has not processed any yet, or if its
+    backlog is unknown. That of a broker is known only from a batch that ended within the tolerance.
     """
     progress = union(
-        _progress(spark, name, _open(spark, topics, names[0]), f"{checkpoints}/{name}")
+        _progress(spark, name, _open(spark, topics, names[0]), f"{checkpoints}/{name}", tolerance)
         for name, (_, names) in APPLICATIONS.items()
     )
     backlog = F.col("backlog_records")
@@ -69,7 +72,8 @@ def measure_lag(
     is_behind = F.coalesce(seconds > tolerance.total_seconds(), F.lit(True))
     lag = materialize(progress.withColumns({"catch_up_seconds": seconds, "is_behind": is_behind}))
     for row in lag.where("is_behind").collect():
-        logger.warning("%s is behind by %s records", row.application, row.backlog_records)
+        waiting = "an unknown number of" if row.backlog_records is None else row.backlog_records
+        logger.warning("%s is behind by %s records", row.application, waiting)
     return lag
 
 
@@ -77,23 +81,22 @@ def _open(spark: SparkSession, topics: Topics, name: str) -> Log:
     return open_log(spark, topics(name) if callable(topics) else f"{topics}/{name}")
 
 
-def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str) -> DataFrame:
-    """A broker reports its backlog with each batch; that of a file log lies beyond the last ``seq``."""
+def _progress(spark: SparkSession, name: str, source: Log, checkpoint: str, tolerance: timedelta) -> DataFrame:
+    """A broker reports its backlog with each batch; that of a file log lies in the files not yet committed."""
     reports = read_reports(spark, checkpoint)
 
     def last_reported(figure: str) -> Column:
         return F.coalesce(F.max_by(figure, "batch_id"), F.lit(0))
 
-    backlog = F.max_by("broker_backlog", "batch_id")
+    age = micros_between("started_at", F.current_timestamp()) - F.col("duration_ms") * 1000
+    backlog = F.max_by(F.when(age <= micros(tolerance), F.col("broker_backlog")), "batch_id")
     if isinstance(source, FileLog):
-        reached = reports.agg(F.max("last_seq")).first()[0]
-        waiting = source.read() if reached is None else source.read().where(F.col("seq") > reached)
-        backlog = F.lit(waiting.count()).cast("bigint")
+        backlog = F.lit(source.count_besides(committed_files(spark, checkpoint))).cast("bigint")
     return reports.agg(
         F.lit(name).alias("application"),
         F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("batches"),
         F.max("started_at").alias("last_batch_at"),
-        last_reported(f"totals.{RECEIVED}").alias("processed_records"),
+        last_reported(f"counts.{RECEIVED}").alias("last_batch_records"),
         F.try_divide(F.sum(f"counts.{RECEIVED}") * 1000, F.sum("duration_ms")).alias("records_per_second"),
         last_reported("state_rows").alias("state_rows"),
         last_reported("state_bytes").alias("state_bytes"),

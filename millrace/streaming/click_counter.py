@@ -1,15 +1,18 @@
 """The click counter, and the questions that its saved state answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import StateUnreadable
 from millrace.operators import clicks
-from millrace.operators.clicks import PUBLISH_EVERY
+from millrace.operators.clicks import PUBLISH_EVERY, TOTAL_KEY, TOTAL_SCOPE
 from millrace.operators.joins import lookup_join
 from millrace.plans.clicks.counts import questions
 from millrace.sources.logs import FileLog, Log, open_log
-from millrace.sources.saved_state import read_aggregation
+from millrace.sources.saved_state import Ledger, read_aggregation
 from millrace.sources.scratch import materialize
+from millrace.sources.storage import Location
 from millrace.sources.tables import load
 from millrace.streaming.progress import observe_flow
 from millrace.streaming.runner import Job, Pace, run_to_end, start
@@ -23,11 +26,18 @@ def start_click_counter(
 ) -> Job:
     """Count clicks per user and overall, and publish the counts that change to one log.
 
-    State never expires, so a late click counts like any other.
+    State never expires, so a late click counts like any other. The total is also saved on its own
+    with each batch, so that asking for it reads no user.
     """
-    log = open_log(spark, output)
+    log, ledger = open_log(spark, output), Ledger(spark, checkpoint)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        seen, total = Observation(), F.max(F.when(F.col("scope") == TOTAL_SCOPE, F.col("clicks")))
+        log.append(clicks.to_records(changed.observe(seen, total.alias(TOTAL_KEY))), batch_id)
+        ledger.save(batch_id, {TOTAL_KEY: seen.get[TOTAL_KEY] or ledger.after(batch_id - 1).get(TOTAL_KEY, 0)})
+
     counts = clicks.count(observe_flow(open_log(spark, source).stream(), {}))
-    return start("click-counter", clicks.to_records(counts), log.append, [log], checkpoint, every)
+    return start("click-counter", counts, write_batch, [log], checkpoint, every)
 
 
 def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -45,7 +55,12 @@ def read_user_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def read_count(spark: SparkSession, checkpoint: str, user: str | None = None) -> DataFrame:
     """The current total, or one user's count, as one row. An absent key counts 0."""
-    return clicks.one_count(read_counts(spark, checkpoint), user)
+    if user is not None:
+        return clicks.one_count(read_counts(spark, checkpoint), user)
+    totals = Ledger(spark, checkpoint).committed()
+    if TOTAL_KEY not in totals or not (Location(spark, checkpoint) / "state").exists():
+        raise StateUnreadable(f"{checkpoint} does not hold the state of a click counter")
+    return spark.createDataFrame(pa.table({"record_key": [TOTAL_KEY], "clicks": [totals[TOTAL_KEY]]}))
 
 
 def answer_lookups(lookups: DataFrame, checkpoint: str) -> DataFrame:

@@ -1,17 +1,24 @@
 """The click application from request to dashboard: ingest, count, and read the saved state."""
 
+import time
+from collections.abc import Callable, Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import NotReady
 from millrace.operators.clicks import INPUT_TOPIC, OUTPUT_TOPIC
 from millrace.plans.clicks.counts import list_users, summarize
 from millrace.sources.logs import Log
-from millrace.sources.scratch import materialize, scratch_folder
+from millrace.sources.scratch import Scratch, materialize, scratch_folder
 from millrace.sources.tables import table_path
 from millrace.streaming.click_counter import read_counts, start_click_counter
 from millrace.streaming.click_ingest import start_click_ingest
 from millrace.streaming.runner import CATCH_UP
 
+REFRESH_EVERY = timedelta(seconds=1.5)
+
 
 def refresh_dashboard(spark: SparkSession, requests: Log | str, home: str) -> DataFrame:
     """Take in the requests that are new since the last call, and return the dashboard's figures.
@@ -25,13 +32,42 @@ def refresh_dashboard(spark: SparkSession, requests: Log | str, home: str) -> Da
 
 
 def read_dashboard(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The total, the number of active users and the list by name, all from one state of a counter."""
-    counts = materialize(read_counts(spark, checkpoint))
-    users = list_users(counts).select(
-        F.lit("user").alias("section"), "user_name", "list_position", F.col("clicks").alias("figure")
-    )
-    headlines = summarize(counts).unpivot([], None, "section", "figure")
-    return users.unionByName(headlines.withColumns({"user_name": F.lit(""), "list_position": F.lit(0)}))
+    """The total, the number of active users and the list by name, from a running or stopped counter.
+
+    All come from one completed batch, and reading does not disturb the counter. Raises ``NotReady``
+    before its first batch, and ``StateUnreadable`` if the state cannot be read.
+    """
+    return _figures(materialize(read_counts(spark, checkpoint)))
+
+
+def dashboard_or_notice(
+    spark: SparkSession, checkpoint: str, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """As ``read_dashboard``, but a counter that is not ready gives one row in the section ``not_ready``."""
+    try:
+        return _figures(keep(read_counts(spark, checkpoint)))
+    except NotReady:
+        notice = {"section": F.lit("not_ready"), "figure": F.lit(None).cast("long")}
+        return _headlines(spark.range(1, numPartitions=1).withColumns(notice))
+
+
+def follow_dashboard(spark: SparkSession, checkpoint: str, every: timedelta = REFRESH_EVERY) -> Iterator[DataFrame]:
+    """Refresh ``dashboard_or_notice`` without end. Each frame is valid until the next is asked for."""
+    while True:
+        due = time.monotonic() + every.total_seconds()
+        with Scratch() as scratch:
+            yield dashboard_or_notice(spark, checkpoint, scratch.materialize)
+        time.sleep(max(0.0, due - time.monotonic()))
+
+
+def _figures(counts: DataFrame) -> DataFrame:
+    users = list_users(counts).select(F.lit("user"), "user_name", "list_position", "clicks")
+    return _headlines(summarize(counts).unpivot([], None, "section", "figure")).union(users)
+
+
+def _headlines(figures: DataFrame) -> DataFrame:
+    position = F.lit(0).cast("long").alias("list_position")
+    return figures.select("section", F.lit("").alias("user_name"), position, "figure")
 
 
 def click_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

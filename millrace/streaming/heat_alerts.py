@@ -7,9 +7,9 @@ running aggregates, which split a busy station, and the state is each station's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import OutOfOrder
 from millrace.operators.ordered import KeyOrder, Last, Max
 from millrace.operators.readings import HOT_ABOVE_C, has_finite_temperature, in_fahrenheit, is_hot, parse_lines
-from millrace.operators.records import latest
 from millrace.sources.logs import FileLog, Log, open_log
 from millrace.sources.saved_table import KeyedTable
 from millrace.sources.scratch import cached
@@ -41,26 +41,44 @@ def start_heat_alerts(
     every: Pace = DEFAULT_PACE,
     threshold_c: float = HOT_ABOVE_C,
 ) -> Job:
-    """Append raised and cleared alerts to a log. Batches must arrive in order of ``seq``."""
+    """Append raised and cleared alerts to a log.
+
+    A station's readings must arrive in order of ``seq`` from batch to batch, since alerts cannot be taken
+    back. A batch that goes back fails the job with ``OutOfOrder`` before anything is written.
+    """
     log = FileLog(spark, output)
     stations = KeyedTable(spark, f"{checkpoint}/stations", ["station"])
-    readings = parse_lines(open_log(spark, source).stream()).where(has_finite_temperature()).drop("humidity")
+    finite = parse_lines(open_log(spark, source).stream()).where(has_finite_temperature())
+    readings = finite.select("station", "seq", "ts", "temperature")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if stations.has_batch(batch_id):
+            return
         history = batch.withColumn("is_new", F.lit(True))
         if stations.exists():
             saved = stations.read(matching=batch.select("station").distinct())
             history = history.unionByName(saved.withColumn("is_new", F.lit(False)))
-        # The last fresh reading is the first to have reached the station's greatest time.
-        freshest = F.struct("ts", ~F.col("is_new"), F.bitwise_not("seq"))
-        with cached(history):
+        with cached(history), cached(_next_state(history)) as state:
+            if offender := state.where("goes_back").first():
+                raise OutOfOrder(f"Batch {batch_id} goes back in the readings of station {offender.station!r}")
             # Alerts go first: after a crash between the two writes, the old state gives them again.
             log.append(detect_alerts(history, threshold_c), batch_id)
-            stations.upsert(latest(history, ["station"], freshest).drop("is_new"), batch_id)
+            stations.upsert(state.drop("goes_back"), batch_id)
 
     return start("heat-alerts", readings, write_batch, [log], checkpoint, every)
 
 
+def _next_state(history: DataFrame) -> DataFrame:
+    """Each station's greatest ``seq`` and last fresh reading, which is the first to have reached its greatest time."""
+    is_new, seq = F.col("is_new"), F.col("seq")
+    stations = history.groupBy("station").agg(
+        F.max(seq).alias("seq"),
+        F.max_by(F.struct("ts", "temperature"), F.struct("ts", ~is_new, F.bitwise_not(seq))).alias("fresh"),
+        (F.min(F.when(is_new, seq)) < F.max(F.when(~is_new, seq))).alias("goes_back"),
+    )
+    return stations.select("station", "seq", "fresh.*", "goes_back")
+
+
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert raised when a station goes above 30 °C, and cleared when it cools again."""
     run = run_to_end(start_heat_alerts, spark, data_dir, "weather_lines")

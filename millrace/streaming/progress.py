@@ -2,14 +2,15 @@
 
 The counts ride on the pass that writes the outputs, so they cost no second read. They serve
 monitoring: a crash just after a batch loses its report, and a recomputed stage counts twice.
+Totals that must be exact are therefore kept in a job's state or its ``Ledger``, never added up from these.
 """
 
 import json
 import logging
 import threading
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
@@ -20,33 +21,37 @@ logger = logging.getLogger(__name__)
 
 RECEIVED = "received"
 REPORT = (
-    "batch_id bigint, started_at timestamp, duration_ms bigint, last_seq bigint, broker_backlog bigint, "
-    "state_rows bigint, state_bytes bigint, counts map<string,bigint>, totals map<string,bigint>"
+    "batch_id bigint, started_at timestamp, duration_ms bigint, broker_backlog bigint, "
+    "state_rows bigint, state_bytes bigint, counts map<string,bigint>, faulty_example string"
 )
+QUOTED_CHARACTERS = 200
 _OBSERVATION = "flow"
 
 
-def observe_flow(records: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Count the records that pass, and those that meet each named condition, without changing them."""
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return records.observe(_OBSERVATION, F.max("seq").alias("last_seq"), F.count("*").alias(RECEIVED), *counts)
+def observe_flow(records: DataFrame, conditions: Mapping[str, Column], is_faulty: Column | None = None) -> DataFrame:
+    """Count the records that pass, and those that meet each named condition, without changing them.
 
+    The report also quotes the start of one faulty record's value, if the batch has any.
+    """
+    value = F.left("record_value", F.lit(QUOTED_CHARACTERS))
+    example = [] if is_faulty is None else [F.max(F.when(is_faulty, value)).alias("faulty_example")]
+    return records.observe(_OBSERVATION, *flow_counts(conditions), *example)
 
-def read_reports(spark: SparkSession, checkpoint: str, batches: int = 20) -> DataFrame:
-    """The reports of a job's last batches, also while it runs.
 
-    Each has the ``counts`` of its own batch, and the ``totals`` since the job's first start.
-    """
+def flow_counts(conditions: Mapping[str, Column]) -> list[Column]:
+    return [F.count("*").alias(RECEIVED), *(F.count_if(holds).alias(name) for name, holds in conditions.items())]
+
+
+def read_reports(spark: SparkSession, checkpoint: str, batches: int = 20) -> DataFrame:
+    """The reports of a job's last batches, also while it runs."""
     folder = _report_folder(spark, checkpoint)
     return spark.read.schema(REPORT).json([f"{folder}/{name}" for name in folder.glob("*.json", last=batches)])
 
 
-def flow_totals(spark: SparkSession, checkpoint: str, metrics: Sequence[str]) -> DataFrame:
-    """``(metric, records)`` over all batches so far, with 0 for a metric that never applied."""
-    totals = (F.coalesce(F.max(F.col("totals")[metric]), F.lit(0)) for metric in metrics)
-    by_metric = F.map_from_arrays(F.lit(list(metrics)), F.array(*totals)).alias("totals")
-    newest = read_reports(spark, checkpoint, batches=1)
-    return newest.agg(by_metric).select(F.explode("totals").alias("metric", "records"))
+def flow_table(spark: SparkSession, totals: Mapping[str, int], metrics: Iterable[str]) -> DataFrame:
+    """``(metric, records)``, with 0 for a metric that never applied."""
+    names = [RECEIVED, *metrics]
+    return spark.createDataFrame(pa.table({"metric": names, "records": [totals.get(name, 0) for name in names]}))
 
 
 def to_report(progress: dict) -> dict:
@@ -57,7 +62,7 @@ def to_report(progress: dict) -> dict:
         "batch_id": progress["batchId"],
         "started_at": progress["timestamp"],
         "duration_ms": progress["durationMs"]["triggerExecution"],
-        "last_seq": counts.pop("last_seq", None),
+        "faulty_example": counts.pop("faulty_example", None),
         "broker_backlog": sum(map(_offsets_behind, progress["sources"])),
         "state_rows": sum(operator["numRowsTotal"] for operator in operators),
         "state_bytes": sum(operator["memoryUsedBytes"] for operator in operators),
@@ -83,9 +88,6 @@ class Reporter(StreamingQueryListener):
         self._query_name = query_name
         self._folder = _report_folder(spark, checkpoint)
         self._run_id = None
-        self._totals = Counter()
-        for name in self._folder.glob("*.json", last=1):
-            self._totals.update(json.loads((self._folder / name).read_text())["totals"])
         self.finished = threading.Event()
 
     def onQueryStarted(self, event) -> None:
@@ -97,9 +99,7 @@ class Reporter(StreamingQueryListener):
         if event.progress.runId == self._run_id and "addBatch" in event.progress.durationMs:
             report = to_report(json.loads(event.progress.json))
             logger.info("%s: %s", self._query_name, json.dumps(report))
-            self._totals.update(report["counts"])
-            saved = json.dumps({**report, "totals": self._totals})
-            (self._folder / f"{report['batch_id']:012d}.json").publish_text(saved)
+            (self._folder / f"{report['batch_id']:012d}.json").publish_text(json.dumps(report))
 
     def onQueryTerminated(self, event) -> None:
         if event.runId == self._run_id:

@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping a streaming job."""
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +19,8 @@ from millrace.sources.storage import Location
 from millrace.sources.tables import table_path
 from millrace.streaming.progress import Reporter
 
+logger = logging.getLogger(__name__)
+
 # How often a job starts a batch. CATCH_UP processes what has arrived and then ends the job.
 Pace = timedelta | None
 CATCH_UP: Pace = None
@@ -66,7 +69,8 @@ class Job:
         self.stop()
 
     def _detach(self) -> None:
-        self._reporter.finished.wait(_LAST_REPORT_SECONDS)
+        if not self._reporter.finished.wait(_LAST_REPORT_SECONDS):
+            logger.warning("The last reports of %s did not arrive in time, and are not saved", self.query.name)
         self._spark.streams.removeListener(self._reporter)
 
 

@@ -1,17 +1,23 @@
 """The text cleaner: every message goes to the clean log or, as a notice, to the dead-letter log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import messages
 from millrace.operators.messages import CLEAN_TOPIC, DEAD_LETTER_TOPIC, DEFAULT_RULES, Rules
 from millrace.operators.records import union
 from millrace.sources.logs import FileLog, Log, append_by_topic, open_log
+from millrace.sources.saved_state import Ledger, last_commit
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import table_path
-from millrace.streaming.progress import RECEIVED, flow_totals, observe_flow
+from millrace.streaming.progress import flow_counts, flow_table, observe_flow
 from millrace.streaming.runner import AT_ONCE, CATCH_UP, Job, Pace, start
 
+logger = logging.getLogger(__name__)
+
 
 def start_text_cleaner(
     spark: SparkSession,
@@ -24,21 +30,26 @@ def start_text_cleaner(
 ) -> Job:
     """Clean and validate messages, and route each to the clean or the dead-letter log.
 
-    Nothing is shuffled. Each batch's report counts its rejections by reason, and in a file log every
-    dead letter also keeps its ``reason``.
+    Nothing is shuffled, and in a file log every dead letter keeps its ``reason``. The pass that writes
+    a batch also counts it. The counts are logged, and added to totals that commit with the batch.
     """
     outputs = {CLEAN_TOPIC: open_log(spark, clean), DEAD_LETTER_TOPIC: open_log(spark, dead_letters)}
-    verdicts = observe_flow(messages.validate(open_log(spark, source).stream(), rules), _flow(rules))
+    ledger = Ledger(spark, checkpoint)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_by_topic(batch, outputs, batch_id)
+    def write_batch(verdicts: DataFrame, batch_id: int) -> None:
+        before, flow = ledger.after(batch_id - 1), Observation()
+        append_by_topic(messages.to_outputs(verdicts.observe(flow, *flow_counts(_flow(rules)))), outputs, batch_id)
+        logger.info("text-cleaner, batch %d: %s", batch_id, flow.get)
+        ledger.save(batch_id, Counter(before) + Counter(flow.get))
 
-    return start("text-cleaner", messages.to_outputs(verdicts), write_batch, [*outputs.values()], checkpoint, every)
+    verdicts = messages.validate(observe_flow(open_log(spark, source).stream(), {}), rules)
+    return start("text-cleaner", verdicts, write_batch, [*outputs.values()], checkpoint, every)
 
 
 def read_text_flow(spark: SparkSession, checkpoint: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many messages a cleaner has received, changed, accepted and rejected for each reason."""
-    return flow_totals(spark, checkpoint, [RECEIVED, *_flow(rules)])
+    totals = {} if last_commit(spark, checkpoint) is None else Ledger(spark, checkpoint).committed()
+    return flow_table(spark, totals, _flow(rules))
 
 
 def _flow(rules: Rules) -> dict[str, Column]:

@@ -1,14 +1,16 @@
 """The weather analyser: cumulative means of each station's hot readings, published as they change."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import readings
 from millrace.operators.readings import HOT_ABOVE_C, PUBLISH_EVERY
 from millrace.sources.logs import FileLog, Log, open_log
-from millrace.sources.saved_state import read_aggregation
+from millrace.sources.saved_state import last_commit, read_aggregation
 from millrace.sources.tables import RECORD
-from millrace.streaming.progress import RECEIVED, flow_totals, observe_flow
+from millrace.streaming.progress import RECEIVED, flow_table, observe_flow
 from millrace.streaming.runner import Job, Pace, run_to_end, start
 
 AVERAGE_UPDATE = "record_key string, record_value string"
@@ -25,12 +27,17 @@ def start_weather_analyzer(
 ) -> Job:
     """Keep the sums and counts of each station's hot readings, and publish the means that change.
 
-    State never expires, so a late reading counts like any other. Malformed lines are skipped, and
-    counted by reason in each batch's report; ``start_line_quarantine`` keeps the lines themselves.
+    State never expires, so a late reading counts like any other. Malformed lines are skipped. Each
+    batch's report counts them by reason and quotes one; ``start_line_quarantine`` keeps them all.
+    The state also counts the lines that leave at each stage, so those totals are as exact as the means.
     """
     log = open_log(spark, output)
-    lines = observe_flow(readings.classify_lines(open_log(spark, source).stream()), _flow(threshold_c))
-    updates = readings.to_records(readings.station_state(readings.accepted(lines), threshold_c))
+    classified = readings.classify_lines(open_log(spark, source).stream())
+    lines = observe_flow(classified, _flow(threshold_c), is_faulty=F.col("reason") != "blank")
+    outcome = F.coalesce("reason", F.when(readings.is_hot(threshold_c), "kept").otherwise("filtered"))
+    of_kept = (F.when(outcome == "kept", F.col(name)).alias(name) for name in ("station", "temperature", "humidity"))
+    sums = readings.station_sums(readings.in_fahrenheit(lines.select(outcome.alias("outcome"), *of_kept)), "outcome")
+    updates = readings.to_records(_stations(sums))
     return start("weather-analyzer", updates, log.append, [log], checkpoint, every)
 
 
@@ -45,13 +52,26 @@ def start_line_quarantine(
 
 def read_station_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every station's unrounded sums, counts and means, from an analyser's checkpoint alone."""
-    sums = read_aggregation(spark, checkpoint, ["station"], temp_count="count", temp_sum="sum", humidity_sum="sum")
-    return readings.with_averages(sums.withColumn("humidity_count", F.col("temp_count")))
+    return _stations(_saved_sums(spark, checkpoint).withColumn("humidity_count", F.col("temp_count")))
 
 
 def read_weather_flow(spark: SparkSession, checkpoint: str) -> DataFrame:
     """How many lines have passed or left each stage of an analyser."""
-    return flow_totals(spark, checkpoint, [RECEIVED, *_flow(HOT_ABOVE_C)])
+    totals = Counter()
+    if last_commit(spark, checkpoint) is not None:
+        totals.update(dict(_saved_sums(spark, checkpoint).groupBy("outcome").sum("temp_count").collect()))
+    totals.update({RECEIVED: totals.total(), "parsed": totals["kept"] + totals["filtered"]})
+    return flow_table(spark, totals, _flow(HOT_ABOVE_C))
+
+
+def _saved_sums(spark: SparkSession, checkpoint: str) -> DataFrame:
+    keys = ["station", "outcome"]
+    return read_aggregation(spark, checkpoint, keys, temp_count="count", temp_sum="sum", humidity_sum="sum")
+
+
+def _stations(sums: DataFrame) -> DataFrame:
+    """The filter is on a sum, because one on the outcome would be pushed below the aggregation."""
+    return readings.with_averages(sums.where(F.col("temp_sum").isNotNull()).drop("outcome"))
 
 
 def _flow(threshold_c: float) -> dict[str, Column]:

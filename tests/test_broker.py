@@ -1,19 +1,23 @@
 """Broker topics, with the connector's two calls replaced by folders of its rows."""
 
+import json
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
 from millrace.errors import SourceError
 from millrace.sources.broker import BrokerTopic
 from millrace.sources.logs import open_log
-from millrace.streaming.applications import start_applications
+from millrace.streaming.applications import measure_lag, start_applications
 from millrace.streaming.click_ingest import start_click_ingest
 from millrace.streaming.progress import to_report
 from millrace.streaming.runner import CATCH_UP
+from millrace.streaming.station_views import read_latest_readings, start_latest_readings
 from tests.support import add_file, assert_rows, at
 
 # A made-up address; nothing connects to it.
 BROKER = "kafka://broker.invalid:9092"
-DELIVERED = "offset bigint, timestamp timestamp, key binary, value binary"
+DELIVERED = "partition bigint, offset bigint, timestamp timestamp, key binary, value binary"
 
 
 @pytest.fixture
@@ -26,7 +30,9 @@ def deliver(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(BrokerTopic, "_subscribe", subscribe)
     monkeypatch.setattr(BrokerTopic, "_send", send)
-    return lambda topic, key, value: add_file(tmp_path / topic, [(0, at(0), key, value)], DELIVERED)
+    return lambda topic, key, value, at_partition=0: add_file(
+        tmp_path / topic, [(at_partition, 5, at(0), key, value)], DELIVERED
+    )
 
 
 def published(spark, folder):
@@ -62,6 +68,28 @@ def test_the_applications_exchange_utf8_records_and_resume(spark, tmp_path, deli
     )
 
 
+def test_equal_offsets_of_several_partitions_get_their_own_seq(spark, tmp_path, deliver):
+    for partition in (1, 2, 0):
+        deliver("weather-data", None, b"S,%d,50" % (10 * partition), partition)
+    start_latest_readings(spark, f"{BROKER}/weather-data", tmp_path / "latest", tmp_path / "state", CATCH_UP).wait()
+    assert "partition" in open_log(spark, f"{BROKER}/weather-data").stream().columns
+    assert_rows(read_latest_readings(spark, tmp_path / "latest").select("seq", "temperature"), [((2 << 48) + 5, 68.0)])
+
+
+def test_a_stale_report_leaves_the_backlog_unknown(spark, tmp_path, caplog):
+    now = datetime.now(timezone.utc)
+    for name, started in (("text-cleaner", now), ("weather-analyzer", now - timedelta(hours=1))):
+        report = {"batch_id": 0, "started_at": started.isoformat(), "duration_ms": 10, "broker_backlog": 0}
+        (tmp_path / name / "reports").mkdir(parents=True)
+        (tmp_path / name / "reports/0.json").write_text(json.dumps(report))
+    lag = measure_lag(spark, BROKER, tmp_path, timedelta(minutes=5))
+    assert_rows(
+        lag.select("application", "backlog_records", "is_behind"),
+        [("text-cleaner", 0, False), ("weather-analyzer", None, True), ("click-counter", None, True)],
+    )
+    assert "weather-analyzer is behind by an unknown number" in caplog.text
+
+
 def test_requests_arrive_as_json(spark, tmp_path, deliver):
     for _ in range(2):
         deliver("requests", None, b'{"request_id": 1, "ts": "2025-06-02T00:00:00Z", "user_id": " ann "}')

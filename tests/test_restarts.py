@@ -5,13 +5,14 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.plans.weather.daily_table import read_daily
 from millrace.sources.logs import FileLog
-from millrace.sources.saved_table import read_table
+from millrace.sources.saved_table import SavedTable, read_table
 from millrace.sources.storage import Location
 from millrace.sources.tables import SCHEMAS, table_path
 from millrace.streaming import (
@@ -30,7 +31,7 @@ from millrace.streaming import (
 )
 from millrace.streaming.runner import CATCH_UP
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql
+from tests.support import add_file, assert_matches_sql, at
 
 
 @dataclass
@@ -112,9 +113,24 @@ CASES = {
     "stream_request_delivery": Case(
         request_delivery.start_request_delivery,
         ["click_requests", *CLICKS],
-        table_without("ts", "period", "event_date"),
+        table_without("ts", "event_date"),
     ),
 }
+TOTALS = {
+    "text_cleaner_job": (text_cleaner.read_text_flow, "observe_text_flow"),
+    "weather_analyzer_job": (weather_analyzer.read_weather_flow, "observe_weather_flow"),
+    "click_counter_job": (click_counter.read_count, "lookup_click_total"),
+}
+KEEP_TABLES = [
+    "stream_latest_readings",
+    "resume_station_averages",
+    "upsert_count_table",
+    "resume_click_counts",
+    "stream_dedup_click_counts",
+    "stream_hourly_user_clicks",
+    "stream_click_sessions",
+    "stream_request_delivery",
+]
 
 
 def crash_after_every_write(monkeypatch, run):
@@ -136,12 +152,17 @@ def crash_after_every_write(monkeypatch, run):
     pytest.fail("The job makes no progress between crashes")
 
 
+def starter(spark, case, odd_dir, home):
+    """Start a case's job on the folders in ``home`` that are named after its tables."""
+    inputs = [table_path(odd_dir, table) for table in case.earlier] + [str(home / table) for table in case.inputs]
+    wanted = inspect.signature(case.start).parameters
+    places = {place: str(home / place) for place in ("output", "quarantine", "checkpoint") if place in wanted}
+    return lambda: case.start(spark, *inputs, **places, every=CATCH_UP)
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
     case = CASES[name]
-    inputs = [table_path(odd_dir, table) for table in case.earlier] + [str(tmp_path / table) for table in case.inputs]
-    places = {place: str(tmp_path / place) for place in ("output", "quarantine", "checkpoint")}
-    places = {place: path for place, path in places.items() if place in inspect.signature(case.start).parameters}
 
     def deliver(first, last):
         for table in case.inputs:
@@ -150,7 +171,7 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, m
             add_file(tmp_path / table, rows[int(first * len(rows)) : int(last * len(rows))], SCHEMAS[table])
 
     def run():
-        case.start(spark, *inputs, **places, every=CATCH_UP).wait()
+        starter(spark, case, odd_dir, tmp_path)().wait()
 
     deliver(0, 0.4)
     run()
@@ -160,4 +181,31 @@ def test_batches_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, m
     run()
     deliver(1, 1)
     run()
-    assert_matches_sql(case.read(spark, places["output"]), odd_dir, name)
+    assert_matches_sql(case.read(spark, str(tmp_path / "output")), odd_dir, name)
+    if name in TOTALS:
+        read, statement = TOTALS[name]
+        assert_matches_sql(read(spark, str(tmp_path / "checkpoint")), odd_dir, statement)
+
+
+@pytest.mark.parametrize("name", KEEP_TABLES)
+def test_late_records_cost_the_same_after_ten_times_the_history(spark, odd_dir, tmp_path, monkeypatch, name):
+    case, value = CASES[name], {"weather_lines": "S{},35,50", "click_log": "click", "count_updates": "7"}
+    monkeypatch.setattr(SavedTable, "_changes", lambda *_: pytest.fail("The batch read a saved table"))
+
+    def run(numbers, delay):
+        """The rows of state that the batch touched, and the rows that it wrote."""
+        for table in case.inputs:
+            rows = [(n + 10_000 * delay, at(delay, hours=n), f"user-{n}") for n in numbers]
+            rows = [(*row, value[table].format(n)) for row, n in zip(rows, numbers)] if table in value else rows
+            add_file(tmp_path / table, rows, SCHEMAS[table])
+        before = set((tmp_path / "output").rglob("*.parquet"))
+        job = starter(spark, case, odd_dir, tmp_path)()
+        job.wait()
+        added = set((tmp_path / "output").rglob("*.parquet")) - before
+        written = sum(pq.read_metadata(file).num_rows for file in added)
+        return sum(operator.numRowsUpdated for operator in job.query.lastProgress.stateOperators), written
+
+    run(range(60), delay=0)
+    early = run(range(0, 60, 10), delay=10)
+    run(range(60, 600), delay=0)
+    assert run(range(0, 60, 10), delay=20) == early and 0 < max(early) <= 12

@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.errors import NotReady, OutputConflict, SourceError, StateUnreadable
 from millrace.sources.logs import FileLog
@@ -12,8 +13,9 @@ from millrace.sources.saved_table import read_table
 from millrace.sources.tables import CLICK_REQUEST
 from millrace.streaming.applications import measure_lag, start_applications
 from millrace.streaming.click_counter import COUNT_UPDATE, read_count, read_user_counts, start_click_counter
-from millrace.streaming.click_dashboard import refresh_dashboard
+from millrace.streaming.click_dashboard import read_dashboard, refresh_dashboard
 from millrace.streaming.click_sessions import start_click_sessions
+from millrace.streaming.heat_alerts import ALERT, start_heat_alerts
 from millrace.streaming.progress import read_reports
 from millrace.streaming.runner import CATCH_UP, STATE_SETTINGS
 from millrace.streaming.text_cleaner import read_text_flow, start_text_cleaner
@@ -45,10 +47,21 @@ def test_only_changed_counts_are_published(spark, tmp_path, count_clicks):
     assert_rows(second, [("user", "ann", "3"), ("total", "totalClicks", "4")])
 
 
-def test_reports_carry_their_totals_across_a_restart(spark, count_clicks):
+def test_reports_and_the_total_carry_on_across_restarts(spark, count_clicks):
     count_clicks("ann", "bob")
-    reports = read_reports(spark, count_clicks("ann"))
-    assert_rows(reports.select("batch_id", "counts.received", "totals.received"), [(0, 2, 2), (1, 1, 3)])
+    count_clicks("ann")
+    checkpoint = count_clicks()
+    assert_rows(read_reports(spark, checkpoint).select("batch_id", "counts.received"), [(0, 2), (1, 1), (2, 0)])
+    assert_rows(read_count(spark, checkpoint), [("totalClicks", 3)])
+
+
+def test_the_total_is_read_without_the_users_and_a_gap_is_an_error(spark, count_clicks):
+    checkpoint = count_clicks("ann", "bob")
+    shutil.rmtree(checkpoint / "state/0")
+    assert_rows(read_count(spark, checkpoint), [("totalClicks", 2)])
+    shutil.rmtree(checkpoint / "totals")
+    with pytest.raises(StateUnreadable, match="totals of batch 0"):
+        read_count(spark, checkpoint)
 
 
 def test_state_answers_without_the_input_and_stays_fit_to_resume(spark, tmp_path, count_clicks):
@@ -100,6 +113,9 @@ def test_a_running_job_follows_its_input_and_stops_cleanly(spark, tmp_path):
         add_file(tmp_path / "clicks", log_rows([("ann", "click")]))
         wait_for(tmp_path / "checkpoint/reports/000000000001.json")
         assert_rows(read_user_counts(spark, tmp_path / "checkpoint"), [("ann", 2)])
+        assert_rows(read_count(spark, tmp_path / "checkpoint"), [("totalClicks", 2)])
+        expected = [("total", "", 0, 2), ("active_users", "", 0, 1), ("user", "ann", 1, 2)]
+        assert_rows(read_dashboard(spark, tmp_path / "checkpoint"), expected)
         assert job.query.isActive
     assert not job.query.isActive
 
@@ -149,15 +165,43 @@ def test_the_monitor_warns_about_the_application_that_falls_behind(spark, tmp_pa
         add_file(tmp_path / topic, log_rows([("ann", "S,35,50")] * 3))
     for job in start_applications(spark, str(tmp_path), tmp_path / "checkpoints", catch_up=True):
         job.wait()
-    add_file(tmp_path / "clicks", log_rows([("bob", "click")] * 10)[3:])
+    add_file(tmp_path / "clicks", [(-seq, at(0), "bob", "click") for seq in range(1, 8)])
     lag = measure_lag(spark, str(tmp_path), tmp_path / "checkpoints", tolerance=timedelta(0))
     assert_rows(
-        lag.select("application", "processed_records", "state_rows", "backlog_records", "is_behind"),
+        lag.select("application", "last_batch_records", "state_rows", "backlog_records", "is_behind"),
         [("text-cleaner", 3, 0, 0, False), ("weather-analyzer", 3, 1, 0, False), ("click-counter", 3, 2, 7, True)],
     )
     assert "click-counter is behind by 7 records" in caplog.text
 
 
+def test_the_monitor_follows_text_files_over_many_batches(spark, tmp_path):
+    def topics(name):
+        return FileLog(spark, tmp_path / "two words" / name, {"format": "text", "maxFilesPerTrigger": "1"})
+
+    for name in ("text-input", "weather-data", "clicks"):
+        topics(name).create()
+    for number in range(11):
+        (tmp_path / f"two words/text-input/{number}.txt").write_text("hello")
+    outputs = tmp_path / "clean", tmp_path / "dead", tmp_path / "checkpoints/text-cleaner"
+    start_text_cleaner(spark, topics("text-input"), *outputs, CATCH_UP).wait()
+    for name in ("text-input", "clicks"):
+        (tmp_path / f"two words/{name}/new.txt").write_text("one\ntwo")
+    lag = measure_lag(spark, topics, tmp_path / "checkpoints").select("application", "backlog_records")
+    assert_rows(lag, [("text-cleaner", 2), ("weather-analyzer", 0), ("click-counter", 2)])
+
+
+def test_heat_alerts_refuse_a_batch_that_goes_back(spark, tmp_path):
+    def run(*lines):
+        add_file(tmp_path / "lines", [(seq, at(seconds), None, line) for seq, seconds, line in lines])
+        start_heat_alerts(spark, tmp_path / "lines", tmp_path / "alerts", tmp_path / "checkpoint", CATCH_UP).wait()
+
+    run((1, 10, "S,35,50"), (4, 5, "S,20,50"))
+    run((2, 0, "Other,35,50"))
+    with pytest.raises(StreamingQueryException, match="goes back in the readings of station 'S'"):
+        run((3, 20, "S,20,50"))
+    assert_rows(FileLog(spark, tmp_path / "alerts").read(ALERT).select("seq"), [(1,), (2,)])
+
+
 def test_the_dashboard_follows_new_requests(spark, tmp_path):
     def refresh(*requests):
         add_file(tmp_path / "requests", [(number, at(number), user) for number, user in requests], CLICK_REQUEST)
