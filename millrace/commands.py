@@ -1,6 +1,7 @@
 """What the command line can run. A function's parameters are its command's options."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from millrace.functions.times import utc_midnight
 from millrace.models import automation, climate, daily_high, forbidden_messages, user_return
 from millrace.operators import json_records, messages, readings
 from millrace.plans.clicks import estimates
-from millrace.plans.logs import replay
+from millrace.plans.logs import replay, retention
 from millrace.plans.text import redrive
 from millrace.plans.weather import daily_table, json_feeds, parsing, state
 from millrace.sources.saved_table import read_table
 from millrace.sources.scratch import materialize
 from millrace.sources.sharded_log import ShardedLog
-from millrace.sources.tables import COUNT_LOOKUP, RECORD, read_parquet
+from millrace.sources.tables import COUNT_LOOKUP, RECORD, SCHEMAS, read_parquet
 from millrace.streaming import (
     applications,
     click_counter,
@@ -60,6 +61,13 @@ def count(spark: SparkSession, checkpoint: str, user: str | None = None, by_user
     return click_counter.read_count(spark, checkpoint, user)
 
 
+def watch(spark: SparkSession, checkpoint: str, seconds: float = 1.5, refreshes: int = 0, lines: int = 50) -> None:
+    """Print a running click counter's dashboard again and again; without a number of refreshes, until stopped."""
+    dashboards = click_dashboard.follow_dashboard(spark, checkpoint, timedelta(seconds=seconds))
+    for dashboard in islice(dashboards, refreshes or None):
+        dashboard.orderBy("list_position", "section").show(lines, truncate=False)
+
+
 def answer_lookups(spark: SparkSession, source: str, checkpoint: str) -> DataFrame:
     """Answer a table of count questions from a click counter's checkpoint."""
     return click_counter.answer_lookups(read_parquet(spark, source, COUNT_LOOKUP), checkpoint)
@@ -117,6 +125,24 @@ def shard_log(spark: SparkSession, source: str, output: str, shards: int = 8) ->
     ShardedLog(spark, output, shards).append(_log(spark, source))
 
 
+def store_log(spark: SparkSession, source: str, logs: str, name: str, batch_id: int) -> None:
+    """Append a numbered batch of one input table, such as click_log, to a folder of stored logs."""
+    if name not in SCHEMAS:
+        raise MillraceError(f"There is no input table named {name}")
+    retention.store(read_parquet(spark, source, SCHEMAS[name]), logs, name, batch_id)
+
+
+def erase_users(spark: SparkSession, users: str, logs: str) -> DataFrame:
+    """Remove the rows of a table of user names from the stored click, request and lookup logs."""
+    return retention.erase_users(read_parquet(spark, users, "user_name string"), logs)
+
+
+def expire_logs(spark: SparkSession, logs: str, base: str, cutoff: date) -> DataFrame:
+    """Fold stored weather and click records before the cutoff into a base, and rebuild the published values."""
+    retention.expire(spark, logs, base, utc_midnight(cutoff))
+    return retention.rebuild_figures(spark, logs)
+
+
 def climate_groups(spark: SparkSession, source: str, model: str, train: bool = False) -> DataFrame:
     """Assign the stations of a sensor log to climate groups."""
     stations = materialize(climate.describe_stations(_readings(spark, source)))
@@ -160,9 +186,12 @@ def automated_users(spark: SparkSession, source: str, model: str, train: bool =
 TOP_LEVEL = {
     "query": run_query,
     "applications": applications.start_applications,
-    "dashboard": click_dashboard.refresh_dashboard,
+    "dashboard": click_dashboard.read_dashboard,
+    "watch": watch,
     "count": count,
     "stations": weather_analyzer.read_station_state,
+    "text-flow": text_cleaner.read_text_flow,
+    "weather-flow": weather_analyzer.read_weather_flow,
     "lag": applications.measure_lag,
     "reports": progress.read_reports,
     "table": read_table,
@@ -180,6 +209,10 @@ BATCH_JOBS = [
     restore_stations,
     answer_lookups,
     summarize_users,
+    click_dashboard.refresh_dashboard,
+    store_log,
+    erase_users,
+    expire_logs,
 ]
 MODELS = [climate_groups, daily_highs, user_returns, suspect_messages, automated_users]
 STREAMING_JOBS = [

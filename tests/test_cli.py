@@ -44,10 +44,14 @@ def test_counting_clicks_and_asking_for_the_count(run, tmp_path):
     add_file(tmp_path / "clicks", log_rows([("ann", "click")] * 17))
     checkpoint = f"--checkpoint {tmp_path}/checkpoint"
     assert run(f"count {checkpoint}")[0] == cli.EXIT_NOT_READY
+    assert run(f"dashboard {checkpoint}")[0] == cli.EXIT_NOT_READY
+    assert run(f"watch {checkpoint} --seconds 0.1 --refreshes 2")[1].count("not_ready") == 2
     places = f"--source {tmp_path}/clicks --output {tmp_path}/counts {checkpoint}"
     assert run(f"stream click-counter {places} --source-option maxFilesPerTrigger=1 --catch-up")[0] == 0
     status, output = run(f"count {checkpoint} --user ann")
     assert status == 0 and "|17" in output
+    for command in ("dashboard", "watch --refreshes 1"):
+        assert run(f"{command} {checkpoint}")[1].count("|17") == 2
     assert "|17" in run_in_new_process(f"count {checkpoint}")
 
 
