@@ -1,26 +1,18 @@
-"""A log's own clock, and what follows from it: how late records are, and when updates go out."""
+"""How late records are by their log's own clock."""
 
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, HOUR, micros, micros_between, period_number, period_start
-from millrace.operators import clicks, readings
-from millrace.operators.ordered import Max, Sum, scan
+from millrace.functions.times import DAY, HOUR, micros, micros_between
+from millrace.operators.ordered import Max, scan
 from millrace.operators.records import union
-from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
 # The most that a record of each band is late; later ones are in the band "longer".
 LATENESS_BANDS = {"on_time": timedelta(0), "minute": timedelta(minutes=1), "hour": HOUR, "day": DAY}
-_COMMIT_COLUMNS = ["commit_ts", "last_seq", "merged_records"]
-
-
-def with_stream_time(records: DataFrame) -> DataFrame:
-    """Add ``stream_time``: the greatest ``ts`` that has arrived so far, in order of ``seq``."""
-    return scan(records, [], ["seq"], stream_time=Max(F.col("ts")))
 
 
 def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,57 +30,7 @@ def measure_lateness(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def trace_weather_updates(lines: DataFrame, interval: timedelta = readings.PUBLISH_EVERY) -> DataFrame:
-    """What the analyser publishes if it commits once per interval of stream time."""
-    hot = readings.hot_in_fahrenheit(readings.parse_lines(with_stream_time(lines)))
-    sums = {"temp_sum": F.sum("temperature"), "humidity_sum": F.sum("humidity")}
-    updates = _totals_at_commits(hot, ["station"], interval, **sums)
-    means = {f"{name}_average": F.col(f"{name}_sum") / F.col("total") for name in ("temp", "humidity")}
-    return updates.withColumns(means).select(
-        F.lit(readings.OUTPUT_TOPIC).alias("topic"),
-        F.lit("station").alias("scope"),
-        F.col("station").alias("record_key"),
-        readings.averages_text().alias("record_value"),
-        *_COMMIT_COLUMNS,
-    )
-
-
-def trace_click_updates(records: DataFrame, interval: timedelta = clicks.PUBLISH_EVERY) -> DataFrame:
-    """What the counter publishes if it commits once per interval of stream time."""
-    # A click's content plays no role, so it is not carried through the shuffle.
-    slim = records.withColumn("record_value", F.when(F.col("record_value").isNotNull(), ""))
-    updates = _totals_at_commits(clicks.by_counter(with_stream_time(slim)), ["record_key", "scope"], interval)
-    return updates.select(
-        F.lit(clicks.OUTPUT_TOPIC).alias("topic"),
-        "scope",
-        "record_key",
-        F.col("total").cast("string").alias("record_value"),
-        *_COMMIT_COLUMNS,
-    )
-
-
-def _totals_at_commits(rows: DataFrame, keys: list[str], interval: timedelta, **sums: Column) -> DataFrame:
-    """One row per key and interval in which it changed, with its ``total`` count and sums so far.
-
-    Stream time never falls, so each row covers exactly the key's records up to ``last_seq``.
-    """
-    commit = period_start(period_number("stream_time", interval) + 1, interval).alias("commit_ts")
-    changes = rows.groupBy(*keys, commit).agg(
-        F.max("seq").alias("last_seq"),
-        F.count("*").alias("merged_records"),
-        *(column.alias(f"added_{name}") for name, column in sums.items()),
-    )
-    running = {name: Sum(F.col(f"added_{name}")) for name in sums}
-    return scan(materialize(changes), keys, ["last_seq"], total=Sum(F.col("merged_records")), **running)
-
-
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order records arrive in the input logs, to judge when a period is complete."""
     names = ["text_input", "weather_lines", "click_log"]
     return measure_lateness({name: load(spark, data_dir, name) for name in names})
-
-
-def published_update_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update that the analyser and the counter publish, merged per key between commits."""
-    weather = trace_weather_updates(load(spark, data_dir, "weather_lines"))
-    return weather.unionByName(trace_click_updates(load(spark, data_dir, "click_log")))

@@ -12,6 +12,7 @@ RECORD = "seq bigint, ts timestamp, record_key string, record_value string"
 CLICK_REQUEST = "request_id bigint, ts timestamp, user_id string"
 COUNT_LOOKUP = "lookup_id bigint, ts timestamp, by_user boolean, user_id string"
 BLOCKED_TERM = "term_rank bigint, term string"
+COMMIT_POINT = "commit_id bigint, weather_seq bigint, click_seq bigint"
 ARCHIVE = "log_offset bigint, topic string, shard bigint, ts timestamp, key_bytes binary, value_bytes binary"
 
 SCHEMAS = {
@@ -25,6 +26,7 @@ SCHEMAS = {
     "count_updates": RECORD,
     "count_lookups": COUNT_LOOKUP,
     "log_archive": ARCHIVE,
+    "commit_points": COMMIT_POINT,
 }
 
 

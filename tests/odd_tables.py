@@ -109,4 +109,5 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "click_requests": with_copies([(n, instant(), draw.choice([user()] * 5 + [" guest\t"])) for n in range(400)]),
         "count_lookups": with_copies([(n, instant(), draw.choice(BY_USER), user()) for n in range(200)]),
         "log_archive": with_copies([archived(offset) for offset in range(-100, 700)]),
+        "commit_points": [(7, 0, None), (3, -(10**15), -(10**15)), (12, 2 * 10**14, -5), (9, None, 10**14)],
     }

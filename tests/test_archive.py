@@ -1,11 +1,7 @@
-"""Jobs on the logs themselves, against plain Python: decoding and replaying a dump, and tracing updates."""
-
-from datetime import datetime, timedelta, timezone
-from itertools import accumulate, groupby
+"""Jobs on the logs themselves, against plain Python: decoding and replaying a dump."""
 
 from millrace.plans.logs.archive import read_records
 from millrace.plans.logs.replay import replay, replay_archive
-from millrace.plans.logs.timing import published_update_trace
 from millrace.sources.saved_table import read_table
 from millrace.sources.tables import table_path
 from tests import brute_force
@@ -32,17 +28,6 @@ def replayed():
         yield "click-counts", key, str(count)
 
 
-def commits(table, seconds):
-    """Each commit's time, with its own records and all records up to its end."""
-    epoch, interval = datetime(1970, 1, 1, tzinfo=timezone.utc), timedelta(seconds=seconds)
-    records, so_far = odd_tables()[table], []
-    ends = [now + interval - (now - epoch) % interval for now in accumulate((ts for _, ts, _, _ in records), max)]
-    for end, group in groupby(zip(ends, records), key=lambda pair: pair[0]):
-        own = [record for _, record in group]
-        so_far = so_far + own
-        yield end, own, so_far
-
-
 def test_reading_a_dump(spark, odd_dir):
     assert_rows(read_records(spark, odd_dir), decoded_archive())
 
@@ -56,16 +41,3 @@ def test_a_second_replay_replaces_the_first_and_counts_unknown_topics(spark, odd
     assert unknown == [sum(row[0] == "Clicks" for row in decoded_archive())] * 2
     assert_rows(read_table(spark, tmp_path), replayed())
     assert len(list(tmp_path.glob("topic=*"))) == 4
-
-
-def test_each_commit_publishes_the_changed_keys_with_their_values_so_far(spark, odd_dir):
-    expected = []
-    for end, own, so_far in commits("weather_lines", 30):
-        lines = brute_force.published_averages([record[3] for record in so_far])
-        changed = brute_force.published_averages([record[3] for record in own])
-        expected += [("station", station, lines[station], end) for station in changed]
-    for end, own, so_far in commits("click_log", 1):
-        counts = brute_force.click_counts([record[2:] for record in so_far])
-        expected += [(*key, str(counts[key]), end) for key in brute_force.click_counts([record[2:] for record in own])]
-    trace = published_update_trace(spark, odd_dir)
-    assert_rows(trace.select("scope", "record_key", "record_value", "commit_ts"), expected)

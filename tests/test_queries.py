@@ -11,7 +11,12 @@ from tests.support import assert_matches_sql, rows_of, sample_data
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if has_statement(name)]
-ROWS_WITHOUT_INPUT = {"approx_active_users": 1, "click_dashboard_job": 2, "stream_lag_monitor": 6}
+ROWS_WITHOUT_INPUT = {
+    "approx_active_users": 1,
+    "click_dashboard_job": 2,
+    "live_click_dashboard": 1,
+    "stream_lag_monitor": 6,
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
