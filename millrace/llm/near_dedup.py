@@ -19,10 +19,10 @@ from millrace.llm.chosen_path import Forest
 from millrace.llm.columns import disclose, document_key, enclose, named
 from millrace.llm.set_links import Verifier
 from millrace.llm.shingles import sketch
-from millrace.llm.shipping import ship_library
 from millrace.operators.components import connected_components
 from millrace.operators.joins import lookup_join
 from millrace.sources.scratch import Scratch, materialize
+from millrace.sources.shipping import ship_library
 
 _KEY = ["doc", "variant"]
 
@@ -95,7 +95,8 @@ def _classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scra
     components = connected_components(_links(texts, sets, similarity, scratch)).toDF("set_id", "component")
 
     labelled = sets.join(components, "set_id", "left").where((F.col("rows") > 1) | F.col("component").isNotNull())
-    members = scratch.materialize(labelled.select("digest", "document", F.coalesce("component", "set_id").alias("class")))
+    label = F.coalesce("component", "set_id").alias("class")
+    members = scratch.materialize(labelled.select("digest", "document", label))
     winners = scratch.materialize(members.groupBy("class").agg(F.min("document").alias("winner")))
     return lookup_join(members, winners, ["class"]).select("digest", "winner")
 

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from millrace.llm.batches import byte_slices
 from millrace.llm.bpe import BATCH_BYTES, TOKEN, encodable
 from millrace.llm.columns import named
-from millrace.llm.shipping import ship_library
 from millrace.session import shuffle_partitions
+from millrace.sources.shipping import ship_library
 
 # Every stream ends with a few sequences that are not full, so none should be short.
 MIN_DOCUMENTS_PER_STREAM = 2048
@@ -114,7 +114,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its packed ``token_ids``, and the ``piece_lengths`` for attention masks."""
+    """One row per sequence: ``sequence_id``, packed ``token_ids``, and ``piece_lengths`` for attention masks."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
     token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

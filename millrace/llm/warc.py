@@ -28,11 +28,11 @@ from millrace.errors import NotReady, OutputConflict, SourceError
 from millrace.llm import warc_format
 from millrace.llm.batches import byte_slices
 from millrace.llm.columns import MAX_LONG, named, utf8
-from millrace.llm.shipping import ship_library
 from millrace.operators.joins import lookup_join
 from millrace.operators.records import evaluate_once
 from millrace.session import shuffle_partitions
 from millrace.sources.scratch import Scratch, materialize
+from millrace.sources.shipping import ship_library
 from millrace.sources.storage import Location
 
 MANIFEST = "manifest"
@@ -230,7 +230,7 @@ def _originals(index: DataFrame, min_bytes: int) -> DataFrame:
 
 def _shard(index: DataFrame, shards: int) -> Column:
     """The range that a row sorts into: a binary search in splitters that depend on the rows alone."""
-    drawn = index.select(F.xxhash64(*_ORDER).alias("draw"), F.left("url", F.lit(SPLITTER_CHARACTERS)).alias("url"), "id")
+    drawn = index.select("id", *named(draw=F.xxhash64(*_ORDER), url=F.left("url", F.lit(SPLITTER_CHARACTERS))))
     sample = drawn.orderBy("draw").limit(shards * SAMPLES_PER_SHARD)
     keys = sample.select(F.sort_array(F.collect_list(F.struct("url", "id"))).alias("keys"))
     step = F.greatest(F.ceil(F.size("keys") / shards), F.lit(1))

@@ -14,8 +14,8 @@ from millrace.llm import set_links
 from millrace.llm.chosen_path import Forest
 from millrace.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from millrace.llm.shingles import shingle_sets, sketch
-from millrace.llm.shipping import ship_library
 from millrace.sources.scratch import Scratch
+from millrace.sources.shipping import ship_library
 from tests.llm.support import assert_clashes_survive, documents, prose, with_clashes, words
 from tests.support import assert_rows
 
@@ -84,7 +84,8 @@ def test_the_trees_reach_their_recall_for_pairs_at_the_threshold(spark):
     ship_library(spark)
     sets = documents(spark, enumerate(texts)).select(F.col("doc_id").alias("set_id"), sketch("text", 1).alias("sketch"))
     with Scratch() as scratch:
-        leaves = Forest.for_recall(0.8, 0.9, 250).leaves(scratch.materialize(sets.select("set_id", "sketch.*")), scratch)
+        forest = Forest.for_recall(0.8, 0.9, 250)
+        leaves = forest.leaves(scratch.materialize(sets.select("set_id", "sketch.*")), scratch)
         assert 0.9 <= leaves.select("set_id").distinct().count() / len(texts) < 1
 
 
