@@ -28,7 +28,7 @@ from millrace.sources.scratch import Scratch
 
 # What a text weighs in a block besides its bytes, which also bounds the number of texts in one.
 TEXT_OVERHEAD = 512
-# With more blocks of unsettled members than this, a group is cheaper to confirm leaf by leaf.
+# With more blocks of unsettled members than this, a group is confirmed leaf by leaf if that compares fewer pairs.
 MAX_OPEN_BLOCKS = 32
 
 
@@ -42,12 +42,14 @@ class Verifier:
         """Links ``(a, b)`` that connect exactly what the similar pairs within each group connect.
 
         ``groups`` has ``(group, set_id)`` and ``texts`` has ``(set_id, text, bytes, centrality)``.
-        ``leaves`` are smaller, overlapping groups that hold every candidate pair. They take over from
-        a group that sprawls far from its pivot, such as a long chain of edits.
+        ``leaves`` are smaller, overlapping groups that hold every candidate pair, and a set's centrality
+        is the summed size of its leaves. They take over from a group that sprawls far from its pivot,
+        such as a long chain of edits.
         """
         members = groups.join(texts.drop("text"), "set_id").withColumn("label", F.col("set_id"))
         pivot = F.max_by("set_id", F.struct("centrality", -F.col("set_id")))
-        plan = scratch.materialize(members.groupBy("group").agg(*named(blocks=self._blocks(), pivot=pivot)))
+        figures = named(size=F.count("*"), blocks=self._blocks(), pivot=pivot)
+        plan = scratch.materialize(members.groupBy("group").agg(*figures))
         block = F.when(F.col("set_id") == F.col("pivot"), _all("blocks")).otherwise(F.array(_own("blocks")))
         seats = lookup_join(members, plan, ["group"]).withColumn("tile", F.explode(block))
         found = scratch.materialize(self._compare(seats.withColumn("probes", F.lit(True)), texts))
@@ -65,12 +67,13 @@ class Verifier:
         self, members: DataFrame, texts: DataFrame, leaves: DataFrame | None, scratch: Scratch
     ) -> list[DataFrame]:
         is_open = F.col("label") != F.col("pivot")
-        plan = scratch.materialize(members.where(is_open).groupBy("group").agg(self._blocks().alias("open_blocks")))
+        sprawls = (self._blocks() > MAX_OPEN_BLOCKS) & (F.avg("centrality") < F.max("size"))
+        figures = named(open_blocks=self._blocks(), sprawls=sprawls)
+        plan = scratch.materialize(members.where(is_open).groupBy("group").agg(*figures))
         members, links = lookup_join(members, plan, ["group"]), []
-        sprawls = F.col("open_blocks") > MAX_OPEN_BLOCKS
-        if leaves is not None and not plan.where(sprawls).isEmpty():
-            finer = scratch.materialize(leaves.join(members.where(sprawls).select("set_id"), "set_id"))
-            members, links = members.where(~sprawls), [self.links(finer, texts, None, scratch)]
+        if leaves is not None and not plan.where("sprawls").isEmpty():
+            finer = scratch.materialize(leaves.join(members.where("sprawls").select("set_id"), "set_id"))
+            members, links = members.where("NOT sprawls"), [self.links(finer, texts, None, scratch)]
 
         guests = members.where(is_open).withColumn("block", F.explode(_all("blocks")))
         guests = guests.withColumns({"open_block": _own("open_blocks"), "probes": F.lit(True)})

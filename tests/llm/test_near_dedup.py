@@ -73,9 +73,12 @@ def test_a_large_family_with_stragglers_loses_no_link(spark):
 
 def test_a_sprawling_chain_is_confirmed_leaf_by_leaf(spark, monkeypatch):
     monkeypatch.setattr(set_links, "MAX_OPEN_BLOCKS", 2)
-    chain = words(1000, "chain")
-    texts = [" ".join(chain[start : start + 104]) for start in range(0, 840, 7) if start % 140 != 70]
-    assert_exact(spark, texts, Similarity(block_bytes=10_000))
+    calls, links = [], set_links.Verifier.links
+    monkeypatch.setattr(set_links.Verifier, "links", lambda *arguments: calls.append(1) or links(*arguments))
+    chain = words(3200, "chain")
+    texts = [" ".join(chain[start : start + 104]) for start in range(0, 3000, 6) if start % 600 != 300]
+    assert_exact(spark, texts, Similarity(block_bytes=50_000))
+    assert len(calls) == 2
 
 
 def test_the_trees_reach_their_recall_for_pairs_at_the_threshold(spark):
