@@ -8,7 +8,7 @@ memory. Both directions are plain projections, so they shuffle nothing and work
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import binaries, byte_slices, flat_bytes
-from millrace.llm.columns import text_or_empty
+from millrace.llm.columns import disclose, enclose, text_or_empty
 from millrace.llm.word_starts import word_starts
 from millrace.sources.shipping import ship_library
 
@@ -172,6 +172,24 @@ def decode(rows: DataFrame, code: BytePairCode, *, ids_column: str = "token_ids"
     return rows.withColumn(output, decode_ids(F.coalesce(ids_column, F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, code: BytePairCode, *, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` and replace each text by what they decode to, which shows what a model would see.
+
+    The rows are those of ``encode`` and then ``decode``, but a task needs one Python process instead of two.
+    """
+    rows = enclose(docs, token_ids=F.lit(b""), text=encodable(text_column))
+    rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
+
+    def encode_and_decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[run] for batch in batches for run in byte_slices(batch["text"], BATCH_BYTES)):
+            token_ids = code.encode(part["text"])
+            yield pa.record_batch({"row": part["row"], "token_ids": token_ids, "text": code.decode(token_ids)})
+
+    ship_library(docs.sparkSession)
+    decoded = rows.mapInArrow(encode_and_decode, rows.schema.toNullable())
+    return disclose(decoded, token_ids=F.col("token_ids"), **{text_column: F.col("text")})
+
+
 def encodable(text: Column | str) -> Column:
     """A text as ``BytePairCode.encode`` takes it."""
     return F.make_valid_utf8(text_or_empty(text))

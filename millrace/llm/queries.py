@@ -71,8 +71,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
-    code = bpe.BytePairCode.load()
-    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), code), code)
+    decoded = bpe.round_trip(_texts(spark, data_dir), bpe.BytePairCode.load())
     digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("text", 256))
     return decoded.select("doc_id", bpe.token_count("token_ids").alias("n_tokens"), *digests)
 

@@ -50,6 +50,9 @@ def test_odd_rows_round_trip_on_spark(spark, code, tokenizer):
     expected = [(text, library_ids(tokenizer, text), text or "") for text in texts]
     assert_rows(result.select(["text", "token_ids", "decoded"]), expected)
     assert_clashes_survive(result)
+    in_one_step = bpe.round_trip(docs, code).toArrow()
+    assert_rows(in_one_step.select(["token_ids", "text"]), [row[1:] for row in expected])
+    assert_clashes_survive(in_one_step)
 
 
 def test_ill_formed_text_is_repaired_and_null_ids_are_empty(spark, code):
