@@ -41,6 +41,7 @@ class BytePairCode:
     pair_keys: np.ndarray  # the mergeable pairs, sorted, and a last key above all
     pair_ranks: np.ndarray  # the rank of each of those pairs
     merged_ids: np.ndarray  # the id that each rank produces
+    can_join: np.ndarray  # whether two bytes stand side by side in any token
     added: dict[bytes, int]  # tokens that are matched whole, such as <|endoftext|>
 
     @classmethod
@@ -61,12 +62,16 @@ class BytePairCode:
         left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int32).reshape(-1, 3).T
         keys = _pair_keys(left, right)
         order = np.argsort(keys)
+        can_join = np.zeros((256, 256), bool)
+        for a, b in merges:
+            can_join[to_bytes[ord(a[-1])], to_bytes[ord(b[0])]] = True
         return cls(
             spellings=pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.binary()),
             byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
             pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
             pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
             merged_ids=merged.copy(),
+            can_join=can_join,
             added=added,
         )
 
@@ -104,12 +109,15 @@ class BytePairCode:
         """For each byte of the words, the id of the token that starts there, or -1.
 
         The symbols of all unfinished words lie in one flat array. In each round, every word merges
-        its pairs of lowest rank, and words without a mergeable pair leave the array.
+        its pairs of lowest rank, and words without a mergeable pair leave the array. Words are first cut
+        where no merge can cross, so that a very long one does not stay whole for thousands of rounds.
         """
         tokens = self.byte_ids[data]
         places = np.arange(len(data), dtype=np.int32)
         ranks = self._ranks(tokens, np.roll(tokens, -1))
-        sizes = np.diff(offsets)
+        is_cut = np.concatenate([[True], ~self.can_join[data, np.roll(data, -1)]])
+        is_cut[offsets] = True
+        sizes = np.diff(np.flatnonzero(is_cut))
         while len(sizes):
             ends = np.cumsum(sizes)
             ranks[ends - 1] = _NO_MERGE
