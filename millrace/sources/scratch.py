@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import setting
 from millrace.sources.storage import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,14 +83,9 @@ def drain(rows: DataFrame) -> None:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """The table replaces its shuffle files, which Spark would keep until a garbage collection."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(f"{folder}/data")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 def _shared_root(spark: SparkSession) -> Location:
