@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from millrace.llm.batches import GOLDEN, binaries, byte_slices, flat_bytes
 from millrace.llm.columns import disclose, document_key, enclose, named, utf8
 from millrace.llm.suffixes import PLACE, SPAN, Layout, Suffixes, merge_spans
+from millrace.operators.joins import lookup_join
 from millrace.operators.records import union
 from millrace.session import shuffle_partitions
 from millrace.sources.scratch import Scratch, materialize
@@ -76,7 +77,7 @@ def mark_repeats(
         if not found.where(is_undecided).isEmpty():
             found = found.where(~is_undecided).union(across.run(found.where(is_undecided), scratch))
         repeats = materialize(_maximal_runs(found))
-    marked = enclose(docs, **key).join(repeats, list(key), "left")
+    marked = lookup_join(enclose(docs, **key), repeats, list(key), "left")
     return disclose(marked, repeats=F.coalesce("repeats", F.array()))
 
 
