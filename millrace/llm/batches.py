@@ -1,15 +1,25 @@
 """Views of Arrow batches as flat NumPy arrays, for the code that runs inside tasks."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
+from millrace.session import setting
+
 # 2^64 divided by the golden ratio: an odd multiplier that spreads all bits into the high ones.
 GOLDEN = 0x9E3779B97F4A7C15
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python in small batches, since each batch is held several times outside the JVM's heap."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

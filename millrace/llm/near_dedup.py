@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.batches import small_batches
 from millrace.llm.chosen_path import Forest
 from millrace.llm.columns import disclose, document_key, enclose, named
 from millrace.llm.set_links import Verifier
@@ -51,8 +52,8 @@ def near_duplicates(
     A class is named by its smallest id, and ``kept`` marks the document that has it. Rows equal in id
     and text are one document and share its result. Other columns are ignored.
     """
-    sketches = materialize(_sketches(docs, similarity, id_column, text_column))
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
+        sketches = materialize(_sketches(docs, similarity, id_column, text_column))
         classes = materialize(_classes(_texts(docs, id_column, text_column), sketches, similarity, scratch))
     winner = F.coalesce("winner", "document")
     return lookup_join(sketches, classes, ["digest"], "left").select(
@@ -66,7 +67,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Exactly one row of each class, one with the smallest id, with all its columns unchanged."""
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
         sketches = scratch.materialize(_sketches(docs, similarity, id_column, text_column))
         classes = scratch.materialize(_classes(_texts(docs, id_column, text_column), sketches, similarity, scratch))
         members = lookup_join(sketches, classes, ["digest"]).withColumn("wins", F.col("winner") == F.col("document"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.llm.batches import GOLDEN, binaries, byte_slices, flat_bytes
+from millrace.llm.batches import GOLDEN, binaries, byte_slices, flat_bytes, small_batches
 from millrace.llm.columns import disclose, document_key, enclose, named, utf8
 from millrace.llm.suffixes import PLACE, SPAN, Layout, Suffixes, merge_spans
 from millrace.operators.joins import lookup_join
@@ -70,7 +70,7 @@ def mark_repeats(
     key = document_key(id_column, text_column)
     segments = _segments(docs.select(*named(**key, data=utf8(text_column))), length)
     is_undecided = F.col("data").isNotNull()
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
         within = _Sort(Layout(length, min(length, LEAD_BYTES)), bucket_bytes, max_buckets, cuts_runs=True)
         across = _Sort(Layout(length, length), bucket_bytes, max_buckets, cuts_runs=False)
         found = within.run(segments, scratch)
