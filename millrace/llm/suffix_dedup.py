@@ -51,7 +51,7 @@ MAX_BUCKETS = 1 << 17
 _FOUND = pa.schema(
     {"doc": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "end": pa.int32(), "data": pa.binary()}
 )
-_BLOCKS = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "contexts": pa.binary(), "repeats": pa.binary()})
+_BLOCKS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "contexts": pa.binary(), "repeats": pa.binary()})
 
 
 def mark_repeats(
@@ -163,7 +163,8 @@ class _Sort:
             return self._compare(blocks, splitters)
 
         blocks = segments.mapInArrow(deal_suffixes, from_arrow_schema(_BLOCKS))
-        return blocks.groupBy("bucket").applyInArrow(sort_bucket, from_arrow_schema(_FOUND))
+        buckets = blocks.repartitionById(len(splitters) + 1, "bucket")
+        return buckets.groupBy("bucket").applyInArrow(sort_bucket, from_arrow_schema(_FOUND))
 
     def _suffixes(
         self, batches: Iterable[pa.RecordBatch], wave: int, waves: int
@@ -231,7 +232,7 @@ def _blocks(suffixes: Suffixes, buckets: np.ndarray, repeats: np.ndarray) -> pa.
     for (first, end), known in zip(pairwise([*firsts, len(order)]), np.array_split(repeats, len(numbers))):
         block = suffixes[order[first:end]]
         blocks.append([pack(values.tobytes()) for values in (block.places, block.contexts, known)])
-    return pa.record_batch([numbers, *map(list, zip(*blocks))], schema=_BLOCKS)
+    return pa.record_batch([numbers.astype(np.int32), *map(list, zip(*blocks))], schema=_BLOCKS)
 
 
 def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
