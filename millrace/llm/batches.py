@@ -44,13 +44,18 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def byte_slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``max_bytes``, to bound working memory. A larger value comes alone."""
+    """Cut a batch into runs of at most ``max_bytes``, to bound working memory. A larger value comes alone.
+
+    Afterwards Arrow gives back what the work has freed. Its pool would otherwise keep that from NumPy
+    for as long as the worker process lives.
+    """
     _, offsets = flat_bytes(values)
     start = 0
     while start < len(values):
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
         yield slice(start, end)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

@@ -26,8 +26,8 @@ from millrace.sources.shipping import ship_library
 
 TOKEN = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
-# So much text is encoded at once. A larger batch shares the merging of more repeated words.
-BATCH_BYTES = 4 << 20
+# So much text is encoded at once. The work takes some forty times as much memory.
+BATCH_BYTES = 1 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 

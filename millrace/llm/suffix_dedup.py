@@ -20,7 +20,7 @@ An empty table stays empty.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ from millrace.sources.shipping import ship_library
 LEAD_BYTES = 24
 MAX_LENGTH = 1000
 # The suffixes that a task holds at once, on either side of the shuffle.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 # Long texts are cut into overlapping segments of so many windows.
 SEGMENT_WINDOWS = 1 << 16
 SAMPLES_PER_BUCKET = 32
@@ -155,9 +155,11 @@ class _Sort:
         return splitters.copy() if self.cuts_runs else np.unique(splitters)
 
     def _sort_wave(self, segments: DataFrame, splitters: np.ndarray, wave: int, waves: int) -> DataFrame:
+        def deal_lot(suffixes: Suffixes, repeats: np.ndarray) -> pa.RecordBatch:
+            return _blocks(suffixes, _buckets(suffixes, splitters), merge_spans(repeats))
+
         def deal_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for suffixes, repeats in self._suffixes(batches, wave, waves):
-                yield _blocks(suffixes, _buckets(suffixes, splitters), merge_spans(repeats))
+            return starmap(deal_lot, self._suffixes(batches, wave, waves))
 
         def sort_bucket(blocks: pa.Table) -> pa.Table:
             return self._compare(blocks, splitters)
@@ -178,10 +180,10 @@ class _Sort:
                 waiting.append(suffixes if waves == 1 else suffixes[_wave(suffixes, waves) == wave])
                 size += waiting[-1].contexts.nbytes
                 if size >= self.bucket_bytes:
-                    lot, waiting, size = Suffixes.join(waiting), [], 0
-                    yield lot.without_copies()
+                    size = 0
+                    yield Suffixes.take_all(waiting).without_copies()
         if size:
-            yield Suffixes.join(waiting).without_copies()
+            yield Suffixes.take_all(waiting).without_copies()
 
     def _compare(self, blocks: pa.Table, splitters: np.ndarray) -> pa.Table:
         contexts = _unpacked(blocks["contexts"], np.dtype(np.uint8)).reshape(-1, self.layout.width)

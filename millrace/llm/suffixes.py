@@ -7,7 +7,6 @@ suffixes that start at anchors misses no repeat. Neighbouring windows mostly sha
 suffix with the bytes around it stands for dozens of windows.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,9 +79,11 @@ class Suffixes:
         return cls(layout, places, contexts)
 
     @classmethod
-    def join(cls, parts: Sequence["Suffixes"]) -> "Suffixes":
-        places, contexts = [part.places for part in parts], [part.contexts for part in parts]
-        return cls(parts[0].layout, np.concatenate(places), np.concatenate(contexts))
+    def take_all(cls, parts: list["Suffixes"]) -> "Suffixes":
+        """Join the parts and empty their list, so that they are not held twice."""
+        layout, places, contexts = parts[0].layout, [part.places for part in parts], [part.contexts for part in parts]
+        parts.clear()
+        return cls(layout, np.concatenate(places), np.concatenate(contexts))
 
     def __len__(self) -> int:
         return len(self.places)
