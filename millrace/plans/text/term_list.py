@@ -1,17 +1,20 @@
 """Validation against a maintained table of forbidden terms in place of the built-in words."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import islice
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.strings import clean, longer_than
 from millrace.operators import messages
-from millrace.operators.joins import lookup_join
 from millrace.operators.messages import DEFAULT_RULES, Rules
-from millrace.sources.scratch import materialize
 from millrace.sources.tables import load
 
-# A term is looked up by its first bytes, as many as the longest of these that it has.
-FRAGMENT_BYTES = (16, 8, 3, 1)
+# No usable term is longer than a message, so this bounds the size of each broadcast.
+TERMS_PER_AUTOMATON = 50_000
+_MATCH = "struct<term_rank: bigint, matched_term: string>"
 
 
 def validate_against(
@@ -19,30 +22,36 @@ def validate_against(
 ) -> DataFrame:
     """Each message's ``reason``, with the lowest-ranked term that a forbidden one contains.
 
-    Terms are cleaned like messages and match as literal substrings. The list may have any length:
-    a message's short fragments are joined to the terms that begin with them, and only those terms
-    are tested. The length limit bounds the number of fragments.
+    Terms are cleaned like messages and match as literal substrings. The list is cut into automata of
+    bounded size, each of which reads every message once, so nothing is shuffled. Together they must
+    fit in a task's memory.
     """
-    term, text, width = F.col("matched_term"), F.col("bytes"), F.col("width")
+    term = F.col("matched_term")
     cleaned = blocked_terms.select("term_rank", clean(F.col("term")).alias("matched_term"))
-    usable = cleaned.where((term != "") & ~longer_than(term, max_length))
-    lead = F.coalesce(*(F.when(F.octet_length(term) >= size, size) for size in FRAGMENT_BYTES))
-    distinct = usable.groupBy(term).agg(F.min("term_rank").alias("term_rank"))
-    terms = materialize(distinct.withColumn("fragment", F.substring(term.cast("binary"), 1, lead)))
-    widths = terms.agg(F.collect_set(F.length("fragment"))).first()[0]
-
+    terms = cleaned.where((term != "") & ~longer_than(term, max_length)).toLocalIterator()
+    text, matches = F.when(F.col("reason").isNull(), F.col("clean_text")).otherwise(""), [F.lit(None).cast(_MATCH)]
+    while part := list(islice(terms, TERMS_PER_AUTOMATON)):
+        matches.append(_best_term(records.sparkSession, text, part))
     verdicts = messages.validate(records, Rules(max_length, forbidden_words=()))
-    fragments = (
-        verdicts.select("seq", "reason", "clean_text", F.col("clean_text").cast("binary").alias("bytes"))
-        .withColumn("width", F.explode_outer(F.when(F.col("reason").isNull(), F.lit(widths).cast("array<int>"))))
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))))
-        .select("seq", "reason", "clean_text", F.substring(text, F.col("start"), width).alias("fragment"))
-    )
-    candidates = lookup_join(fragments, terms, ["fragment"], "left")
-    rank = F.min(F.when(F.col("clean_text").contains(term), F.col("term_rank"))).alias("term_rank")
-    matched = lookup_join(candidates.groupBy("seq", "reason").agg(rank), terms, ["term_rank"], "left")
-    reason = F.coalesce("reason", F.when(term.isNotNull(), "forbidden"))
-    return matched.select("seq", reason.alias("reason"), "term_rank", term)
+    matched = verdicts.withColumn("match", F.array_min(F.array(*matches)))
+    reason = F.coalesce("reason", F.when(F.col("match").isNotNull(), "forbidden"))
+    return matched.select("seq", reason.alias("reason"), "match.term_rank", "match.matched_term")
+
+
+def _best_term(spark: SparkSession, text: Column, terms: list[Row]) -> Column:
+    automaton = ahocorasick.Automaton()
+    for rank, term in sorted(terms, reverse=True):
+        automaton.add_word(term, (rank, term))
+    shared = spark.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf(_MATCH)
+    def best_term(texts: pa.Array) -> pa.Array:
+        matcher = shared.value
+        matcher.make_automaton()
+        best = [min((match for _, match in matcher.iter(one)), default=None) for one in texts.to_pylist()]
+        return pa.array(best, pa.struct([("term_rank", pa.int64()), ("matched_term", pa.string())]))
+
+    return best_term(text)
 
 
 def validate_with_term_list(spark: SparkSession, data_dir: str) -> DataFrame:

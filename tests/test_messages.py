@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import joins, messages
+from millrace.operators import messages
 from millrace.operators.messages import Rules
 from millrace.operators.records import route
 from millrace.plans.text.outcomes import sample_rejections
@@ -57,11 +57,10 @@ def test_a_record_takes_the_first_branch_that_holds(spark):
     assert_rows(routed.select(value, "topic"), [("ab", "a"), ("b", "b"), ("c", "rest"), (None, "rest")])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
-def test_a_very_long_term_list_gives_the_same_verdicts(spark, odd_dir, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_a_very_long_term_list_gives_the_same_verdicts(spark, odd_dir):
     absent = spark.range(1000, 61_000).select(-F.col("id"), F.concat(F.lit("spam"), "id"))
-    records, terms = load(spark, odd_dir, "text_input"), load(spark, odd_dir, "blocked_terms").union(absent)
+    records, terms = load(spark, odd_dir, "text_input"), load(spark, odd_dir, "blocked_terms")
+    terms = terms.where("term_rank % 2 = 0").union(absent).union(terms.where("term_rank % 2 != 0"))
     assert_matches_sql(validate_against(records, terms), odd_dir, "validate_with_term_list")
 
 
