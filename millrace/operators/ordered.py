@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from pyspark.sql.types import ArrayType
 
 from millrace.operators.records import evaluate_once
 from millrace.session import shuffle_partitions
-from millrace.sources.scratch import cached, materialize
 
 # There are several slices per shuffle partition, and more if that would leave them too large.
 SLICES_PER_PARTITION = 4
@@ -106,19 +104,16 @@ class KeyOrder:
 
     Building it reads the key and order columns of ``rows`` twice, to count and to sample. Any
     cheaper frame with about the same distribution will do, such as the log before decoding.
-    Several orders can share one ``sample`` instead. ``is_busy`` is true for the rows of keys that get cut.
+    Given its ``cuts``, it reads nothing. ``is_busy`` is true for the rows of keys that get cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], sample: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], cuts: list[dict] | None = None):
         self._keys, self._by = list(keys), list(by)
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(key_hash.alias("key_hash"), *by)
-        positions = rows.select(self._position.alias("position"))
-        self._position_type = positions.schema["position"].dataType.toNullable()
-        drawn = _sample(positions) if sample is None else sample.select(self._position.alias("position"))
-        self._cuts = _busy_key_cuts(drawn)
-        self.is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in self._cuts}))
+        self._position = _position(keys, by)
+        self._position_type = rows.select(self._position).schema[0].dataType.toNullable()
+        self._cuts = _busy_key_cuts(rows, [self._position])[0] if cuts is None else cuts
+        self.is_busy = _key_hash(keys).isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates. Rows that tie in the order come in any order.
@@ -134,12 +129,14 @@ class KeyOrder:
         """Add a row number from 1 within each of several named groupings, all in the order ``by``.
 
         However many there are, they share one count, one sample, and one aggregation of the slices' sizes.
+        Only busy keys have slices, so ``MAX_SLICES`` bounds those sizes, and they are held as a local table.
         """
-        with cached(_sample(rows.select(*dict.fromkeys(chain(by, *keys.values()))))) as sample:
-            orders = {name: cls(rows, own, by, sample) for name, own in keys.items()}
+        all_cuts = _busy_key_cuts(rows, [_position(own, by) for own in keys.values()])
+        orders = {name: cls(rows, own, by, cuts) for (name, own), cuts in zip(keys.items(), all_cuts)}
         sliced = reduce(lambda frame, order: order._with_slices(frame), orders.values(), rows)
         slices = {name: F.when(order.is_busy, F.struct(*order._keys, order._slice)) for name, order in orders.items()}
-        sizes = materialize(sliced.withColumns(slices).groupingSets([[name] for name in keys], *keys).count())
+        counted = sliced.withColumns(slices).groupingSets([[name] for name in keys], *keys).count()
+        sizes = rows.sparkSession.createDataFrame(counted.toArrow(), counted.schema).coalesce(1)
         numbered = sliced.withColumn("_rows", F.lit(1))
         for name, order in orders.items():
             own = sizes.where(F.col(name).isNotNull()).select(f"{name}.*", F.col("count").alias("_rows"))
@@ -203,10 +200,23 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
 
 
-def _busy_key_cuts(sample: DataFrame) -> list[dict]:
-    """Evenly spaced positions of a sorted sample, for the keys that span more than one of them."""
-    ordered = F.sort_array(F.collect_list("position"))
-    spaced = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    cuts = json.loads(sample.select(F.to_json(spaced, _EXACT_TIMES)).first()[0])
-    cuts_per_key = Counter(cut["key_hash"] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut["key_hash"]] > 1]
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _position(keys: Sequence[str], by: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias("key_hash"), *by)
+
+
+def _busy_key_cuts(rows: DataFrame, orders: Sequence[Column]) -> list[list[dict]]:
+    """For each order, evenly spaced positions of one sorted sample, for the keys that span more than one of them."""
+
+    def spaced(position: Column) -> Column:
+        ordered = F.sort_array(F.collect_list(position))
+        return F.to_json(F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0), _EXACT_TIMES)
+
+    def of_busy_keys(cuts: list[dict]) -> list[dict]:
+        cuts_per_key = Counter(cut["key_hash"] for cut in cuts)
+        return [cut for cut in cuts if cuts_per_key[cut["key_hash"]] > 1]
+
+    return [of_busy_keys(json.loads(cuts)) for cuts in _sample(rows).select(*map(spaced, orders)).first()]

@@ -1,7 +1,7 @@
 """The skew-proof operators against brute force: running aggregates, trailing sums and components."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import product
 
@@ -37,6 +37,17 @@ def test_scans_match_brute_force(spark, keys, size):
     assert_rows(scan(shuffled, keys, ["position"], **columns), expected)
 
 
+@pytest.mark.parametrize("size", [0, 5, 900])
+def test_numbering_several_groupings_matches_brute_force(spark, size):
+    draw, seen, expected = random.Random(size), Counter(), []
+    for number, position in enumerate(sorted(draw.sample(range(-(10**6), 10**6), size)), 1):
+        key = draw.choice(["busy", "", None, f"k{draw.randrange(40)}"])
+        seen[key] += 1
+        expected.append((key, position, number, seen[key]))
+    rows = frame(spark, [row[:2] for row in draw.sample(expected, size)], "key string, position bigint")
+    assert_rows(KeyOrder.number(rows, ["position"], overall=[], within_key=["key"]), expected)
+
+
 @pytest.mark.parametrize("position", ["id", "id * id * id", "if(id < 100, id * 1000000000000, -id)"])
 def test_no_window_holds_much_of_a_busy_key(spark, position):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", f"{position} AS position")
