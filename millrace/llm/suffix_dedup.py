@@ -6,7 +6,8 @@ not hashes. ``suffixes`` explains why it is enough to sort one suffix in forty.
 
 1. A sample of the suffixes' leading bytes gives splitters, which cut the sorted order into buckets.
 2. Each task drops the copies among its own suffixes, and sends the rest to their buckets in
-   compressed blocks.
+   compressed blocks. Small blocks compress badly, so where buckets are many, a block goes to a
+   range of them. The task that gets a range splits it on its own disk, with no second shuffle.
 3. Each bucket is sorted by multikey quicksort, and neighbours are compared.
 4. Leading bytes that are too frequent for one bucket fill several. The strings that came first in
    any of those are then compared across the boundaries, by the same steps with the whole string as
@@ -20,7 +21,7 @@ An empty table stays empty.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, starmap
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,8 @@ SEGMENT_WINDOWS = 1 << 16
 SAMPLES_PER_BUCKET = 32
 # Bounds the sample and the splitters. A corpus with more buckets is sorted in several waves.
 MAX_BUCKETS = 1 << 17
+# The most ranges that buckets are shuffled in, unless the session has more shuffle partitions.
+FAN_OUT = 512
 
 _FOUND = pa.schema(
     {"doc": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "end": pa.int32(), "data": pa.binary()}
@@ -62,6 +65,7 @@ def mark_repeats(
     text_column: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
     max_buckets: int = MAX_BUCKETS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add ``repeats``, replacing such a column: the maximal byte ranges ``(start, end)`` to remove, in order."""
     if not 1 <= length <= MAX_LENGTH:
@@ -71,8 +75,8 @@ def mark_repeats(
     segments = _segments(docs.select(*named(**key, data=utf8(text_column))), length)
     is_undecided = F.col("data").isNotNull()
     with small_batches(docs.sparkSession), Scratch() as scratch:
-        within = _Sort(Layout(length, min(length, LEAD_BYTES)), bucket_bytes, max_buckets, cuts_runs=True)
-        across = _Sort(Layout(length, length), bucket_bytes, max_buckets, cuts_runs=False)
+        within = _Sort(Layout(length, min(length, LEAD_BYTES)), bucket_bytes, max_buckets, fan_out, cuts_runs=True)
+        across = _Sort(Layout(length, length), bucket_bytes, max_buckets, fan_out, cuts_runs=False)
         found = within.run(segments, scratch)
         if not found.where(is_undecided).isEmpty():
             found = found.where(~is_undecided).union(across.run(found.where(is_undecided), scratch))
@@ -123,6 +127,7 @@ class _Sort:
     layout: Layout
     bucket_bytes: int
     max_buckets: int
+    fan_out: int
     cuts_runs: bool
 
     def run(self, segments: DataFrame, scratch: Scratch) -> DataFrame:
@@ -155,18 +160,29 @@ class _Sort:
         return splitters.copy() if self.cuts_runs else np.unique(splitters)
 
     def _sort_wave(self, segments: DataFrame, splitters: np.ndarray, wave: int, waves: int) -> DataFrame:
+        buckets = len(splitters) + 1
+        per_range = math.ceil(buckets / max(self.fan_out, shuffle_partitions(segments.sparkSession)))
+
         def deal_lot(suffixes: Suffixes, repeats: np.ndarray) -> pa.RecordBatch:
-            return _blocks(suffixes, _buckets(suffixes, splitters), merge_spans(repeats))
+            return _blocks(suffixes, _buckets(suffixes, splitters) // per_range, merge_spans(repeats))
 
         def deal_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return starmap(deal_lot, self._suffixes(batches, wave, waves))
 
-        def sort_bucket(blocks: pa.Table) -> pa.Table:
-            return self._compare(blocks, splitters)
+        def split_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in _lots(_rows(batches), self.bucket_bytes):
+                suffixes = self._unpacked_suffixes(lot)
+                yield _blocks(suffixes, _buckets(suffixes, splitters), _unpacked(lot["repeats"], SPAN))
+
+        def sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, bucket in groupby(_rows(batches), lambda block: block["bucket"][0].as_py()):
+                yield from self._compare(pa.Table.from_batches(bucket), splitters).to_batches()
 
         blocks = segments.mapInArrow(deal_suffixes, from_arrow_schema(_BLOCKS))
-        buckets = blocks.repartitionById(len(splitters) + 1, "bucket")
-        return buckets.groupBy("bucket").applyInArrow(sort_bucket, from_arrow_schema(_FOUND))
+        blocks = blocks.repartitionById(math.ceil(buckets / per_range), "bucket")
+        if per_range > 1:
+            blocks = blocks.mapInArrow(split_range, from_arrow_schema(_BLOCKS))
+        return blocks.sortWithinPartitions("bucket").mapInArrow(sort_buckets, from_arrow_schema(_FOUND))
 
     def _suffixes(
         self, batches: Iterable[pa.RecordBatch], wave: int, waves: int
@@ -185,10 +201,12 @@ class _Sort:
         if size:
             yield Suffixes.take_all(waiting).without_copies()
 
-    def _compare(self, blocks: pa.Table, splitters: np.ndarray) -> pa.Table:
+    def _unpacked_suffixes(self, blocks: pa.Table) -> Suffixes:
         contexts = _unpacked(blocks["contexts"], np.dtype(np.uint8)).reshape(-1, self.layout.width)
-        suffixes, copies = Suffixes(self.layout, _unpacked(blocks["places"], PLACE), contexts).without_copies()
-        del contexts
+        return Suffixes(self.layout, _unpacked(blocks["places"], PLACE), contexts)
+
+    def _compare(self, blocks: pa.Table, splitters: np.ndarray) -> pa.Table:
+        suffixes, copies = self._unpacked_suffixes(blocks).without_copies()
         repeated = suffixes.repeated_windows()
         repeats = np.concatenate([_unpacked(blocks["repeats"], SPAN), copies, suffixes.spans_of(repeated)])
 
@@ -237,6 +255,23 @@ def _blocks(suffixes: Suffixes, buckets: np.ndarray, repeats: np.ndarray) -> pa.
     return pa.record_batch([numbers.astype(np.int32), *map(list, zip(*blocks))], schema=_BLOCKS)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _lots(blocks: Iterable[pa.RecordBatch], lot_bytes: int) -> Iterator[pa.Table]:
+    """Runs of blocks that just reach ``lot_bytes`` when they are unpacked."""
+    waiting, size = [], 0
+    for block in blocks:
+        waiting.append(block)
+        size += zstandard.frame_content_size(block["contexts"][0].as_buffer())
+        if size >= lot_bytes:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _unpacked(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, column.to_pylist())), kind)
 

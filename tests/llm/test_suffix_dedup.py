@@ -76,6 +76,15 @@ def test_a_line_in_most_documents_is_compared_across_buckets_and_waves(spark, mo
     assert sorts == [Layout(100, 24), Layout(100, 100)]
 
 
+def test_ranges_of_many_buckets_are_split_in_their_tasks(spark, monkeypatch):
+    splitters, sort_wave = [], suffix_dedup._Sort._sort_wave
+    monkeypatch.setattr(suffix_dedup._Sort, "_sort_wave", lambda *args: splitters.append(args[2]) or sort_wave(*args))
+    draws, line = random.Random(0), prose(12, "line")
+    texts = [f"{prose(60, own)} {line} {prose(25, -draws.randrange(200))}" for own in range(600)]
+    assert_exact(spark, [*texts, *texts[:50], None, "ab " * 900], bucket_bytes=12_000, fan_out=8)
+    assert len(splitters[0]) > 5 * 8
+
+
 def test_a_frequent_lead_is_spread_evenly():
     origins = np.array([(number, 7, 0, 0) for number in range(900)], SPAN)
     suffixes = Suffixes.at_anchors(Layout(3, 3), *flat_bytes(pa.array(["hot"] * 900)), origins)
