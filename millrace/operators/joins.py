@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from millrace.operators.ordered import KeyOrder
 from millrace.session import shuffle_partitions
 from millrace.sources.scratch import stored_bytes
 
 MAX_BROADCAST_BYTES = 10 << 20
+# Salts are hashed to tasks. With just one for each, some tasks would get several and others none.
+SALTS_PER_PARTITION = 4
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,8 +24,22 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = F.when(KeyOrder(rows, keys, by=[]).is_busy, partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    partners = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    is_busy = KeyOrder(rows, keys, by=[]).is_busy
+    salted = rows.withColumn("_salt", F.when(is_busy, F.pmod(_draw(rows), salts)).otherwise(0))
+    partners = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0))))
     return salted.join(partners, [*keys, "_salt"], how).drop("_salt")
+
+
+def _draw(rows: DataFrame) -> Column:
+    """A hash of a row and its partition. It parts identical rows, and a retried task draws the same in any order."""
+    names = (field.name.replace("`", "``") for field in rows.schema if _can_hash(field.dataType))
+    return F.hash(F.spark_partition_id(), *(f"`{name}`" for name in names))
+
+
+def _can_hash(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_can_hash(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _can_hash(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

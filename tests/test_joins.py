@@ -51,3 +51,14 @@ def test_a_table_of_unknown_size_is_refused(spark):
 )
 def test_queries_give_the_same_rows_without_a_broadcast(spark, odd_dir, name):
     assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, name)
+
+
+def test_salting_spreads_identical_rows_and_passes_any_column_through(spark):
+    extras = ["map('k', 1) AS tags", "struct(array(map('k', 1))) AS nested", "parse_json('1') AS any", "1 AS `a.b`"]
+    rows = spark.range(6400, numPartitions=64).selectExpr("7L AS key", *extras)
+    table = materialize(spark.range(9).selectExpr("id AS key", "-id AS figure"))
+    joined = joins.lookup_join(rows, table, ["key"])
+    assert joined.columns == [*rows.columns, "figure"]
+    per_task = joined.where("figure = -7 AND tags.k = 1").groupBy(F.spark_partition_id()).count()
+    total, most = per_task.select(F.sum("count"), F.max("count")).first()
+    assert total == 6400 and most < total / 3
