@@ -34,6 +34,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEX_ID = "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}"
 _MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^<>]*>)|&#?\w{1,31};"
 _NODE = ["host", "template"]
+_SHAPE = ["host", "segments"]
 
 
 @dataclass(frozen=True)
@@ -83,14 +84,15 @@ class TemplateTree:
         """
         label = F.col(label_column).cast("boolean")
         urls = labelled.select(*named(host=url_host(url_column), segments=_segments(url_column), label=label))
-        shapes = urls.groupBy("host", "segments").agg(*named(labelled=F.count("label"), junk=F.count_if("label")))
+        shapes = urls.groupBy(*_SHAPE).agg(*named(labelled=F.count("label"), junk=F.count_if("label")))
         with Scratch() as scratch:
             nodes = scratch.materialize(shapes.where(F.col("labelled") > 0).withColumn("template", F.lit("")))
             deepest, rate = nodes.select(F.max(F.size("segments")), F.sum("junk") / F.sum("labelled")).first()
             levels = []
             for depth in range(deepest or 1):
                 levels.append(scratch.materialize(_branches(nodes, depth, min_support, z_score, scratch)))
-                nodes = scratch.materialize(_descend(nodes, levels[-1], depth))
+                above, nodes = nodes, scratch.materialize(_descend(nodes, levels[-1], depth))
+                scratch.release(above)
             purity = (F.col("junk") + prior_weight * min(rate or 0.0, 0.5)) / (F.col("labelled") + prior_weight)
             return cls(materialize(union(levels)), materialize(_tally(nodes, _NODE).withColumn("purity", purity)))
 
@@ -112,16 +114,12 @@ def judge_urls(
     blocked if its template is at least that pure in junk. A template that the tree has not seen has
     a null purity and is allowed. A URL that is null or lacks ``://`` has an empty host and path.
     Every row is judged, however long or often repeated its URL, and an empty table stays empty.
+
+    Only the distinct shapes of paths descend the tree, so the rows are shuffled once at most.
     """
-    urls = enclose(
-        rows, host=url_host(url_column), path=url_path(url_column), segments=_segments(url_column), template=F.lit("")
-    )
-    levels = tree.branches.select(F.max("depth") + 1).first()[0] or 0
-    for depth in range(levels):
-        urls = _descend(urls, tree.branches, depth)
-    unknown = F.transform(F.slice("segments", levels + 1, MAX_DEPTH + 1), lambda _, at: _wildcard(at + levels))
-    urls = urls.withColumn("template", F.concat_ws("/", "template", unknown))
-    urls = lookup_join(urls, tree.templates, _NODE, "left").withColumn("rule", _longest_rule(rules))
+    urls = enclose(rows, host=url_host(url_column), path=url_path(url_column), segments=_segments(url_column))
+    templates = _templates(urls.select(*_SHAPE).distinct(), tree)
+    urls = lookup_join(urls, templates, _SHAPE, "left").withColumn("rule", _longest_rule(rules))
     learned = F.when(F.col("purity") >= purity, BLOCK).otherwise(ALLOW)
     return disclose(
         urls,
@@ -198,6 +196,19 @@ def _descend(nodes: DataFrame, branches: DataFrame, depth: int) -> DataFrame:
     return stepped.withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "branch")
 
 
+def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each shape's ``template`` and its ``purity``, materialized. Segments below the tree become wildcards."""
+    levels = tree.branches.select(F.max("depth") + 1).first()[0] or 0
+    unknown = F.transform(F.slice("segments", levels + 1, MAX_DEPTH + 1), lambda _, at: _wildcard(at + levels))
+    with Scratch() as scratch:
+        nodes = scratch.materialize(shapes.withColumn("template", F.lit("")))
+        for depth in range(levels):
+            above, nodes = nodes, scratch.materialize(_descend(nodes, tree.branches, depth))
+            scratch.release(above)
+        ends = nodes.withColumn("template", F.concat_ws("/", "template", unknown))
+        return materialize(lookup_join(ends, tree.templates, _NODE, "left").select(*_SHAPE, "template", "purity"))
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     def if_it_fits(rule: Rule) -> Column:
         on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
