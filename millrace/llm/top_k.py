@@ -7,16 +7,21 @@ norms; a candidate that cannot reach its query's k-th best even so is dropped.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import MAX_LONG, named
 from millrace.sources.shipping import ship_library
 
+# A block holds about so many vectors, or fewer if they would have more components than this.
 BLOCK_ROWS = 8192
+BLOCK_COMPONENTS = 1 << 21
 # Scores are bounded after each of so many blocks of dimensions.
 DIMENSION_BLOCKS = 8
 QUERIES_AT_ONCE = 128
@@ -38,6 +43,7 @@ def top_k(
     vector_column: str = "embedding",
     skip_own_id: bool = True,
     block_rows: int = BLOCK_ROWS,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, the id and ``score``.
 
@@ -52,8 +58,8 @@ def top_k(
         raise ValueError("k must be positive")
     ship_library(queries.sparkSession)
     asked, stored = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
+    query_blocks, candidate_blocks = (_blocks(rows, block_rows, block_components) for rows in (asked, stored))
     asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
-    query_blocks, candidate_blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, candidates))
     stored = stored.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
 
     def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
@@ -62,7 +68,9 @@ def top_k(
 
     def search_tile(tile: pa.Table) -> pa.Table:
         is_query = tile["copies"].is_null().to_numpy()
-        return _search(tile.filter(is_query), tile.filter(~is_query).sort_by("id"), k, skip_own_id)
+        parts = product(_by_length(tile.filter(is_query)), _by_length(tile.filter(~is_query).sort_by("id")))
+        found = [best for part in parts for best in _search(*part, k, skip_own_id)]
+        return pa.table(list(np.hstack([np.zeros((3, 0), np.int64), *found])), ["query_id", "id", "score"])
 
     tiles = tiled(asked, "query_block", query_blocks, "block", candidate_blocks).unionByName(
         tiled(stored, "block", candidate_blocks, "query_block", query_blocks), allowMissingColumns=True
@@ -81,26 +89,39 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(is_whole).withColumn("vector", F.col("vector").cast("array<long>"))
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def _blocks(vectors: DataFrame, block_rows: int, block_components: int) -> int:
+    rows, components = vectors.select(F.count("*"), F.sum(F.size("vector"))).first()
+    return max(1, math.ceil(rows / block_rows), math.ceil((components or 0) / block_components))
+
+
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    """Parts whose vectors are within a factor of two in length, so that padding at most doubles them."""
+    _, magnitudes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+    return [rows.filter(magnitudes == magnitude) for magnitude in np.unique(magnitudes)]
+
+
+def _search(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> Iterator[np.ndarray]:
+    """The rows (query id, id, score) of the best pairs, for a few queries at a time."""
     candidates = candidates.take(np.repeat(np.arange(len(candidates)), candidates["copies"].to_numpy()))
     query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
     asked, stored = _vertical(queries["vector"].combine_chunks(), candidates["vector"].combine_chunks())
-    found = [np.zeros((3, 0), np.int64)]
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         rows = slice(first, first + QUERIES_AT_ONCE)
         own_ids = query_ids[rows] if skip_own_id else None
         query, candidate, score = _best(asked[:, rows], stored, ids, own_ids, k)
-        found.append(np.stack([query_ids[rows][query], ids[candidate], score]))
-    return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
+        yield np.stack([query_ids[rows][query], ids[candidate], score])
 
 
 def _vertical(*sides: pa.ListArray) -> list[np.ndarray]:
-    """Both sides with a row per dimension, the weightiest first, in the fastest type that keeps scores exact."""
+    """Both sides with a row per dimension, the weightiest first, in the fastest type that keeps scores exact.
+
+    Dimensions that only one side has add nothing to any score, and are left out.
+    """
     lengths = [side.value_lengths().to_numpy() for side in sides]
-    width = max(own.max(initial=1) for own in lengths)
+    width = int(min(own.max(initial=1) for own in lengths))
     matrices = [np.zeros((len(side), width), np.int64) for side in sides]
     for matrix, side, own in zip(matrices, sides, lengths):
-        matrix[np.arange(width) < own[:, None]] = side.flatten().to_numpy()
+        matrix[np.arange(width) < own[:, None]] = pc.list_slice(side, 0, width).flatten().to_numpy()
     squares = [np.square(matrix, dtype=float) for matrix in matrices]
     order = np.argsort(-math.prod(square.sum(axis=0) for square in squares))
     greatest_score = math.sqrt(math.prod(square.sum(axis=1).max(initial=0) for square in squares))

@@ -1,7 +1,9 @@
 import math
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm import top_k as search
@@ -39,6 +41,26 @@ def test_odd_rows(spark):
     assert top_k(rows, rows.limit(0), 1).isEmpty() and top_k(rows.limit(0), rows, 1).isEmpty()
 
 
+def test_vectors_of_very_different_lengths_match_brute_force(spark):
+    draws = random.Random(0)
+    lengths = [5000, 3000, *(draws.choice([0, 1, 2, 7, 8, 60]) for _ in range(200))]
+    rows = [(number, [draws.randint(-3, 3) for _ in range(length)]) for number, length in enumerate(lengths)]
+    result = top_k(vectors(spark, rows), vectors(spark, rows), 5, block_components=4000)
+    assert_rows(result, brute_force(rows, rows, 5))
+
+
+def test_wide_vectors_make_more_blocks(spark):
+    rows = vectors(spark, [(number, [1] * 1000) for number in range(20)]).withColumnRenamed("embedding", "vector")
+    assert search._blocks(rows, block_rows=100, block_components=4000) == 5
+
+
+def test_one_long_vector_does_not_widen_the_others():
+    tile = pa.table({"vector": [[1] * 100_000, *[[1] * 4] * 1000]})
+    for sides in product(search._by_length(tile), repeat=2):
+        matrices = search._vertical(*(side["vector"].combine_chunks() for side in sides))
+        assert max(matrix.size for matrix in matrices) <= 100_000
+
+
 def test_bounds_drop_exactly_the_pairs_that_fall_short():
     draws = np.random.default_rng(0)
     queries, slab = (draws.integers(-99, 99, (32, count)) // np.arange(1, 33)[:, None] for count in (10, 500))
