@@ -16,7 +16,7 @@ SALTS_PER_PARTITION = 4
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a materialized table with one row per key, or a few.
+    """An inner, left, semi or anti join to a materialized table with one row per key, or a few.
 
     A table that is small on disk is broadcast. Otherwise the rows of busy keys are salted, and only
     their few partners are copied. Spark's adaptive execution would not split such a join where an
