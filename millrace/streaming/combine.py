@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# So much of a task's input is combined at a time.
-COMBINED_BYTES = 64 << 20
+# A chunk ends at whichever it reaches first. Grouping short rows takes far more memory than their bytes.
+CHUNK_ROWS = 1 << 16
+CHUNK_BYTES = 4 << 20
 
 
 def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -14,23 +16,33 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
 
     Spark allows no aggregation ahead of another stateful step in update mode, so the copies of a busy
     key would all travel to one task. A key may still come several times, so that step must merge again.
+
+    A task reads in chunks. It holds a key only while it keeps repeating and passes the others on at once,
+    so it never holds more than two chunks' worth of rows, however many it reads.
     """
+    names = [*keys, *aggregates]
+    results = [*keys, *(f"{name}_{function}" for name, function in aggregates.items())]
 
-    def combined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(batches).group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
-        results = [f"{name}_{function}" for name, function in aggregates.items()]
-        return groups.select([*keys, *results]).rename_columns([*keys, *aggregates]).to_batches()
+    def single_and_repeated(batches: list[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], list[pa.RecordBatch]]:
+        table = pa.Table.from_batches(batches)
+        groups = table.group_by(keys, use_threads=False).aggregate([*aggregates.items(), ([], "count_all")])
+        combined = groups.select(results).rename_columns(names).cast(table.schema)
+        repeats = pc.greater(groups["count_all"], 1)
+        return combined.filter(pc.invert(repeats)).to_batches(), combined.filter(repeats).to_batches()
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        held, count, size = [], 0, 0
         for batch in batches:
-            waiting.append(batch)
+            held.append(batch)
+            count += batch.num_rows
             size += batch.nbytes
-            if size >= COMBINED_BYTES:
-                yield from combined(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield from combined(waiting)
-
-    needed = rows.select(*keys, *aggregates)
+            if count >= CHUNK_ROWS or size >= CHUNK_BYTES:
+                single, held = single_and_repeated(held)
+                count = size = 0
+                yield from single
+        if held:
+            for part in single_and_repeated(held):
+                yield from part
+
+    needed = rows.select(*names)
     return needed.mapInArrow(combine, needed.schema.toNullable())
