@@ -40,6 +40,17 @@ def test_a_task_holds_no_more_after_ten_times_the_rows(most_rows_held):
     assert held(2_000_000) == held(200_000) < 100_000
 
 
+@pytest.mark.parametrize("value_bytes, rows", [(5, 100_000), (2_000, 4_000)])
+def test_thinning_out_resends_holds_no_more_of_a_longer_log_with_short_or_long_values(
+    most_rows_held, value_bytes, rows
+):
+    def held(count):
+        records = pa.table({"ts": np.arange(count), "record_value": pa.repeat("x" * value_bytes, count)})
+        return most_rows_held(records.to_batches(500), "ts bigint, record_value string", ["ts", "record_value"])
+
+    assert held(10 * rows) == held(rows) < rows
+
+
 def test_a_busy_key_leaves_its_task_once_and_other_keys_lose_nothing(spark):
     number = F.col("id")
     key = F.when(number % 5 > 0, -1).otherwise(number % 60_000)
