@@ -2,8 +2,9 @@
 
 Spark's session windows need a watermark, which would drop late clicks, and take all of a user's
 clicks in one task. Here clicks are first reduced to spans where they are read, and each user's sessions
-are keyed state. The calendar bounds their number, not the traffic, and a batch reads only the state of
-its own users.
+are keyed state. The calendar bounds their number, not the traffic. Calling a stateful Python function
+costs far more than joining a user's spans, so users are hashed into buckets that share one call and one
+row of state. A batch reads only the buckets of its own users, and writes only the sessions that change.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,32 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from millrace.errors import StateUnreadable
 from millrace.functions.times import micros, period_number, utc_date
 from millrace.operators import clicks
 from millrace.sources.logs import Log, open_log
 from millrace.sources.saved_table import KeyedTable, read_table
 from millrace.sources.scratch import cached
 from millrace.sources.shipping import ship_library
+from millrace.sources.storage import Location
 from millrace.streaming.combine import combine_in_tasks
 from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 
 SESSION_GAP = timedelta(minutes=30)
+USER_BUCKETS = 1 << 14
 _SPAN = ["first", "last", "clicks"]
+# The columns of a bucket's spans. A user is a position in the bucket's list of names.
+_COLUMNS = _USER, _FIRST, _LAST, _CLICKS = range(4)
 
 
-def session_changes(user_clicks: DataFrame, gap: timedelta) -> DataFrame:
+def session_changes(user_clicks: DataFrame, gap: timedelta, buckets: int = USER_BUCKETS) -> DataFrame:
     """The sessions that each batch of a stream creates or changes, and with 0 clicks those that it supersedes."""
 
-    def update(key: tuple[str], spans: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_SPAN))
+    def update(_: tuple[int], spans: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        names, saved = state.get if state.exists else ([], b"")
+        numbers = {name: number for number, name in enumerate(names)}
+        before = np.frombuffer(saved, "<i8").reshape(-1, len(_COLUMNS))
+        added = before[:0]
         for part in spans:
-            added = np.column_stack([part[name].to_numpy() for name in _SPAN])
-            sessions = _joined(np.vstack([sessions, added]), micros(gap))
-        state.update((sessions.astype("<i8").tobytes(),))
-        changed = set(map(tuple, sessions.tolist())) - set(map(tuple, before.tolist()))
-        ends = set(sessions[:, 1].tolist())
-        superseded = [(first, last, 0) for first, last, _ in before.tolist() if last not in ends]
-        yield pd.DataFrame([(*key, *session) for session in (*changed, *superseded)], columns=["user_name", *_SPAN])
+            users = [numbers.setdefault(name, len(numbers)) for name in part["user_name"].tolist()]
+            arrived = np.column_stack([np.array(users, np.int64), *(part[name].to_numpy() for name in _SPAN)])
+            added = _joined(np.vstack([added, arrived]), micros(gap))[0]
+        sessions, joined_into = _joined(np.vstack([before, added]), micros(gap))
+        names = list(numbers)
+        state.update((names, sessions.astype("<i8").tobytes()))
+
+        of_before, of_added = np.split(joined_into, [len(before)])
+        superseded = before[before[:, _LAST] != sessions[of_before, _LAST]]
+        superseded[:, _CLICKS] = 0
+        users, *values = np.vstack([sessions[np.unique(of_added)], superseded]).T
+        yield pd.DataFrame({"user_name": np.array(names, object)[users], **dict(zip(_SPAN, values))})
 
     # Clicks within one period as long as the gap always share a session.
     instant = F.unix_micros("ts")
@@ -49,8 +63,9 @@ def session_changes(user_clicks: DataFrame, gap: timedelta) -> DataFrame:
         user_clicks.withColumns(singles), ["user_name", "period"], first="min", last="max", clicks="sum"
     ).drop("period")
     ship_library(user_clicks.sparkSession)
-    changes = spans.groupBy("user_name").applyInPandasWithState(
-        update, spans.schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
+    by_bucket = spans.withColumn("bucket", F.pmod(F.xxhash64("user_name"), buckets)).groupBy("bucket")
+    changes = by_bucket.applyInPandasWithState(
+        update, spans.schema, "names array<string>, sessions binary", "update", GroupStateTimeout.NoTimeout
     )
     times = (F.timestamp_micros(name).alias(f"{name}_ts") for name in ("first", "last"))
     return changes.select("user_name", *times, "clicks").withColumn("last_date", utc_date("last_ts"))
@@ -63,23 +78,49 @@ def start_click_sessions(
     checkpoint: str,
     every: Pace = DEFAULT_PACE,
     gap: timedelta = SESSION_GAP,
+    buckets: int = USER_BUCKETS,
 ) -> Job:
-    """Keep a saved table of sessions, in folders by the date of their last click."""
+    """Keep a saved table of sessions, in folders by the date of their last click.
+
+    Allow one of ``buckets`` for every few hundred users. The checkpoint keeps the number of its first start.
+    """
     table = KeyedTable(spark, output, ["user_name", "last_ts"], partition_by="last_date")
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             table.upsert(changes.where("clicks > 0"), batch_id, deletes=changes.where("clicks = 0"))
 
-    changes = session_changes(clicks.user_clicks(open_log(spark, source).stream()), gap)
+    user_clicks = clicks.user_clicks(open_log(spark, source).stream())
+    changes = session_changes(user_clicks, gap, _kept_buckets(Location(spark, checkpoint), buckets))
     return start("click-sessions", changes, write_batch, [table], checkpoint, every)
 
 
-def _joined(spans: np.ndarray, gap: int) -> np.ndarray:
-    """Join the spans that overlap or are at most the gap apart."""
-    first, last, count = spans[np.argsort(spans[:, 0])].T
-    opens = np.flatnonzero(np.append(True, first[1:] - np.maximum.accumulate(last)[:-1] > gap))
-    return np.column_stack([first[opens], np.maximum.reduceat(last, opens), np.add.reduceat(count, opens)])
+def _kept_buckets(checkpoint: Location, wanted: int) -> int:
+    """The number of buckets at the first start. With any other, users would be parted from their sessions."""
+    if wanted < 1:
+        raise ValueError("Sessions need at least one bucket")
+    kept = checkpoint / "user-buckets"
+    if not kept.exists():
+        if (checkpoint / "offsets").exists():
+            raise StateUnreadable(f"{checkpoint} holds no buckets of sessions; start with a new checkpoint and output")
+        kept.publish_text(str(wanted))
+    return int(kept.read_text())
+
+
+def _joined(spans: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join each user's spans that overlap or are at most the gap apart. Also gives each span's row in the result.
+
+    Starts and ends are sorted separately: a pause lies wherever as many spans have ended as have started.
+    """
+    order = np.lexsort((spans[:, _FIRST], spans[:, _USER]))
+    user, first, last, count = spans[order].T
+    last = last[np.lexsort((last, user))]
+    is_pause = (user[1:] != user[:-1]) | (first[1:] - last[:-1] > gap)
+    opens, closes = np.append(True, is_pause), np.append(is_pause, True)
+    joined_into = np.empty_like(order)
+    joined_into[order] = np.cumsum(opens) - 1
+    counts = np.add.reduceat(count, np.flatnonzero(opens))
+    return np.column_stack([user[opens], first[opens], last[closes], counts]), joined_into
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
