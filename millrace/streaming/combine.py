@@ -18,11 +18,21 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
     key would all travel to one task. A key may still come several times, so that step must merge again.
 
     A task reads in chunks. It holds a key only while it keeps repeating and passes the others on at once,
-    so it never holds more than two chunks' worth of rows, however many it reads.
+    so beside the batch that Spark hands it, it holds a few chunks' worth of rows, however many it reads
+    and however long they are.
     """
     names = [*keys, *aggregates]
     results = [*keys, *(f"{name}_{function}" for name, function in aggregates.items())]
 
+    def within_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Halve batches, without copying, until each fits a chunk or is one row."""
+        for batch in batches:
+            half = batch.num_rows // 2
+            if half and (batch.num_rows > CHUNK_ROWS or batch.nbytes > CHUNK_BYTES):
+                yield from within_chunks([batch.slice(0, half), batch.slice(half)])
+            else:
+                yield batch
+
     def single_and_repeated(batches: list[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], list[pa.RecordBatch]]:
         table = pa.Table.from_batches(batches)
         groups = table.group_by(keys, use_threads=False).aggregate([*aggregates.items(), ([], "count_all")])
@@ -32,11 +42,12 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, size = [], 0, 0
-        for batch in batches:
+        for batch in within_chunks(batches):
             held.append(batch)
             count += batch.num_rows
             size += batch.nbytes
-            if count >= CHUNK_ROWS or size >= CHUNK_BYTES:
+            # One row alone, however long, cannot show that its key repeats.
+            if count > 1 and (count >= CHUNK_ROWS or size >= CHUNK_BYTES):
                 single, held = single_and_repeated(held)
                 count = size = 0
                 yield from single

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.errors import OutputConflict
+from millrace.session import setting
 from millrace.sources.logs import Log
 from millrace.sources.saved_table import SavedTable
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.storage import Location
 from millrace.sources.tables import table_path
+from millrace.streaming.combine import CHUNK_BYTES
 from millrace.streaming.progress import Reporter
 
 logger = logging.getLogger(__name__)
@@ -35,6 +37,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every job lowers this, or long values would reach each task's Python 64 MB at a time.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_REPORT_SECONDS = 60
 
 
@@ -100,7 +104,7 @@ def start(
     reporter = Reporter(spark, query_name, checkpoint)
     spark.streams.addListener(reporter)
     try:
-        with _state_settings(spark):
+        with _state_settings(spark), setting(spark, _ARROW_BATCH_BYTES, str(CHUNK_BYTES)):
             return Job(spark, writer.start(checkpointLocation=str(checkpoint)), reporter)
     except Exception:
         spark.streams.removeListener(reporter)

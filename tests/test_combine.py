@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.streaming.combine import combine_in_tasks
+from millrace.session import setting
+from millrace.streaming.combine import CHUNK_BYTES, combine_in_tasks
+from millrace.streaming.runner import CATCH_UP, start
 from tests.support import assert_rows, rows_of
 
 
@@ -61,3 +63,51 @@ def test_a_busy_key_leaves_its_task_once_and_other_keys_lose_nothing(spark):
     merged = F.min("low"), F.max("high"), F.sum("total")
     assert_rows(combined.groupBy("key").agg(*merged), rows_of(rows.groupBy("key").agg(*merged)))
     assert combined.where("key = -1").count() == 1
+
+
+@pytest.mark.parametrize(
+    "value_sizes",
+    [[6_000] * 10_000, [5] * 9_000 + [50_000] * 1_000, [5] * 1_000_000],
+    ids=["long values", "uneven values", "many rows"],
+)
+def test_thinning_out_one_large_batch_takes_less_memory_than_the_batch(spark, monkeypatch, value_sizes):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda rows, function, schema: function)
+    combine = combine_in_tasks(spark.createDataFrame([], "ts bigint, record_value string"), ["ts", "record_value"])
+    batch = pa.record_batch({"ts": np.arange(len(value_sizes)), "record_value": ["x" * size for size in value_sizes]})
+    before, rows, most = pa.total_allocated_bytes(), 0, 0
+    for part in combine([batch]):
+        rows += part.num_rows
+        most = max(most, pa.total_allocated_bytes() - before)
+    assert rows == batch.num_rows
+    assert most < batch.nbytes / 2
+
+
+def test_long_values_lose_nothing_even_if_one_alone_outgrows_a_chunk(spark):
+    number = F.col("id")
+    text = F.when(number % 3 > 0, "busy").otherwise((number % 900).cast("string"))
+    key = F.rpad(text, F.when(number == 1_500, 5_000_000).otherwise(6_000), "x")
+    rows = spark.range(0, 3_001, numPartitions=1).select(key.alias("key"), number.alias("total"))
+    combined = combine_in_tasks(rows, ["key"], total="sum")
+    assert_rows(combined.groupBy(F.md5("key")).sum("total"), rows_of(rows.groupBy(F.md5("key")).sum("total")))
+    assert combined.where(F.col("key").startswith("busy")).count() == 1
+
+
+def test_resends_of_a_value_longer_than_a_chunk_leave_their_task_once(spark):
+    rows = spark.range(0, 5, numPartitions=1).select(F.repeat(F.lit("x"), CHUNK_BYTES + 1).alias("key"), "id")
+    assert [row.id for row in combine_in_tasks(rows, ["key"], id="sum").select("id").collect()] == [10]
+
+
+def test_a_job_hands_long_values_to_python_a_chunk_at_a_time_and_leaves_the_session_as_it_was(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    values = spark.range(0, 5_000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 6_000, "x").alias("text"))
+    values.write.parquet(f"{tmp_path}/log")
+    batches = spark.readStream.load(f"{tmp_path}/log", schema=values.schema).mapInArrow(sizes, "rows long, bytes long")
+    seen = []
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "64MB"):
+        start("sizes", batches, lambda rows, _: seen.extend(rows.collect()), [], f"{tmp_path}/state", CATCH_UP).wait()
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64MB"
+    assert sum(batch.rows for batch in seen) == 5_000
+    assert max(batch.bytes for batch in seen) < CHUNK_BYTES + 2 * 6_000
