@@ -23,7 +23,8 @@ def start_distinct_clicks(
     """
     table = KeyedTable(spark, output, ["user_name"])
     records = clicks.user_clicks(open_log(spark, source).stream())
-    first_arrivals = combine_in_tasks(records, ["user_name", "ts", "record_value"]).dropDuplicates()
+    thinned = combine_in_tasks(records, ["user_name", "ts", "record_value"], cluster_by="user_name")
+    first_arrivals = thinned.dropDuplicates()
     # Every record counts as a resend, and each click's first arrival takes one of those back.
     changes = union([
         records.select("user_name", F.lit(0).alias("clicks"), F.lit(1).alias("resends")),

@@ -11,7 +11,9 @@ CHUNK_ROWS = 1 << 16
 CHUNK_BYTES = 4 << 20
 
 
-def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def combine_in_tasks(
+    rows: DataFrame, keys: Sequence[str], cluster_by: str | None = None, **aggregates: str
+) -> DataFrame:
     """The keys, and each named column's ``min``, ``max`` or ``sum``, over each task's own rows.
 
     Spark allows no aggregation ahead of another stateful step in update mode, so the copies of a busy
@@ -20,6 +22,9 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
     A task reads in chunks. It holds a key only while it keeps repeating and passes the others on at once,
     so beside the batch that Spark hands it, it holds a few chunks' worth of rows, however many it reads
     and however long they are.
+
+    ``cluster_by`` names a text among the keys. Each chunk then leaves with equal and similar texts side by
+    side, so that the shuffle which follows compresses better. Which task gets a row does not change.
     """
     names = [*keys, *aggregates]
     results = [*keys, *(f"{name}_{function}" for name, function in aggregates.items())]
@@ -33,9 +38,16 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
             else:
                 yield batch
 
+    def clustered(groups: pa.Table) -> pa.Table:
+        """Length comes first, since rows with texts of one length also share their sizes and padding."""
+        order = pa.table({"length": pc.binary_length(groups[cluster_by]), "text": groups[cluster_by]})
+        return groups.take(pc.sort_indices(order, [("length", "ascending"), ("text", "ascending")]))
+
     def single_and_repeated(batches: list[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], list[pa.RecordBatch]]:
         table = pa.Table.from_batches(batches)
         groups = table.group_by(keys, use_threads=False).aggregate([*aggregates.items(), ([], "count_all")])
+        if cluster_by:
+            groups = clustered(groups)
         combined = groups.select(results).rename_columns(names).cast(table.schema)
         repeats = pc.greater(groups["count_all"], 1)
         return combined.filter(pc.invert(repeats)).to_batches(), combined.filter(repeats).to_batches()

@@ -111,3 +111,21 @@ def test_a_job_hands_long_values_to_python_a_chunk_at_a_time_and_leaves_the_sess
         assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64MB"
     assert sum(batch.rows for batch in seen) == 5_000
     assert max(batch.bytes for batch in seen) < CHUNK_BYTES + 2 * 6_000
+
+
+def test_clustering_orders_each_chunk_and_holds_no_more_memory(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda rows, function, schema: function)
+    batch = pa.record_batch({"name": [str(number % 1_009) for number in range(500_000)], "ts": np.arange(500_000)})
+
+    def run(**options):
+        combine = combine_in_tasks(spark.createDataFrame([], "name string, ts bigint"), ["name", "ts"], **options)
+        rows, most, is_ordered = 0, 0, True
+        for part in combine([batch]):
+            numbers = list(map(int, part["name"].to_pylist()))
+            rows, most = rows + part.num_rows, max(most, pa.total_allocated_bytes())
+            is_ordered &= numbers == sorted(numbers)
+        assert rows == batch.num_rows
+        return most, is_ordered
+
+    (plain, _), (clustered, is_ordered) = run(), run(cluster_by="name")
+    assert is_ordered and clustered < 1.01 * plain
