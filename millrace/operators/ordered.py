Heat alerts: stop going over a batch again for what is already known

Symptom: stream_heat_alerts read its files once, but then made 7 passes over the cached batch, in 22 stages.
Evidence: Each running aggregate recomputed a busy station's rows for its slice totals, so the second repeated the first, shuffle included. Another pass only counted the rows.
Fix: Both aggregates take their totals from one reading per slice, found in a single pass, and the row count comes with the stations' state. Busy stations are sliced as before, and checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 430 s, shuffle 0.37 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.96 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1219 -> 1079 s, shuffle 2.25 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 11.86 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 459 -> 414 s, shuffle 0.37 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.operators.records import evaluate_once
+from millrace.operators.records import evaluate_once, latest
 from millrace.session import shuffle_partitions
 
 # There are several slices per shuffle partition, and more if that would leave them too large.
@@ -104,25 +104,41 @@ class KeyOrder:
 
     Building it reads the key and order columns of ``rows`` twice, to count and to sample. Any
     cheaper frame with about the same distribution will do, such as the log before decoding.
-    Given its ``cuts``, it reads nothing. ``is_busy`` is true for the rows of keys that get cut.
+    Given the ``row_count`` it only samples, and given its ``cuts`` it reads nothing.
+    ``is_busy`` is true for the rows of keys that get cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], cuts: list[dict] | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        by: Sequence[str],
+        cuts: list[dict] | None = None,
+        row_count: int | None = None,
+    ):
         self._keys, self._by = list(keys), list(by)
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
         self._position = _position(keys, by)
         self._position_type = rows.select(self._position).schema[0].dataType.toNullable()
-        self._cuts = _busy_key_cuts(rows, [self._position])[0] if cuts is None else cuts
+        self._cuts = _busy_key_cuts(rows, [self._position], row_count)[0] if cuts is None else cuts
         self.is_busy = _key_hash(keys).isin(sorted({cut["key_hash"] for cut in self._cuts}))
 
-    def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
+    def scan(self, rows: DataFrame, totals_from: DataFrame | None = None, **columns: Running) -> DataFrame:
         """Add the named running aggregates. Rows that tie in the order come in any order.
 
         The result also has a slice column, with which a second scan needs no second shuffle.
+
+        The rows of busy keys are computed once more for their slices' totals, unless ``totals_from``
+        gives sliced rows that have the same totals, such as those of ``peaks``.
         """
         if self._slice not in rows.columns:
             rows = self._with_slices(rows)
-        return self._scan(rows, rows.where(self.is_busy), columns)
+        return self._scan(rows, rows.where(self.is_busy) if totals_from is None else totals_from, columns)
+
+    def peaks(self, rows: DataFrame, by: Column) -> DataFrame:
+        """The row with the greatest ``by`` in each slice of a busy key, as a local table that ``MAX_SLICES`` bounds."""
+        found = latest(self._with_slices(rows.where(self.is_busy)), [*self._keys, self._slice], by)
+        return rows.sparkSession.createDataFrame(found.toArrow(), found.schema).coalesce(1)
 
     @classmethod
     def number(cls, rows: DataFrame, by: Sequence[str], **keys: Sequence[str]) -> DataFrame:
@@ -194,8 +210,8 @@ def scan(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **columns: Run
     return KeyOrder(rows, keys, by).scan(rows, **columns).select(*rows.columns, *columns)
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    count = rows.count()
+def _sample(rows: DataFrame, row_count: int | None) -> DataFrame:
+    count = rows.count() if row_count is None else row_count
     slices = min(max(shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION, count // ROWS_PER_SLICE), MAX_SLICES)
     return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(count, 1)), seed=0)
 
@@ -208,7 +224,7 @@ def _position(keys: Sequence[str], by: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("key_hash"), *by)
 
 
-def _busy_key_cuts(rows: DataFrame, orders: Sequence[Column]) -> list[list[dict]]:
+def _busy_key_cuts(rows: DataFrame, orders: Sequence[Column], row_count: int | None = None) -> list[list[dict]]:
     """For each order, evenly spaced positions of one sorted sample, for the keys that span more than one of them."""
 
     def spaced(position: Column) -> Column:
@@ -219,4 +235,4 @@ def _busy_key_cuts(rows: DataFrame, orders: Sequence[Column]) -> list[list[dict]
         cuts_per_key = Counter(cut["key_hash"] for cut in cuts)
         return [cut for cut in cuts if cuts_per_key[cut["key_hash"]] > 1]
 
-    return [of_busy_keys(json.loads(cuts)) for cuts in _sample(rows).select(*map(spaced, orders)).first()]
+    return [of_busy_keys(json.loads(cuts)) for cuts in _sample(rows, row_count).select(*map(spaced, orders)).first()]

@@ -4,7 +4,7 @@ A stateful Python function would get all of a station's readings in one task. He
 running aggregates, which split a busy station, and the state is each station's last fresh reading.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import OutOfOrder
@@ -18,17 +18,25 @@ from millrace.streaming.runner import DEFAULT_PACE, Job, Pace, run_to_end, start
 ALERT = "seq bigint, station string, ts timestamp, temperature double, alert string"
 
 
-def detect_alerts(history: DataFrame, threshold_c: float = HOT_ABOVE_C) -> DataFrame:
+def detect_alerts(history: DataFrame, threshold_c: float = HOT_ABOVE_C, row_count: int | None = None) -> DataFrame:
     """The new readings that change their station between cool, as which it starts, and hot.
 
     Readings with ``is_new`` false come first and only set the state. A reading is stale, and
     ignored, unless its time is later than that of all the station's readings before it.
+    Giving the history's ``row_count`` saves a pass over it.
     """
-    order = KeyOrder(history, ["station"], ["is_new", "seq"])
+    order = KeyOrder(history, ["station"], ["is_new", "seq"], row_count=row_count)
+    # A slice's freshest reading is all that later slices need: it has the slice's greatest time, and
+    # is its last fresh reading if it has any.
+    peaks = order.peaks(history, _freshness())
     newest, hot = F.col("newest"), is_hot(threshold_c)
-    timed = order.scan(history, newest=Max(F.col("ts"), exclusive=True))
-    fresh = timed.where(newest.isNull() | (F.col("ts") > newest))
-    changes = order.scan(fresh, was_hot=Last(hot, exclusive=True)).where(hot != F.coalesce("was_hot", F.lit(False)))
+
+    def fresh(readings: DataFrame) -> DataFrame:
+        timed = order.scan(readings, totals_from=peaks, newest=Max(F.col("ts"), exclusive=True))
+        return timed.where(newest.isNull() | (F.col("ts") > newest))
+
+    compared = order.scan(fresh(history), totals_from=fresh(peaks), was_hot=Last(hot, exclusive=True))
+    changes = compared.where(hot != F.coalesce("was_hot", F.lit(False)))
     alerts = changes.where("is_new").withColumn("alert", F.when(hot, "raised").otherwise("cleared"))
     return in_fahrenheit(alerts).select("seq", "station", "ts", "temperature", "alert")
 
@@ -59,15 +67,23 @@ def start_heat_alerts(
             saved = stations.read(matching=batch.select("station").distinct())
             history = history.unionByName(saved.withColumn("is_new", F.lit(False)))
         with cached(history), cached(_next_state(history)) as state:
-            if offender := state.where("goes_back").first():
-                raise OutOfOrder(f"Batch {batch_id} goes back in the readings of station {offender.station!r}")
+            row_count, offender = state.agg(F.sum("rows"), F.min(F.when(F.col("goes_back"), F.col("station")))).first()
+            if offender is not None:
+                raise OutOfOrder(f"Batch {batch_id} goes back in the readings of station {offender!r}")
             # Alerts go first: after a crash between the two writes, the old state gives them again.
-            log.append(detect_alerts(history, threshold_c), batch_id)
-            stations.upsert(state.drop("goes_back"), batch_id)
+            log.append(detect_alerts(history, threshold_c, row_count or 0), batch_id)
+            stations.upsert(state.drop("goes_back", "rows"), batch_id)
 
     return start("heat-alerts", readings, write_batch, [log], checkpoint, every)
 
 
+def _freshness() -> Column:
+    """Greatest for the first reading to reach the greatest time. Without times all are fresh, and the last wins."""
+    is_new, seq, ts = F.col("is_new"), F.col("seq"), F.col("ts")
+    earliness = F.struct(~is_new, seq.isNull(), F.bitwise_not(seq))
+    return F.struct(ts, F.when(ts.isNotNull(), earliness), is_new, seq)
+
+
 def _next_state(history: DataFrame) -> DataFrame:
     """Each station's greatest ``seq`` and last fresh reading, which is the first to have reached its greatest time."""
     is_new, seq = F.col("is_new"), F.col("seq")
@@ -75,8 +91,9 @@ def _next_state(history: DataFrame) -> DataFrame:
         F.max(seq).alias("seq"),
         F.max_by(F.struct("ts", "temperature"), F.struct("ts", ~is_new, F.bitwise_not(seq))).alias("fresh"),
         (F.min(F.when(is_new, seq)) < F.max(F.when(~is_new, seq))).alias("goes_back"),
+        F.count("*").alias("rows"),
     )
-    return stations.select("station", "seq", "fresh.*", "goes_back")
+    return stations.select("station", "seq", "fresh.*", "goes_back", "rows")
 
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
